@@ -220,7 +220,7 @@ def debug_subset(spark: SparkSession, data_dir: str, n: int = 10000) -> DataFram
     apps = tb.read_applications(spark, data_dir).select(KEY).filter(F.col(KEY).isNotNull()).distinct()
     chosen = apps.orderBy(KEY).limit(n)
     ins = tb.read_raw(spark, data_dir, tb.INSTALLMENTS_PAYMENTS)
-    return ins.join(chosen, KEY, "left_semi")
+    return ins.join(chosen, KEY, "left_semi").select(*ins.columns)
 
 
 DEBUG_SUBSET_SQL = """

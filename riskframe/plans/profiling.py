@@ -61,10 +61,12 @@ def category_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CATEGORY_SAMPLES_SQL = """
-WITH l AS (
-  UNPIVOT (SELECT SK_ID_CURR, COLUMNS(c -> c IN (
-      SELECT column_name FROM (DESCRIBE application_train) WHERE column_type = 'VARCHAR')) FROM application_train)
-  ON COLUMNS(* EXCLUDE (SK_ID_CURR)) INTO NAME column_name VALUE value),
+WITH a AS (SELECT SK_ID_CURR, NAME_CONTRACT_TYPE, CODE_GENDER, FLAG_OWN_CAR, FLAG_OWN_REALTY, NAME_TYPE_SUITE,
+      NAME_INCOME_TYPE, NAME_EDUCATION_TYPE, NAME_FAMILY_STATUS, NAME_HOUSING_TYPE, OCCUPATION_TYPE,
+      WEEKDAY_APPR_PROCESS_START, ORGANIZATION_TYPE, EMERGENCYSTATE_MODE FROM application_train),
+l AS (SELECT * FROM a UNPIVOT INCLUDE NULLS (value FOR column_name IN (NAME_CONTRACT_TYPE, CODE_GENDER, FLAG_OWN_CAR,
+      FLAG_OWN_REALTY, NAME_TYPE_SUITE, NAME_INCOME_TYPE, NAME_EDUCATION_TYPE, NAME_FAMILY_STATUS, NAME_HOUSING_TYPE,
+      OCCUPATION_TYPE, WEEKDAY_APPR_PROCESS_START, ORGANIZATION_TYPE, EMERGENCYSTATE_MODE))),
 f AS (SELECT column_name, value, min(SK_ID_CURR) AS k FROM l GROUP BY ALL)
 SELECT column_name, position::INTEGER AS position, value FROM (
   SELECT column_name, value, row_number() OVER (PARTITION BY column_name ORDER BY k, value NULLS LAST) AS position FROM f)
