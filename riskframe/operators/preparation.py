@@ -21,32 +21,37 @@ SPLIT_SALT = "split:42:"
 FOLD_SALT = "fold:1001:"
 
 
-def fit_fill_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def fit_fill_values(df: DataFrame, columns: Sequence[str],
+                    strategies: Sequence[str] = ("mean", "median", "most_frequent", "constant")) -> DataFrame:
     """Per column over its non-null values: mean, median (linear), most frequent (smallest on ties), constant 0.
 
-    A column without values gets 0 in all four.
+    A column without values gets 0 in all four. Only the requested strategies
+    are computed; the others are NULL.
     """
     columns = list(columns)
     spark = df.sparkSession
     names = spark.createDataFrame([(c,) for c in columns], "column_name string")
     long = stack_columns(df, [], columns, "column_name", "value", "double").filter(F.col("value").isNotNull())
-    means = long.groupBy("column_name").agg(F.avg("value").alias("mean"))
-    medians = exact_quantiles_with_empty(long, names, "column_name", "value", [0.5]).select(
-        "column_name", F.col("q0").alias("median")
-    )
-    counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("c"))
-    modes = counts.groupBy("column_name").agg(
-        F.max_by("value", F.struct(F.col("c"), -F.col("value"))).alias("most_frequent")
-    )
-    out = names.join(means, "column_name", "left").join(medians, "column_name", "left").join(modes, "column_name", "left")
+    out = names
+    if "mean" in strategies:
+        out = out.join(long.groupBy("column_name").agg(F.avg("value").alias("mean")), "column_name", "left")
+    if "median" in strategies:
+        medians = exact_quantiles_with_empty(long, names, "column_name", "value", [0.5]).select(
+            "column_name", F.col("q0").alias("median")
+        )
+        out = out.join(medians, "column_name", "left")
+    if "most_frequent" in strategies:
+        counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("c"))
+        modes = counts.groupBy("column_name").agg(
+            F.max_by("value", F.struct(F.col("c"), -F.col("value"))).alias("most_frequent")
+        )
+        out = out.join(modes, "column_name", "left")
     zero = F.lit(0.0)
-    return out.select(
-        "column_name",
-        F.coalesce("mean", zero).alias("mean"),
-        F.coalesce("median", zero).alias("median"),
-        F.coalesce("most_frequent", zero).alias("most_frequent"),
-        zero.alias("constant"),
-    )
+    cols = [F.col("column_name")]
+    for s in ("mean", "median", "most_frequent"):
+        cols.append(F.coalesce(s, zero).alias(s) if s in strategies else F.lit(None).cast("double").alias(s))
+    cols.append(zero.alias("constant"))
+    return out.select(*cols)
 
 
 def collect_fill_values(fills: DataFrame, strategy: str = "median") -> dict[str, float]:
