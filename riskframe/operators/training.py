@@ -121,6 +121,24 @@ def resample(train: DataFrame, key: str, method: str, features: Sequence[str], r
     return train
 
 
+def fit_fill_values_fast(train: DataFrame, features: Sequence[str], strategy: str) -> dict[str, float]:
+    """Fill values for model fitting: 'approx_median' is one pass of percentile_approx, others as in preparation."""
+    if strategy == "approx_median":
+        row = train.agg(*[F.percentile_approx(F.col(c).cast("double"), 0.5, 100_000).alias(c) for c in features]).first()
+        return {c: 0.0 if row[c] is None else float(row[c]) for c in features}
+    return preparation.collect_fill_values(preparation.fit_fill_values(train, features, [strategy]), strategy)
+
+
+def fit_preprocessing(train: DataFrame, features: Sequence[str], fill_strategy: str = "approx_median"):
+    """Fitted fill-and-scale stage plus assembler, as a PipelineModel, with the fitted constants."""
+    features = list(features)
+    fills = fit_fill_values_fast(train, features, fill_strategy)
+    scaling = preparation.collect_scaling(preparation.fit_scaling(preparation.apply_fill_values(train, fills), features))
+    stage1 = SQLTransformer(statement=preprocessing_statement(features, fills, scaling))
+    assembler = VectorAssembler(inputCols=[f"{c}__z" for c in features], outputCol=FEATURES_COL, handleInvalid="keep")
+    return Pipeline(stages=[stage1, assembler]).fit(train.limit(0)), fills, scaling
+
+
 def fit_scoring_model(
     train: DataFrame,
     key: str,
@@ -128,20 +146,23 @@ def fit_scoring_model(
     classifier: str = "logistic_regression",
     params: Mapping[str, object] | None = None,
     sampling_method: str = "none",
-    fill_strategy: str = "median",
+    fill_strategy: str = "approx_median",
     threshold: float = 0.5,
     seed: int = 42,
+    prep=None,
 ) -> ScoringModel:
-    """Fit fill values and scaling on ``train`` (columns key, label, features), resample, fit the classifier."""
+    """Fit fill values and scaling on ``train`` (columns key, label, features), resample, fit the classifier.
+
+    ``prep`` may carry an already fitted (preprocessing model, fills, scaling)
+    for the same training rows, so a search does not refit it per candidate.
+    """
     features = list(features)
-    fills = preparation.collect_fill_values(preparation.fit_fill_values(train, features, [fill_strategy]), fill_strategy)
-    filled = preparation.apply_fill_values(train, fills)
-    scaling = preparation.collect_scaling(preparation.fit_scaling(filled, features))
-    stage1 = SQLTransformer(statement=preprocessing_statement(features, fills, scaling))
-    assembler = VectorAssembler(inputCols=[f"{c}__z" for c in features], outputCol=FEATURES_COL, handleInvalid="keep")
+    prep_model, fills, scaling = prep or fit_preprocessing(train, features, fill_strategy)
     resampled = resample(train, key, sampling_method, features, seed=seed)
     est = make_classifier(classifier, params, weighted=sampling_method == "class_weight", seed=seed)
-    pipeline = Pipeline(stages=[stage1, assembler, est]).fit(resampled)
+    vectors = prep_model.transform(resampled)
+    clf = est.fit(vectors)
+    pipeline = PipelineModel(stages=list(prep_model.stages) + [clf])
     return ScoringModel(pipeline, features, threshold, classifier, fills, scaling)
 
 
@@ -261,9 +282,15 @@ def cross_validated_search(
     cands = param_candidates(grid, search_type, n_iter, seed)
     folded = preparation.assign_folds(train, key, cv_folds, salt=f"cv:{seed}:").cache()
 
+    preps = {}
+    for f in range(1, cv_folds + 1):
+        fold_train = folded.filter(F.col("fold") != f).cache()
+        preps[f] = (fold_train, fit_preprocessing(fold_train, features))
+
     def run(job):
         i, params, f = job
-        model = fit_scoring_model(folded.filter(F.col("fold") != f), key, features, classifier, params, sampling_method, seed=seed)
+        fold_train, prep = preps[f]
+        model = fit_scoring_model(fold_train, key, features, classifier, params, sampling_method, seed=seed, prep=prep)
         pred = model.transform(folded.filter(F.col("fold") == f))
         v = score_predictions(pred, scoring_metric, beta=beta).first()["value"]
         return i, f, v
@@ -271,6 +298,8 @@ def cross_validated_search(
     jobs = [(i, p, f) for i, p in enumerate(cands) for f in range(1, cv_folds + 1)]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         scores = list(pool.map(run, jobs))
+    for fold_train, _ in preps.values():
+        fold_train.unpersist()
     results = []
     for i, p in enumerate(cands):
         vals = [v for j, _, v in scores if j == i and v is not None]
