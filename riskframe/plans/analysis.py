@@ -31,7 +31,7 @@ def target_correlations(spark: SparkSession, data_dir: str, k: int = 15) -> Data
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairwise-complete Pearson correlation and row count of every pair of numeric columns (label included)."""
     apps = _apps(spark, data_dir)
-    return correlation.pair_correlations(apps, correlation.all_pairs(numeric_columns(apps, [KEY])))
+    return correlation.pair_correlations_wide(apps, numeric_columns(apps, [KEY]))
 
 
 def anchor_correlations(spark: SparkSession, data_dir: str, cutoff: float = 0.2) -> DataFrame:
@@ -48,8 +48,7 @@ def anchor_correlations(spark: SparkSession, data_dir: str, cutoff: float = 0.2)
 
 
 def _correlated_pairs(apps: DataFrame, cutoff: float) -> DataFrame:
-    pairs = correlation.all_pairs(numeric_columns(apps, [KEY, LABEL]))
-    pc = correlation.pair_correlations(apps, pairs)
+    pc = correlation.pair_correlations_wide(apps, numeric_columns(apps, [KEY, LABEL]))
     return pc.filter(F.abs(F.col("corr")) > cutoff).select("feature_a", "feature_b", "corr")
 
 
