@@ -65,3 +65,44 @@ def prune_correlated(spark: SparkSession, data_dir: str, cutoff: float = 0.7) ->
         "feature", F.coalesce(F.abs(F.col("corr")), F.lit(0.0)).alias("importance")
     )
     return correlation.prune_by_importance(imp, _correlated_pairs(apps, cutoff))
+
+
+# Numeric application columns in file order, for the reference SQL.
+_NUMERIC = [
+    "TARGET", "CNT_CHILDREN", "AMT_INCOME_TOTAL", "AMT_CREDIT", "AMT_ANNUITY", "AMT_GOODS_PRICE", "REGION_POPULATION_RELATIVE",
+    "DAYS_BIRTH", "DAYS_EMPLOYED", "DAYS_REGISTRATION", "DAYS_ID_PUBLISH", "OWN_CAR_AGE", "FLAG_MOBIL", "FLAG_DOCUMENT_2",
+    "CNT_FAM_MEMBERS", "REGION_RATING_CLIENT", "HOUR_APPR_PROCESS_START", "EXT_SOURCE_1", "EXT_SOURCE_2", "EXT_SOURCE_3",
+    "TOTALAREA_MODE", "DAYS_LAST_PHONE_CHANGE", "AMT_REQ_CREDIT_BUREAU_YEAR",
+]
+
+
+def _pair_sql(a: str, b: str) -> str:
+    both = f"isfinite({a}::DOUBLE) AND isfinite({b}::DOUBLE)"
+    return (
+        f"SELECT '{a}' AS feature_a, '{b}' AS feature_b, "
+        f"CASE WHEN count(*) FILTER (WHERE {both}) >= 2 AND var_pop({a}::DOUBLE) FILTER (WHERE {both}) > 0 "
+        f"AND var_pop({b}::DOUBLE) FILTER (WHERE {both}) > 0 THEN corr({b}::DOUBLE, {a}::DOUBLE) FILTER (WHERE {both}) END AS corr, "
+        f"count(*) FILTER (WHERE {both}) AS n FROM application_train"
+    )
+
+
+CORRELATION_MATRIX_SQL = " UNION ALL ".join(
+    _pair_sql(_NUMERIC[i], _NUMERIC[j]) for i in range(len(_NUMERIC)) for j in range(i + 1, len(_NUMERIC))
+)
+
+CORRELATED_PAIRS_SQL = (
+    "SELECT feature_a, feature_b, corr FROM ("
+    + " UNION ALL ".join(
+        _pair_sql(_NUMERIC[i], _NUMERIC[j]) for i in range(1, len(_NUMERIC)) for j in range(i + 1, len(_NUMERIC))
+    )
+    + ") WHERE abs(corr) > 0.7"
+)
+
+TARGET_CORRELATIONS_SQL = (
+    "WITH c AS (SELECT feature_a AS feature, corr FROM ("
+    + " UNION ALL ".join(_pair_sql(c, "TARGET") for c in _NUMERIC[1:])
+    + ") WHERE corr IS NOT NULL) "
+    "SELECT side, rank::INTEGER AS rank, feature, corr FROM ("
+    "SELECT 'top' AS side, row_number() OVER (ORDER BY corr DESC, feature) AS rank, feature, corr FROM c "
+    "UNION ALL SELECT 'bottom', row_number() OVER (ORDER BY corr ASC, feature), feature, corr FROM c) WHERE rank <= 15"
+)

@@ -229,3 +229,54 @@ WITH a AS (
   WHERE SK_ID_CURR IS NOT NULL ORDER BY SK_ID_CURR LIMIT 10000)
 SELECT i.* FROM installments_payments i WHERE i.SK_ID_CURR IN (SELECT SK_ID_CURR FROM a)
 """
+
+
+# Reference SQL over the declared application columns (file order).
+APPLICATION_COLUMNS = [f.name for f in APPLICATION_SCHEMA.fields]
+APPLICATION_TEXT = [f.name for f in APPLICATION_SCHEMA.fields if isinstance(f.dataType, T.StringType)]
+_APPLICATION_DOUBLES = {f.name for f in APPLICATION_SCHEMA.fields if isinstance(f.dataType, T.DoubleType)}
+
+
+def _present(c: str) -> str:
+    return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END" if c in _APPLICATION_DOUBLES else c
+
+
+DROP_DEGENERATE_SQL = (
+    "WITH s AS ("
+    + " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, count({_present(c)}) AS nn, count(DISTINCT {_present(c)}) AS nd, count(*) AS n "
+        f"FROM application_train"
+        for c in APPLICATION_COLUMNS
+        if c not in (KEY, LABEL)
+    )
+    + ") SELECT column_name, reason IS NULL AS kept, reason FROM (SELECT column_name, "
+    "CASE WHEN nn = 0 THEN 'all_null' WHEN nn = n AND nd = 1 THEN 'constant' END AS reason FROM s)"
+)
+
+DROP_SPARSE_SQL = (
+    "WITH s AS ("
+    + " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, 100.0 * count(*) FILTER (WHERE ({_present(c)}) IS NULL) / count(*) AS missing_pct "
+        f"FROM application_train"
+        for c in APPLICATION_COLUMNS
+    )
+    + ") SELECT column_name, missing_pct, missing_pct < 50 AS kept FROM s"
+)
+
+_TEXT_LEVELS = (
+    "WITH l AS (SELECT * FROM (SELECT " + ", ".join(APPLICATION_TEXT) + " FROM application_train) "
+    "UNPIVOT INCLUDE NULLS (value FOR column_name IN (" + ", ".join(APPLICATION_TEXT) + "))), "
+    "d AS (SELECT column_name, value, count(*) AS rows FROM l GROUP BY column_name, value), "
+    "c AS (SELECT column_name, count(*) AS k FROM d GROUP BY column_name) "
+)
+
+LABEL_ENCODE_SQL = _TEXT_LEVELS + (
+    "SELECT d.column_name, d.value, "
+    "(row_number() OVER (PARTITION BY d.column_name ORDER BY d.value NULLS LAST) - 1)::INTEGER AS code "
+    "FROM d JOIN c USING (column_name) WHERE k <= 2"
+)
+
+ONE_HOT_SQL = _TEXT_LEVELS + (
+    "SELECT d.column_name, d.value, d.column_name || '_' || d.value AS feature_name, d.rows "
+    "FROM d JOIN c USING (column_name) WHERE k >= 3 AND d.value IS NOT NULL"
+)

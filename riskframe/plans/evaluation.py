@@ -125,3 +125,36 @@ def roc_auc(spark: SparkSession, data_dir: str, folds: int = 7) -> DataFrame:
         "fold", F.coalesce("positives", F.lit(0)).cast("bigint").alias("positives"),
         F.coalesce("negatives", F.lit(0)).cast("bigint").alias("negatives"), "auc",
     )
+
+HARD_LABEL_AUC_SQL = STAND_IN_SQL + """
+, m AS (SELECT tn, fp, fn, tp, CASE WHEN tp + fn = 0 THEN 0 ELSE tp / (tp + fn) END AS r,
+              CASE WHEN tp + fp = 0 THEN 0 ELSE tp / (tp + fp) END AS p,
+              CASE WHEN tn + fp = 0 THEN 0 ELSE tn / (tn + fp) END AS spec,
+              (tp + fn) / (tn + fp + fn + tp) AS q FROM c)
+SELECT CASE WHEN tp + fn > 0 AND tn + fp > 0 THEN (r + spec) / 2 END AS roc_auc_hard,
+       CASE WHEN tp + fn > 0 AND tn + fp > 0 THEN
+         CASE WHEN tp + fp = 0 THEN (q + 1) / 2 ELSE (1 - r) * (q + p) / 2 + r * (p + 1) / 2 END END AS aucpr_hard
+FROM m"""
+
+BEST_THRESHOLD_SQL = """
+WITH sweep AS (""" + THRESHOLD_SWEEP_SQL + """),
+g AS (SELECT threshold, custom_cost, row_number() OVER (ORDER BY threshold) AS idx,
+             row_number() OVER (ORDER BY custom_cost, threshold) AS rk FROM sweep),
+b AS (SELECT idx AS best FROM g WHERE rk = 1)
+SELECT (idx - best)::INTEGER AS offset, threshold, custom_cost, idx = best AS is_best FROM g, b WHERE abs(idx - best) <= 2
+"""
+
+ROC_AUC_SQL = """
+WITH s AS (SELECT SK_ID_CURR, round(1 - EXT_SOURCE_2::DECIMAL(30,20), 3) AS score, TARGET AS label
+           FROM application_train WHERE TARGET IS NOT NULL AND EXT_SOURCE_2 IS NOT NULL AND NOT isnan(EXT_SOURCE_2)),
+f AS (SELECT SK_ID_CURR, ((row_number() OVER (ORDER BY ('0x' || substr(md5('fold:1001:' || SK_ID_CURR::VARCHAR), 1, 8))::BIGINT
+        / 4294967296.0, SK_ID_CURR) - 1) % 7 + 1)::INTEGER AS fold FROM application_train WHERE TARGET IS NOT NULL),
+g AS (SELECT 0 AS fold, score, label FROM s UNION ALL SELECT f.fold, s.score, s.label FROM s JOIN f USING (SK_ID_CURR)),
+k AS (SELECT fold, count(*) FILTER (WHERE label = 1) AS positives, count(*) FILTER (WHERE label = 0) AS negatives FROM g GROUP BY fold),
+pr AS (SELECT a.fold, sum(CASE WHEN a.score > b.score THEN 1.0 WHEN a.score = b.score THEN 0.5 ELSE 0 END) AS u
+       FROM g a JOIN g b ON a.fold = b.fold AND a.label = 1 AND b.label = 0 GROUP BY a.fold),
+folds AS (SELECT range::INTEGER AS fold FROM range(0, 8))
+SELECT folds.fold, coalesce(positives, 0) AS positives, coalesce(negatives, 0) AS negatives,
+  CASE WHEN positives > 0 AND negatives > 0 THEN coalesce(u, 0) / (positives * negatives) END AS auc
+FROM folds LEFT JOIN k USING (fold) LEFT JOIN pr USING (fold)
+"""

@@ -177,3 +177,96 @@ def build_feature_matrix(spark: SparkSession, data_dir: str, out_dir: str | None
     path = os.path.join(out_dir or job_dir(spark, "build_feature_matrix"), "feature_matrix")
     feature_matrix_frame(spark, data_dir).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# Reference SQL: per-payment derivations, with NaN read as NULL.
+_PAYMENTS_SQL = """
+WITH i AS (
+  SELECT SK_ID_PREV, SK_ID_CURR, NUM_INSTALMENT_NUMBER,
+    CASE WHEN isnan(NUM_INSTALMENT_VERSION) THEN NULL ELSE NUM_INSTALMENT_VERSION END AS v,
+    CASE WHEN isnan(DAYS_INSTALMENT) THEN NULL ELSE DAYS_INSTALMENT END AS due,
+    CASE WHEN isnan(DAYS_ENTRY_PAYMENT) THEN NULL ELSE DAYS_ENTRY_PAYMENT END AS paid_day,
+    CASE WHEN isnan(AMT_INSTALMENT) THEN NULL ELSE AMT_INSTALMENT END AS owed,
+    CASE WHEN isnan(AMT_PAYMENT) THEN NULL ELSE AMT_PAYMENT END AS paid
+  FROM installments_payments),
+p AS (
+  SELECT *,
+    CASE WHEN paid IS NULL OR owed IS NULL THEN NULL
+         WHEN owed = 0 AND paid > 0 THEN 'Infinity'::DOUBLE WHEN owed = 0 AND paid < 0 THEN '-Infinity'::DOUBLE
+         WHEN owed = 0 THEN NULL ELSE paid / owed END AS PAYMENT_PERC,
+    owed - paid AS PAYMENT_DIFF,
+    CASE WHEN paid_day - due > 0 THEN paid_day - due ELSE 0.0 END AS DPD,
+    CASE WHEN due - paid_day > 0 THEN due - paid_day ELSE 0.0 END AS DBD
+  FROM i)
+"""
+
+PAYMENT_DELAYS_SQL = _PAYMENTS_SQL + """
+SELECT SK_ID_PREV, SK_ID_CURR, NUM_INSTALMENT_NUMBER, due AS DAYS_INSTALMENT, paid_day AS DAYS_ENTRY_PAYMENT,
+  PAYMENT_PERC, PAYMENT_DIFF, DPD, DBD FROM p
+"""
+
+POS_CASH_FEATURES_SQL = """
+SELECT SK_ID_CURR,
+  max(MONTHS_BALANCE)::DOUBLE AS POS_MONTHS_BALANCE_MAX, avg(MONTHS_BALANCE) AS POS_MONTHS_BALANCE_MEAN,
+  count(*) AS POS_MONTHS_BALANCE_SIZE, max(SK_DPD)::DOUBLE AS POS_SK_DPD_MAX, avg(SK_DPD) AS POS_SK_DPD_MEAN,
+  max(SK_DPD_DEF)::DOUBLE AS POS_SK_DPD_DEF_MAX, avg(SK_DPD_DEF) AS POS_SK_DPD_DEF_MEAN, count(*) AS POS_COUNT
+FROM pos_cash_balance WHERE SK_ID_CURR IS NOT NULL GROUP BY SK_ID_CURR
+"""
+
+APPLICATION_DERIVED_FEATURES_SQL = """
+WITH a AS (
+  SELECT SK_ID_CURR, DAYS_BIRTH, DAYS_EMPLOYED,
+    CASE WHEN isnan(AMT_CREDIT) THEN NULL ELSE AMT_CREDIT END AS credit,
+    CASE WHEN isnan(AMT_INCOME_TOTAL) THEN NULL ELSE AMT_INCOME_TOTAL END AS income,
+    CASE WHEN isnan(AMT_ANNUITY) THEN NULL ELSE AMT_ANNUITY END AS annuity,
+    CASE WHEN isnan(CNT_FAM_MEMBERS) THEN NULL ELSE CNT_FAM_MEMBERS END AS family
+  FROM (SELECT SK_ID_CURR, DAYS_BIRTH, DAYS_EMPLOYED, AMT_CREDIT, AMT_INCOME_TOTAL, AMT_ANNUITY, CNT_FAM_MEMBERS FROM application_train
+        UNION ALL
+        SELECT SK_ID_CURR, DAYS_BIRTH, DAYS_EMPLOYED, AMT_CREDIT, AMT_INCOME_TOTAL, AMT_ANNUITY, CNT_FAM_MEMBERS FROM application_test)),
+b AS (SELECT *, abs(DAYS_BIRTH) AS age_days, CASE WHEN DAYS_EMPLOYED = 365243 THEN NULL ELSE DAYS_EMPLOYED END AS employed FROM a)
+SELECT SK_ID_CURR, age_days AS DAYS_BIRTH, employed AS DAYS_EMPLOYED,
+  CASE WHEN DAYS_EMPLOYED = 365243 THEN 1 ELSE 0 END::INTEGER AS DAYS_EMPLOYED_ANOM,
+  CASE WHEN credit IS NULL OR income IS NULL THEN NULL WHEN income = 0 AND credit > 0 THEN 'Infinity'::DOUBLE
+       WHEN income = 0 AND credit < 0 THEN '-Infinity'::DOUBLE WHEN income = 0 THEN NULL ELSE credit / income END AS CREDIT_INCOME_PERCENT,
+  CASE WHEN annuity IS NULL OR income IS NULL THEN NULL WHEN income = 0 AND annuity > 0 THEN 'Infinity'::DOUBLE
+       WHEN income = 0 AND annuity < 0 THEN '-Infinity'::DOUBLE WHEN income = 0 THEN NULL ELSE annuity / income END AS ANNUITY_INCOME_PERCENT,
+  CASE WHEN employed IS NULL OR age_days IS NULL THEN NULL WHEN age_days = 0 AND employed > 0 THEN 'Infinity'::DOUBLE
+       WHEN age_days = 0 AND employed < 0 THEN '-Infinity'::DOUBLE WHEN age_days = 0 THEN NULL ELSE employed / age_days END AS DAYS_EMPLOYED_PERCENT,
+  CASE WHEN income IS NULL OR family IS NULL THEN NULL WHEN family = 0 AND income > 0 THEN 'Infinity'::DOUBLE
+       WHEN family = 0 AND income < 0 THEN '-Infinity'::DOUBLE WHEN family = 0 THEN NULL ELSE income / family END AS INCOME_PER_PERSON,
+  CASE WHEN annuity IS NULL OR credit IS NULL THEN NULL WHEN credit = 0 AND annuity > 0 THEN 'Infinity'::DOUBLE
+       WHEN credit = 0 AND annuity < 0 THEN '-Infinity'::DOUBLE WHEN credit = 0 THEN NULL ELSE annuity / credit END AS PAYMENT_RATE
+FROM b
+"""
+
+BUREAU_BALANCE_SHARES_SQL = """
+WITH bb AS (SELECT * FROM bureau_balance WHERE SK_ID_BUREAU IN (SELECT SK_ID_BUREAU FROM bureau)),
+tot AS (SELECT SK_ID_BUREAU, count(*) AS n FROM bb GROUP BY SK_ID_BUREAU),
+per AS (SELECT SK_ID_BUREAU, STATUS, count(*) * 1.0 / any_value(n) AS s FROM bb JOIN tot USING (SK_ID_BUREAU)
+        WHERE STATUS IS NOT NULL GROUP BY SK_ID_BUREAU, STATUS),
+rec AS (SELECT b.SK_ID_CURR, b.SK_ID_BUREAU FROM bureau b JOIN tot USING (SK_ID_BUREAU) WHERE b.SK_ID_CURR IS NOT NULL),
+nrec AS (SELECT SK_ID_CURR, count(*) AS k FROM rec GROUP BY SK_ID_CURR)
+SELECT rec.SK_ID_CURR, per.STATUS, sum(per.s) / any_value(nrec.k) AS share
+FROM rec JOIN per USING (SK_ID_BUREAU) JOIN nrec USING (SK_ID_CURR) GROUP BY rec.SK_ID_CURR, per.STATUS
+"""
+
+# Text columns of each history table whose shares category_shares reports.
+_SHARE_COLUMNS = {
+    "bureau": ["CREDIT_ACTIVE", "CREDIT_CURRENCY", "CREDIT_TYPE"],
+    "previous_application": [
+        "NAME_CONTRACT_TYPE", "WEEKDAY_APPR_PROCESS_START", "FLAG_LAST_APPL_PER_CONTRACT", "NAME_CASH_LOAN_PURPOSE",
+        "NAME_CONTRACT_STATUS", "NAME_PAYMENT_TYPE", "CODE_REJECT_REASON", "NAME_TYPE_SUITE", "NAME_CLIENT_TYPE",
+        "NAME_GOODS_CATEGORY", "NAME_PORTFOLIO", "CHANNEL_TYPE", "NAME_YIELD_GROUP", "PRODUCT_COMBINATION",
+    ],
+    "pos_cash_balance": ["NAME_CONTRACT_STATUS"],
+    "credit_card_balance": ["NAME_CONTRACT_STATUS"],
+}
+
+CATEGORY_SHARES_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, SK_ID_CURR, '{c}' AS column_name, {c} AS value, "
+    f"count(*) * 1.0 / any_value(n) AS share FROM {t} "
+    f"JOIN (SELECT SK_ID_CURR, count(*) AS n FROM {t} GROUP BY SK_ID_CURR) USING (SK_ID_CURR) "
+    f"WHERE {c} IS NOT NULL AND SK_ID_CURR IS NOT NULL GROUP BY SK_ID_CURR, {c}"
+    for t, cols in _SHARE_COLUMNS.items()
+    for c in cols
+)

@@ -102,3 +102,41 @@ def smote(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Synthetic defaulters between a defaulter and one of its five nearest defaulter neighbours."""
     apps = tb.labelled_applications(spark, data_dir).select(KEY, LABEL, *SMOTE_FEATURES)
     return sampling.smote(apps, KEY, LABEL, SMOTE_FEATURES, minority=1, k=5, seed=seed)
+
+
+def _hash_sql(prefix: str) -> str:
+    return f"('0x' || substr(md5('{prefix}' || SK_ID_CURR::VARCHAR), 1, 8))::BIGINT / 4294967296.0"
+
+
+TRAIN_TEST_SPLIT_SQL = f"""
+WITH l AS (SELECT SK_ID_CURR, TARGET, row_number() OVER (ORDER BY {_hash_sql('split:42:')}, SK_ID_CURR) - 1 AS pos
+           FROM application_train WHERE TARGET IS NOT NULL)
+SELECT SK_ID_CURR, TARGET, CASE WHEN pos < ceil(0.2 * (SELECT count(*) FROM l)) THEN 'test' ELSE 'train' END AS split FROM l
+"""
+
+ASSIGN_FOLDS_SQL = f"""
+SELECT SK_ID_CURR, TARGET,
+  ((row_number() OVER (ORDER BY {_hash_sql('fold:1001:')}, SK_ID_CURR) - 1) % 7 + 1)::INTEGER AS fold
+FROM application_train WHERE TARGET IS NOT NULL
+"""
+
+UNDERSAMPLE_SQL = f"""
+WITH l AS (SELECT SK_ID_CURR, TARGET FROM application_train WHERE TARGET IS NOT NULL),
+c AS (SELECT TARGET, count(*) AS n FROM l GROUP BY TARGET),
+m AS (SELECT TARGET AS minority, n AS n_min FROM c ORDER BY n, TARGET LIMIT 1),
+r AS (SELECT l.*, row_number() OVER (PARTITION BY TARGET ORDER BY {_hash_sql('under:42:')}, SK_ID_CURR) - 1 AS pos FROM l)
+SELECT SK_ID_CURR, TARGET FROM r, m WHERE TARGET = minority OR pos < n_min
+"""
+
+IMPUTE_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, coalesce(avg(v), 0) AS mean, coalesce(quantile_cont(v, 0.5), 0) AS median,
+  coalesce((SELECT v FROM (SELECT CASE WHEN isnan({c}::DOUBLE) THEN NULL ELSE {c}::DOUBLE END AS v FROM application_train)
+            WHERE v IS NOT NULL GROUP BY v ORDER BY count(*) DESC, v LIMIT 1), 0) AS most_frequent, 0.0 AS constant
+FROM (SELECT CASE WHEN isnan({c}::DOUBLE) THEN NULL ELSE {c}::DOUBLE END AS v FROM application_train)"""
+    for c in [
+        "CNT_CHILDREN", "AMT_INCOME_TOTAL", "AMT_CREDIT", "AMT_ANNUITY", "AMT_GOODS_PRICE", "REGION_POPULATION_RELATIVE",
+        "DAYS_BIRTH", "DAYS_EMPLOYED", "DAYS_REGISTRATION", "DAYS_ID_PUBLISH", "OWN_CAR_AGE", "FLAG_MOBIL", "FLAG_DOCUMENT_2",
+        "CNT_FAM_MEMBERS", "REGION_RATING_CLIENT", "HOUR_APPR_PROCESS_START", "EXT_SOURCE_1", "EXT_SOURCE_2", "EXT_SOURCE_3",
+        "TOTALAREA_MODE", "DAYS_LAST_PHONE_CHANGE", "AMT_REQ_CREDIT_BUREAU_YEAR",
+    ]
+)

@@ -224,3 +224,20 @@ UNION ALL SELECT 'installments_payments', 'SK_ID_PREV', count(*),
 UNION ALL SELECT 'credit_card_balance', 'SK_ID_PREV', count(*),
   count(*) FILTER (WHERE SK_ID_PREV IS NULL OR SK_ID_PREV NOT IN (SELECT SK_ID_PREV FROM previous_application WHERE SK_ID_PREV IS NOT NULL)) FROM credit_card_balance
 """
+
+
+DUPLICATE_ROWS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS rows, "
+    f"(SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS duplicate_rows"
+    for t in DUPLICATE_CHECK_TABLES
+)
+
+HISTOGRAM_SQL = """
+WITH a AS (SELECT abs(DAYS_BIRTH) / 365.0 AS age FROM (SELECT DAYS_BIRTH FROM application_train UNION ALL
+           SELECT DAYS_BIRTH FROM application_test) WHERE DAYS_BIRTH IS NOT NULL),
+s AS (SELECT min(age) AS lo, max(age) AS hi, (max(age) - min(age)) / 25 AS w FROM a),
+bins AS (SELECT range::INTEGER AS bin FROM range(25))
+SELECT bin, lo + bin * w AS lower, lo + (bin + 1) * w AS upper,
+  (SELECT count(*) FROM a WHERE age >= lo + bin * w AND (age < lo + (bin + 1) * w OR (bin = 24 AND age <= hi))) AS rows
+FROM bins, s
+"""
