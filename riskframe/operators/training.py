@@ -180,6 +180,7 @@ def out_of_fold_scores(
     params: Mapping[str, object] | None = None,
     parallelism: int = 4,
     seed: int = 42,
+    missing_flags: bool = True,
 ) -> tuple[DataFrame, list[tuple[str, float, int]]]:
     """Boosted-tree scores for every row from the model trained on the other folds.
 
@@ -191,7 +192,7 @@ def out_of_fold_scores(
     """
     features = list(features)
     params = dict(params or {"maxIter": 30, "maxDepth": 4, "stepSize": 0.1, "featureSubsetStrategy": "all"})
-    null_flags = [f"{c}__missing" for c in features]
+    null_flags = [f"{c}__missing" for c in features] if missing_flags else []
     cached = data.select(key, "label", "fold", *features).cache()
 
     def one_fold(f: int):

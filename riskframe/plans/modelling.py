@@ -41,11 +41,16 @@ def encoded_applications(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     return enc, feats
 
 
-def _fold_scores(spark: SparkSession, data: DataFrame, feats: Sequence[str], folds: int = FOLDS):
+# Lighter trees used only to rank many candidate features by importance.
+RANKING_PARAMS = {"maxIter": 15, "maxDepth": 3, "stepSize": 0.2, "featureSubsetStrategy": "all"}
+
+
+def _fold_scores(spark: SparkSession, data: DataFrame, feats: Sequence[str], folds: int = FOLDS,
+                 params: dict | None = None, missing_flags: bool = True):
     labelled = data.withColumnRenamed(LABEL, "label")
     assigned = preparation.assign_folds(labelled.select(KEY, "label"), KEY, folds).select(KEY, "fold")
     with_folds = labelled.join(assigned, KEY)
-    return training.out_of_fold_scores(with_folds, KEY, feats, folds)
+    return training.out_of_fold_scores(with_folds, KEY, feats, folds, params, missing_flags=missing_flags)
 
 
 def oof_boosting(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -310,13 +315,13 @@ def select_features(spark: SparkSession, data_dir: str, out_dir: str | None = No
     sparse = profiling.sparse_columns(matrix, sparse_threshold)
     dense = [r["column_name"] for r in sparse.filter("kept").collect() if r["column_name"] not in (KEY, LABEL)]
     dense = [c for c in dense if c in numeric_columns(matrix)]
-    _, imps1 = _fold_scores(spark, matrix, dense)
+    _, imps1 = _fold_scores(spark, matrix, dense, params=RANKING_PARAMS, missing_flags=False)
     ranked1 = average_importances(spark.createDataFrame(imps1, "feature string, importance double, fold int"), 40, keep_top)
     top = [r["feature"] for r in ranked1.filter("selected").orderBy("rank").collect()]
     pairs = correlation.pair_correlations_wide(matrix, top).filter(F.abs(F.col("corr")) > cutoff).select("feature_a", "feature_b")
     pruned = correlation.prune_by_importance(ranked1.filter("selected").select("feature", "importance"), pairs)
     survivors = [r["feature"] for r in pruned.filter("kept").collect()]
-    _, imps2 = _fold_scores(spark, matrix, survivors)
+    _, imps2 = _fold_scores(spark, matrix, survivors, params=RANKING_PARAMS, missing_flags=False)
     ranked2 = average_importances(spark.createDataFrame(imps2, "feature string, importance double, fold int"), 40, len(survivors))
     all_feats = spark.createDataFrame([(c,) for c in dense], "feature string")
     sparse_out = sparse.filter(~F.col("kept")).select(F.col("column_name").alias("feature"), F.lit("sparse").alias("reason"))

@@ -143,3 +143,18 @@ def test_tied_costs_share_the_average_rank(spark):
     assert out["c"]["rank_roc_auc"] == 3.0
     assert [k for k in "abc" if out[k]["is_best"]] == ["a"]
     assert not math.isnan(out["a"]["composite_score"])
+
+
+def test_csv_readers_round_trip(spark, tmp_path):
+    from riskframe.sources import files
+
+    # A made-up dictionary with an accented, multi-line description and a trailing space.
+    text = 'idx,Table,Row,Description,Special\n1,bureau.csv,SK_ID_CURR ,"Numéro du client\nsur deux lignes",\n2,other.csv,X,y,\n'
+    path = tmp_path / "dict.csv"
+    path.write_bytes(text.encode("iso-8859-1"))
+    rows = files.describe_table(files.read_dictionary_csv(spark, str(path)), "bureau.csv").collect()
+    assert [(r["row_num"], r["Row"], r["Description"]) for r in rows] == [(1, "SK_ID_CURR ", "Numéro du client\nsur deux lignes")]
+    data = tmp_path / "t.csv"
+    data.write_text("a,b\n1,NaN\n2,3.5\n")
+    got = files.read_csv(spark, str(data), None).orderBy("a").collect()
+    assert got[0]["b"] is None and got[1]["b"] == 3.5
