@@ -82,7 +82,7 @@ def ratio(num: Column, den: Column) -> Column:
 
 def null_sentinel(c: Column, sentinel: float = DAY_SENTINEL) -> Column:
     """The value with ``sentinel`` turned into NULL."""
-    return F.when(c != F.lit(sentinel), c).when(c.isNull(), c)
+    return F.when(c != F.lit(sentinel), c)
 
 
 def is_sentinel(c: Column, sentinel: float = DAY_SENTINEL) -> Column:

@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from riskframe.functions.columns import is_float, is_missing, one_row_to_long, stack_columns
 from riskframe.operators.quantiles import exact_quantiles_with_empty
 
+# Hash buckets used to rank distinct values in parallel before a final top-k.
+TOPK_BUCKETS = 64
+
 
 def _names_df(df: DataFrame, names: Sequence[str], name_col: str = "column_name") -> DataFrame:
     spark = df.sparkSession
@@ -129,8 +132,16 @@ def first_values(df: DataFrame, columns: Sequence[str], order_key: str, k: int =
     """Up to ``k`` distinct values per column (NULL is a value), ordered by the smallest key holding them."""
     long = stack_columns(df, [order_key], columns, "column_name", "value", "string")
     firsts = long.groupBy("column_name", "value").agg(F.min(order_key).alias("first_key"))
-    w = Window.partitionBy("column_name").orderBy("first_key", F.col("value").asc_nulls_last())
-    ranked = firsts.withColumn("position", F.row_number().over(w))
+    order = [F.col("first_key"), F.col("value").asc_nulls_last()]
+    # Top k in two steps: within (column, hash bucket of the value) first, so a
+    # column with very many distinct values is ranked by many tasks, then
+    # across the at most TOPK_BUCKETS * k survivors of each column.
+    bucket = F.pmod(F.xxhash64("value"), F.lit(TOPK_BUCKETS))
+    local = firsts.withColumn("_b", bucket).withColumn(
+        "_r", F.row_number().over(Window.partitionBy("column_name", "_b").orderBy(*order))
+    )
+    survivors = local.filter(F.col("_r") <= k)
+    ranked = survivors.withColumn("position", F.row_number().over(Window.partitionBy("column_name").orderBy(*order)))
     return ranked.filter(F.col("position") <= k).select("column_name", F.col("position").cast("int"), "value")
 
 

@@ -41,8 +41,7 @@ def shared_dir(spark: SparkSession) -> str:
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        base = jdir.get() if jdir.isDefined() else None
+        base = spark.sparkContext.getCheckpointDir()
     if not base:
         if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
