@@ -178,7 +178,7 @@ def out_of_fold_scores(
     features: Sequence[str],
     folds: int,
     params: Mapping[str, object] | None = None,
-    parallelism: int = 4,
+    parallelism: int = 7,
     seed: int = 42,
     missing_flags: bool = True,
 ) -> tuple[DataFrame, list[tuple[str, float, int]]]:
@@ -272,7 +272,7 @@ def cross_validated_search(
     n_iter: int = 10,
     sampling_method: str = "none",
     seed: int = 42,
-    parallelism: int = 4,
+    parallelism: int = 6,
 ) -> tuple[list[dict], ScoringModel]:
     """Score every candidate by cross-validation on seeded-hash folds, then refit the best on all rows.
 

@@ -28,7 +28,7 @@ FOLDS = 7
 GRIDS = {
     "logistic_regression": {"regParam": [0.0, 0.01, 0.1]},
     "random_forest": {"numTrees": [30], "maxDepth": [4, 6]},
-    "boosted_trees": {"maxIter": [20], "maxDepth": [3, 5]},
+    "boosted_trees": {"maxIter": [15], "maxDepth": [3, 5]},
 }
 
 
@@ -91,15 +91,16 @@ def top_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     return average_importances(spark.createDataFrame(imps, "feature string, importance double, fold int"))
 
 
-def served_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def served_training_rows(spark: SparkSession, data_dir: str, served: DataFrame | None = None) -> DataFrame:
     """The 50 served features of labelled applications, with the label as ``label``."""
     labels = tb.labelled_applications(spark, data_dir).select(KEY, F.col(LABEL).alias("label"))
-    return serving_frame(spark, data_dir).join(labels, KEY)
+    return (served if served is not None else serving_frame(spark, data_dir)).join(labels, KEY)
 
 
-def unlabelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def unlabelled_rows(spark: SparkSession, data_dir: str, served: DataFrame | None = None) -> DataFrame:
+    """The 50 served features of the unlabelled applications."""
     test_keys = tb.read_raw(spark, data_dir, tb.APPLICATION_TEST).select(KEY)
-    return serving_frame(spark, data_dir).join(test_keys, KEY, "left_semi")
+    return (served if served is not None else serving_frame(spark, data_dir)).join(test_keys, KEY, "left_semi")
 
 
 def cost_optimal_threshold(model: training.ScoringModel, rows: DataFrame) -> float:
@@ -111,9 +112,10 @@ def cost_optimal_threshold(model: training.ScoringModel, rows: DataFrame) -> flo
 
 
 def fitted_scoring_model(spark: SparkSession, data_dir: str, classifier: str = "logistic_regression",
-                         sampling_method: str = "none") -> tuple[training.ScoringModel, DataFrame]:
+                         sampling_method: str = "none", served: DataFrame | None = None
+                         ) -> tuple[training.ScoringModel, DataFrame]:
     """Fit the served model on all labelled rows and tune its threshold on their scores."""
-    rows = served_training_rows(spark, data_dir).cache()
+    rows = served_training_rows(spark, data_dir, served).cache()
     model = training.fit_scoring_model(rows, KEY, SERVED_FEATURES, classifier, sampling_method=sampling_method)
     model.threshold = cost_optimal_threshold(model, rows)
     return model, rows
@@ -222,7 +224,8 @@ def model_selection_experiment(spark: SparkSession, data_dir: str, out_dir: str
     for name in models:
         run_id = uuid.uuid4().hex
         runs.append((run_id, parent_id, "credit_scoring", name, now, "FINISHED"))
-        for metric, value in evaluate_model(spark, rows, name, sampling_method=sampling_method, scoring_metric=scoring_metric):
+        for metric, value in evaluate_model(spark, rows, name, sampling_method=sampling_method,
+                                            scoring_metric=scoring_metric, cv_folds=2):
             logged.append((run_id, metric, None if value is None else float(value), 0, now))
     rows.unpersist()
     out_dir = out_dir or job_dir(spark, "model_selection_experiment")
@@ -236,15 +239,21 @@ def model_selection_experiment(spark: SparkSession, data_dir: str, out_dir: str
 
 
 def batch_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Score every unlabelled application: both class probabilities, predicted class and Accepted/Rejected."""
-    model, rows = fitted_scoring_model(spark, data_dir)
-    scored = model.transform(unlabelled_rows(spark, data_dir)).select(
+    """Score every unlabelled application: both class probabilities, predicted class and Accepted/Rejected.
+
+    The served features are computed once for all applications and shared by
+    the fit, the threshold choice and the scoring.
+    """
+    served = serving_frame(spark, data_dir).cache()
+    model, rows = fitted_scoring_model(spark, data_dir, served=served)
+    scored = model.transform(unlabelled_rows(spark, data_dir, served)).select(
         KEY, "prob_0", "prob_1", "predicted_class", F.col("prediction_label").alias("prediction"),
         F.lit(model.threshold).alias("threshold"),
     )
     path = os.path.join(out_dir or job_dir(spark, "batch_scoring"), "scores")
     scored.write.mode("overwrite").parquet(path)
     rows.unpersist()
+    served.unpersist()
     return spark.read.parquet(path)
 
 
@@ -295,8 +304,9 @@ def explain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     log-odds (weight times the scaled input's distance from its training
     mean), so base_value plus their sum equals the model's log-odds output.
     """
-    model, rows = fitted_scoring_model(spark, data_dir)
-    return explain_frame(model, unlabelled_rows(spark, data_dir), rows)
+    served = serving_frame(spark, data_dir).cache()
+    model, rows = fitted_scoring_model(spark, data_dir, served=served)
+    return explain_frame(model, unlabelled_rows(spark, data_dir, served), rows)
 
 
 def select_features(spark: SparkSession, data_dir: str, out_dir: str | None = None, sparse_threshold: float = 50.0,
