@@ -18,7 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import (
+    dedupe_names,
     finite_or_null,
+    sanitize_name,
     is_sentinel,
     null_sentinel,
     ratio,
@@ -142,14 +144,15 @@ def installments_prepared(ins: DataFrame) -> DataFrame:
 
 
 def fit_levels(df: DataFrame, exclude: Sequence[str] = ()) -> dict[str, list[tuple[str, str]]]:
-    """Every non-null value of every text column, named ``<COLUMN>_<value>`` made safe for Spark."""
+    """Every non-null value of every text column, named ``<COLUMN>_<value>`` made safe for Spark (one job)."""
     cols = text_columns(df, exclude)
-    if not cols:
-        return {}
-    lv = encoding.category_levels(df, cols).filter(F.col("value").isNotNull())
-    lv = lv.select("column_name", "value", F.concat(F.col("column_name"), F.lit("_"), F.col("value")).alias("feature_name"))
-    named = encoding.safe_feature_names(lv, df.columns)
-    return encoding.collect_levels(named, "clean_name")
+    vocab = encoding.collect_vocabulary(df, cols)
+    pairs = [(c, v) for c in df.columns if c in vocab for v in sorted(x for x in vocab[c] if x is not None)]
+    names = dedupe_names([sanitize_name(f"{c}_{v}") for c, v in pairs], taken=df.columns)
+    levels: dict[str, list[tuple[str, str]]] = {}
+    for (c, v), n in zip(pairs, names):
+        levels.setdefault(c, []).append((v, n))
+    return levels
 
 
 def bureau_features(bureau: DataFrame, balance: DataFrame, levels: Levels | None = None,
