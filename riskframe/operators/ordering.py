@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from riskframe.functions.columns import uniform_hash
 
 DEFAULT_BUCKETS = 1024
+# Rows a bucket should hold at most when the bucket count is sized from the data.
+ROWS_PER_BUCKET = 2_000_000
 
 
 def hash_positions(
@@ -30,11 +32,19 @@ def hash_positions(
     key: str,
     salt: str,
     group_cols: Sequence[str] = (),
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
     pos_col: str = "pos",
+    rows: int | None = None,
 ) -> DataFrame:
-    """Add ``pos_col``: the 0-based position of each row in (u(salt, key), key) order within its group."""
+    """Add ``pos_col``: the 0-based position of each row in (u(salt, key), key) order within its group.
+
+    Without an explicit bucket count, it grows with the row count (``rows`` if
+    known, else counted) so that no bucket holds more than ROWS_PER_BUCKET rows.
+    """
     g = list(group_cols)
+    if buckets is None:
+        n = rows if rows is not None else df.count()
+        buckets = max(DEFAULT_BUCKETS, -(-n // ROWS_PER_BUCKET))
     u = uniform_hash(salt, F.col(key))
     d = df.withColumn("_u", u).withColumn("_b", F.least(F.floor(F.col("_u") * buckets), F.lit(buckets - 1)).cast("int"))
     counts = d.groupBy(*g, "_b").agg(F.count(F.lit(1)).alias("_c"))

@@ -101,7 +101,7 @@ def split_train_test(df: DataFrame, key: str, test_fraction: float = 0.2, salt:
     """Add split: the ceil(fraction * n) rows first in seeded-hash order are 'test', the rest 'train'."""
     n = df.count()
     n_test = math.ceil(test_fraction * n - 1e-9)
-    ranked = hash_positions(df, key, salt)
+    ranked = hash_positions(df, key, salt, rows=n)
     return ranked.withColumn("split", F.when(F.col("pos") < n_test, F.lit("test")).otherwise(F.lit("train"))).drop("pos")
 
 

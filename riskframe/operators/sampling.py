@@ -128,7 +128,7 @@ def smote(
     Exactly max(n_majority - n_minority, 0) rows are produced. Each minority
     row in seeded-hash order receives floor(m / n1) rows, and the first
     m mod n1 one more; the neighbour (among the k nearest) and u come from
-    seeded hashes of (base, draw), so the output is repeatable for a seed.
+    seeded hashes of the draw number, so the output is repeatable for a seed.
     """
     salt = f"smote:{seed}:"
     rows = df.filter(F.col(label).isNotNull() & F.col(features[0]).isNotNull() & F.col(features[1]).isNotNull())
@@ -141,14 +141,18 @@ def smote(
         return df.sparkSession.createDataFrame([], schema)
     mins = rows.filter(F.col(label) == F.lit(minority)).select(key, *features)
     nbrs = nearest_neighbours(mins, key, features, k)
-    base = hash_positions(mins, key, salt).join(nbrs, key)
-    per, extra = divmod(m, n1)
-    base = base.withColumn("_cnt", F.lit(per) + F.when(F.col("pos") < extra, 1).otherwise(0)).filter(F.col("_cnt") > 0)
-    draws = base.select("*", F.explode(F.sequence(F.lit(0), F.col("_cnt") - 1)).alias("_j"))
-    tag = F.concat(F.col(key).cast("string"), F.lit(":"), F.col("_j").cast("string"))
+    bases = hash_positions(mins, key, salt).join(nbrs, key).select(F.col("pos").alias("_pos"), key, "neighbours")
+    # Draw j uses the minority row at position j mod n1, so every row gets
+    # floor(m / n1) draws and the first m mod n1 rows one more. Draws come
+    # from a partitioned range joined to their base, so the work spreads over
+    # all tasks however few minority rows there are.
+    draws = df.sparkSession.range(m).withColumn("_pos", F.col("id") % F.lit(n1))
+    draws = draws.join(bases, "_pos")
+    tag = F.col("id").cast("string")
     pick = F.floor(uniform_hash(f"{salt}nb:", tag) * F.size("neighbours")).cast("int")
     draws = draws.withColumn("_nb", F.element_at("neighbours", pick + 1)["id"]).withColumn("u", uniform_hash(f"{salt}gap:", tag))
     partner = mins.select(F.col(key).alias("_nb"), *[F.col(f).alias(f"_n_{f}") for f in features])
-    out = draws.join(partner, "_nb")
+    base_vals = mins.select(key, *features)
+    out = draws.select("id", key, "_nb", "u").join(base_vals, key).join(partner, "_nb")
     vals = [(F.col(f) + F.col("u") * (F.col(f"_n_{f}") - F.col(f))).alias(f) for f in features]
     return out.select(F.col(key).alias("base_id"), F.col("_nb").alias("neighbour_id"), "u", *vals)
