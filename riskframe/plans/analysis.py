@@ -106,3 +106,20 @@ TARGET_CORRELATIONS_SQL = (
     "SELECT 'top' AS side, row_number() OVER (ORDER BY corr DESC, feature) AS rank, feature, corr FROM c "
     "UNION ALL SELECT 'bottom', row_number() OVER (ORDER BY corr ASC, feature), feature, corr FROM c) WHERE rank <= 15"
 )
+
+ANCHOR_CORRELATIONS_SQL = (
+    "WITH c AS ("
+    + " UNION ALL ".join(_pair_sql(a, c) for a in ANCHORS for c in _NUMERIC if c != a)
+    + ") SELECT feature_a AS anchor, row_number() OVER (PARTITION BY feature_a ORDER BY abs(corr) DESC, feature_b)::INTEGER AS rank, "
+    "feature_b AS feature, corr FROM c WHERE abs(corr) > 0.2"
+)
+
+PRUNE_CORRELATED_SQL = (
+    "WITH imp AS (SELECT feature_a AS feature, coalesce(abs(corr), 0) AS importance FROM ("
+    + " UNION ALL ".join(_pair_sql(c, "TARGET") for c in _NUMERIC[1:])
+    + ")), o AS (SELECT feature, importance, row_number() OVER (ORDER BY importance DESC, feature) AS ord FROM imp), "
+    "p AS (" + CORRELATED_PAIRS_SQL + "), "
+    "marked AS (SELECT DISTINCT CASE WHEN oa.ord > ob.ord THEN p.feature_a ELSE p.feature_b END AS feature "
+    "FROM p JOIN o oa ON oa.feature = p.feature_a JOIN o ob ON ob.feature = p.feature_b) "
+    "SELECT feature, importance, feature NOT IN (SELECT feature FROM marked) AS kept FROM o"
+)

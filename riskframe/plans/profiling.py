@@ -241,3 +241,75 @@ SELECT bin, lo + bin * w AS lower, lo + (bin + 1) * w AS upper,
   (SELECT count(*) FROM a WHERE age >= lo + bin * w AND (age < lo + (bin + 1) * w OR (bin = 24 AND age <= hi))) AS rows
 FROM bins, s
 """
+
+
+def _reference_lists():
+    from riskframe.plans.cleaning import APPLICATION_COLUMNS, APPLICATION_SCHEMA
+    from pyspark.sql import types as T
+
+    doubles = {f.name for f in APPLICATION_SCHEMA.fields if isinstance(f.dataType, T.DoubleType)}
+    numeric = [f.name for f in APPLICATION_SCHEMA.fields if isinstance(f.dataType, (T.DoubleType, T.LongType, T.IntegerType))]
+    return APPLICATION_COLUMNS, doubles, numeric
+
+
+_COLS, _DOUBLES, _NUMERIC = _reference_lists()
+
+
+def _clean(c: str) -> str:
+    return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END" if c in _DOUBLES else c
+
+
+DISTINCT_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(DISTINCT {_clean(c)}) AS distinct_values, count({_clean(c)}) AS non_null "
+    f"FROM application_train"
+    for c in _COLS
+)
+
+MISSING_PATTERNS_SQL = (
+    "SELECT pattern, n_missing::INTEGER AS n_missing, count(*) AS rows FROM (SELECT concat_ws(',', "
+    + ", ".join(f"CASE WHEN ({_clean(c)}) IS NULL THEN '{c}' END" for c in _COLS)
+    + ") AS pattern, "
+    + " + ".join(f"(({_clean(c)}) IS NULL)::INTEGER" for c in _COLS)
+    + " AS n_missing FROM application_train) GROUP BY pattern, n_missing"
+)
+
+MISSING_QUARTILES_SQL = (
+    "WITH m AS ("
+    + " UNION ALL ".join(
+        f"SELECT 100.0 * count(*) FILTER (WHERE ({_clean(c)}) IS NULL) / count(*) AS p FROM application_train" for c in _COLS
+    )
+    + ") SELECT count(*) AS columns, quantile_cont(p, 0.25) AS q25, quantile_cont(p, 0.5) AS q50, "
+    "quantile_cont(p, 0.75) AS q75, max(p) AS max FROM m"
+)
+
+PROFILE_COLUMNS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(v) AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min, "
+    f"quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS q50, quantile_cont(v, 0.75) AS q75, max(v) AS max "
+    f"FROM (SELECT ({_clean(c)})::DOUBLE AS v FROM application_train)"
+    for c in _NUMERIC
+)
+
+INFINITE_COUNTS_SQL = """
+WITH a AS (SELECT * FROM (SELECT AMT_CREDIT, AMT_INCOME_TOTAL, AMT_ANNUITY, CNT_FAM_MEMBERS, DAYS_BIRTH, DAYS_EMPLOYED FROM application_train
+           UNION ALL SELECT AMT_CREDIT, AMT_INCOME_TOTAL, AMT_ANNUITY, CNT_FAM_MEMBERS, DAYS_BIRTH, DAYS_EMPLOYED FROM application_test)),
+r AS (
+  SELECT 'CREDIT_INCOME_PERCENT' AS feature, AMT_CREDIT AS n, AMT_INCOME_TOTAL AS d FROM a
+  UNION ALL SELECT 'ANNUITY_INCOME_PERCENT', AMT_ANNUITY, AMT_INCOME_TOTAL FROM a
+  UNION ALL SELECT 'DAYS_EMPLOYED_PERCENT', CASE WHEN DAYS_EMPLOYED = 365243 THEN NULL ELSE DAYS_EMPLOYED END, abs(DAYS_BIRTH) FROM a
+  UNION ALL SELECT 'INCOME_PER_PERSON', AMT_INCOME_TOTAL, CNT_FAM_MEMBERS FROM a
+  UNION ALL SELECT 'PAYMENT_RATE', AMT_ANNUITY, AMT_CREDIT FROM a
+  UNION ALL SELECT 'APP_CREDIT_PERC', AMT_APPLICATION, AMT_CREDIT FROM previous_application
+  UNION ALL SELECT 'PAYMENT_PERC', AMT_PAYMENT, AMT_INSTALMENT FROM installments_payments)
+SELECT feature, count(*) FILTER (WHERE d = 0 AND n > 0) AS positive_infinite, count(*) FILTER (WHERE d = 0 AND n < 0) AS negative_infinite
+FROM r WHERE n IS NOT NULL AND d IS NOT NULL AND NOT isnan(n::DOUBLE) AND NOT isnan(d::DOUBLE)
+GROUP BY feature HAVING count(*) FILTER (WHERE d = 0 AND n <> 0) > 0
+"""
+
+DENSITY_BY_CLASS_SQL = """
+WITH x AS (SELECT TARGET, abs(DAYS_BIRTH) / 365.0 AS age FROM application_train WHERE TARGET IS NOT NULL AND DAYS_BIRTH IS NOT NULL),
+s AS (SELECT TARGET, count(*) AS n, stddev_samp(age) AS sd, min(age) AS lo, max(age) AS hi FROM x GROUP BY TARGET HAVING count(*) >= 2 AND stddev_samp(age) > 0),
+h AS (SELECT *, sd * pow(n, -0.2) AS h FROM s),
+g AS (SELECT TARGET, p.range::INTEGER AS point, lo - 3 * h + p.range * (hi - lo + 6 * h) / 199 AS a, n, h FROM h, range(200) p)
+SELECT g.TARGET, g.point, g.a AS age, sum(exp(-((g.a - x.age) / g.h) * ((g.a - x.age) / g.h) / 2)) / (g.n * g.h * sqrt(2 * pi())) AS density
+FROM g JOIN x ON g.TARGET = x.TARGET GROUP BY g.TARGET, g.point, g.a, g.n, g.h
+"""

@@ -16,14 +16,14 @@ def _u(prefix: str, key: int) -> float:
     return int(hashlib.md5(f"{prefix}{key}".encode()).hexdigest()[:8], 16) / 2**32
 
 
-@pytest.mark.parametrize("partitions", [1, 7])
-def test_exact_quantiles_match_numpy(spark, partitions):
+@pytest.mark.parametrize("partitions,accuracy", [(1, 50), (7, 50), (3, 100_000)])
+def test_exact_quantiles_match_numpy(spark, partitions, accuracy):
     rng = np.random.default_rng(3)
     vals = np.concatenate([rng.integers(0, 20, 300).astype(float), np.full(200, 7.0), rng.normal(size=100)])
     rows = [("a", float(v)) for v in vals] + [("b", 1.0), ("b", None), ("c", None)]
     df = spark.createDataFrame(rows, "g string, v double").repartition(partitions)
     groups = spark.createDataFrame([("a",), ("b",), ("c",)], "g string")
-    out = {r["g"]: r for r in quantiles.exact_quantiles_with_empty(df, groups, "g", "v", [0.0, 0.25, 0.5, 0.9, 1.0], accuracy=50).collect()}
+    out = {r["g"]: r for r in quantiles.exact_quantiles_with_empty(df, groups, "g", "v", [0.0, 0.25, 0.5, 0.9, 1.0], accuracy=accuracy).collect()}
     for i, p in enumerate([0.0, 0.25, 0.5, 0.9, 1.0]):
         assert out["a"][f"q{i}"] == pytest.approx(float(np.quantile(vals, p)), rel=1e-12)
         assert out["b"][f"q{i}"] == 1.0
