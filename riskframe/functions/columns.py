@@ -39,15 +39,18 @@ def is_float(df: DataFrame, name: str) -> bool:
     return isinstance(df.schema[name].dataType, FLOAT_TYPES)
 
 
+def quoted(name: str) -> str:
+    """A column name quoted for SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def nan_to_null(df: DataFrame) -> DataFrame:
-    """Turn NaN into NULL in every floating-point column (one projection)."""
-    cols = []
+    """Turn NaN into NULL in every floating-point column (one projection, built as SQL text in one call)."""
+    exprs = []
     for f in df.schema.fields:
-        if isinstance(f.dataType, FLOAT_TYPES):
-            cols.append(F.when(~F.isnan(F.col(f.name)), F.col(f.name)).alias(f.name))
-        else:
-            cols.append(F.col(f.name))
-    return df.select(*cols)
+        q = quoted(f.name)
+        exprs.append(f"CASE WHEN isnan({q}) THEN NULL ELSE {q} END AS {q}" if isinstance(f.dataType, FLOAT_TYPES) else q)
+    return df.selectExpr(*exprs)
 
 
 def is_missing(c: Column, floating: bool) -> Column:

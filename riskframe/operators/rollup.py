@@ -34,40 +34,45 @@ STATS = ("min", "max", "mean", "sum", "var", "size", "nunique")
 Spec = Sequence[tuple[str, Sequence[str]]]
 
 
-def _defined(c: Column) -> Column:
-    return F.when(~F.isnan(c), c)
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
-def stat_expr(column: str, stat: str, segment: Column | None = None) -> Column:
-    """One statistic of ``column`` over the group, or over the group's rows in ``segment``."""
+def _defined(sql: str) -> str:
+    return f"CASE WHEN isnan({sql}) THEN NULL ELSE {sql} END"
+
+
+def stat_sql(column: str, stat: str, segment: str | None = None) -> str:
+    """SQL text of one statistic of ``column`` over the group, or over its rows where ``segment`` (SQL) holds."""
     if stat not in STATS:
         raise ValueError(f"unknown statistic {stat!r}; expected one of {STATS}")
-    x = F.col(column)
-    xd = x.cast("double")
+    x = _q(column)
+    xd = f"CAST({x} AS DOUBLE)"
     if segment is not None:
-        x = F.when(segment, x)
-        xd = F.when(segment, xd)
+        x = f"CASE WHEN {segment} THEN {x} END"
+        xd = f"CASE WHEN {segment} THEN {xd} END"
     if stat == "min":
-        e = F.min(xd)
+        e = f"min({xd})"
     elif stat == "max":
-        e = F.max(xd)
+        e = f"max({xd})"
     elif stat == "mean":
-        e = _defined(F.avg(xd))
+        e = _defined(f"avg({xd})")
     elif stat == "sum":
-        e = _defined(F.coalesce(F.sum(xd), F.lit(0.0)))
+        e = _defined(f"coalesce(sum({xd}), 0D)")
     elif stat == "var":
-        e = _defined(F.var_samp(xd))
+        e = _defined(f"var_samp({xd})")
     elif stat == "size":
-        e = F.count(F.lit(1)) if segment is None else F.count_if(segment)
+        e = "count(1)" if segment is None else f"count_if({segment})"
     else:
-        e = F.count_distinct(x)
+        e = f"count(DISTINCT {x})"
     if segment is not None and stat in ("sum", "size", "nunique"):
-        e = F.when(F.count_if(segment) > 0, e)
+        e = f"CASE WHEN count_if({segment}) > 0 THEN {e} END"
     return e
 
 
-def spec_exprs(spec: Spec, prefix: str, segment: Column | None = None) -> list[Column]:
-    return [stat_expr(c, s, segment).alias(f"{prefix}{c}_{s.upper()}") for c, stats in spec for s in stats]
+def spec_exprs(spec: Spec, prefix: str, segment: str | None = None) -> list[Column]:
+    """Aggregate columns named ``<prefix><COLUMN>_<STAT>``; ``segment`` is a SQL condition."""
+    return [F.expr(f"{stat_sql(c, s, segment)} AS {_q(f'{prefix}{c}_{s.upper()}')}") for c, stats in spec for s in stats]
 
 
 def share_exprs(levels: Mapping[str, Sequence[tuple[str, str]]], prefix: str) -> list[Column]:
@@ -79,7 +84,8 @@ def share_exprs(levels: Mapping[str, Sequence[tuple[str, str]]], prefix: str) ->
     out = []
     for column, pairs in levels.items():
         for value, name in pairs:
-            out.append(F.avg(F.col(column).eqNullSafe(F.lit(value)).cast("double")).alias(f"{prefix}{name}_MEAN"))
+            lit = "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+            out.append(F.expr(f"avg(CAST({_q(column)} <=> {lit} AS DOUBLE)) AS {_q(f'{prefix}{name}_MEAN')}"))
     return out
 
 
@@ -89,7 +95,7 @@ def entity_rollup(
     spec: Spec,
     prefix: str,
     levels: Mapping[str, Sequence[tuple[str, str]]] | None = None,
-    segments: Mapping[str, Column] | None = None,
+    segments: Mapping[str, str] | None = None,
     count_name: str | None = None,
 ) -> DataFrame:
     """One row per non-null key with the spec's statistics, shares, segment statistics and a row count."""

@@ -14,12 +14,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import (
     dedupe_names,
-    finite_or_null,
+    quoted,
     sanitize_name,
     is_sentinel,
     null_sentinel,
@@ -169,8 +169,8 @@ def bureau_features(bureau: DataFrame, balance: DataFrame, levels: Levels | None
     aggs = spec_exprs(BUREAU_SPEC, "BURO_")
     aggs += share_exprs(levels or {}, "BURO_")
     aggs += spec_exprs(status_spec, "BURO_")
-    active = F.col("CREDIT_ACTIVE") == F.lit("Active")
-    closed = F.col("CREDIT_ACTIVE") == F.lit("Closed")
+    active = "CREDIT_ACTIVE = 'Active'"
+    closed = "CREDIT_ACTIVE = 'Closed'"
     aggs += spec_exprs(BUREAU_SPEC, "ACTIVE_", active)
     aggs += spec_exprs(BUREAU_SPEC, "CLOSED_", closed)
     return credits.filter(F.col(KEY).isNotNull()).groupBy(KEY).agg(*aggs)
@@ -178,9 +178,9 @@ def bureau_features(bureau: DataFrame, balance: DataFrame, levels: Levels | None
 
 def previous_features(prev: DataFrame, levels: Levels | None = None) -> DataFrame:
     """PREV_ statistics and shares, APPROVED_ and REFUSED_ statistics, per applicant."""
-    segments: dict[str, Column] = {
-        "APPROVED_": F.col("NAME_CONTRACT_STATUS") == F.lit("Approved"),
-        "REFUSED_": F.col("NAME_CONTRACT_STATUS") == F.lit("Refused"),
+    segments = {
+        "APPROVED_": "NAME_CONTRACT_STATUS = 'Approved'",
+        "REFUSED_": "NAME_CONTRACT_STATUS = 'Refused'",
     }
     return entity_rollup(previous_prepared(prev), KEY, PREVIOUS_SPEC, "PREV_", levels, segments)
 
@@ -205,11 +205,12 @@ def credit_card_features(cc: DataFrame) -> DataFrame:
 
 
 def null_infinities(df: DataFrame) -> DataFrame:
-    """Every infinite value becomes NULL, in one projection."""
-    cols = []
+    """Every infinite (or NaN) value becomes NULL, in one projection built as SQL text in one call."""
+    exprs = []
     for f in df.schema.fields:
+        q = quoted(f.name)
         if f.dataType.typeName() in ("double", "float"):
-            cols.append(finite_or_null(F.col(f.name)).alias(f.name))
+            exprs.append(f"CASE WHEN isnan({q}) OR abs({q}) = double('Infinity') THEN NULL ELSE {q} END AS {q}")
         else:
-            cols.append(F.col(f.name))
-    return df.select(*cols)
+            exprs.append(q)
+    return df.selectExpr(*exprs)

@@ -66,7 +66,7 @@ def test_segment_sums_follow_the_pandas_rules(spark):
     df = spark.createDataFrame(
         [(1, "A", None), (1, "B", 5.0), (2, "B", 1.0), (3, "A", 4.0)], "k long, s string, x double"
     )
-    seg = {"A_": F.col("s") == "A"}
+    seg = {"A_": "s = 'A'"}
     out = {r["k"]: r for r in entity_rollup(df, "k", [("x", ["sum", "var"])], "ALL_", segments=seg).collect()}
     assert out[1]["A_x_SUM"] == 0.0  # segment rows, all values NULL
     assert out[2]["A_x_SUM"] is None  # no rows in the segment
