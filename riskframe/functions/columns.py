@@ -145,13 +145,27 @@ def stack_columns(df: DataFrame, keep: Sequence[str], columns: Sequence[str], na
     return df.select(*keep, F.inline(pairs))
 
 
+def sql_string(text: str) -> str:
+    """A SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def missing_sql(df: DataFrame, name: str) -> str:
+    """SQL condition: the column is NULL, or NaN for floating-point columns."""
+    q = quoted(name)
+    return f"({q} IS NULL OR isnan({q}))" if is_float(df, name) else f"({q} IS NULL)"
+
+
 def one_row_to_long(row_df: DataFrame, names: Sequence[str], fields: Sequence[str], name_col: str = "column_name") -> DataFrame:
     """Turn a one-row aggregate with columns ``<name>__<field>`` into one row per name.
 
-    Used after a single wide ``agg`` that computes several statistics for many
-    columns in one pass over the data.
+    Used after a single wide aggregation that computes several statistics for
+    many columns in one pass over the data.
     """
-    structs = [
-        F.struct(F.lit(n).alias(name_col), *[F.col(f"`{n}__{f}`").alias(f) for f in fields]) for n in names
-    ]
-    return row_df.select(F.inline(F.array(*structs)))
+    structs = ", ".join(
+        f"struct({sql_string(n)} AS {quoted(name_col)}, "
+        + ", ".join(f"{quoted(f'{n}__{f}')} AS {quoted(f)}" for f in fields)
+        + ")"
+        for n in names
+    )
+    return row_df.selectExpr(f"inline(array({structs}))")

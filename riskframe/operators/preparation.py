@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.columns import stack_columns
+from riskframe.functions.columns import one_row_to_long, quoted, stack_columns
 from riskframe.operators.ordering import hash_positions
 from riskframe.operators.quantiles import exact_quantiles_with_empty
 
@@ -69,11 +69,9 @@ def fit_scaling(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: mean m and population std s over non-null values; s = 0 or no values gives scale 1 (m = 0 if empty)."""
     aggs = []
     for c in columns:
-        v = F.col(c).cast("double")
-        aggs += [F.avg(v).alias(f"{c}__mean"), F.stddev_pop(v).alias(f"{c}__std")]
-    row = df.agg(*aggs)
-    structs = [F.struct(F.lit(c).alias("column_name"), F.col(f"{c}__mean").alias("mean"), F.col(f"{c}__std").alias("std")) for c in columns]
-    long = row.select(F.inline(F.array(*structs)))
+        v = f"CAST({quoted(c)} AS DOUBLE)"
+        aggs += [f"avg({v}) AS {quoted(c + '__mean')}", f"stddev_pop({v}) AS {quoted(c + '__std')}"]
+    long = one_row_to_long(df.selectExpr(*aggs), columns, ["mean", "std"])
     return long.select(
         "column_name",
         F.coalesce("mean", F.lit(0.0)).alias("mean"),

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.functions.columns import is_float, is_missing, one_row_to_long, stack_columns
+from riskframe.functions.columns import is_float, is_missing, missing_sql, one_row_to_long, quoted, stack_columns
 from riskframe.operators.quantiles import exact_quantiles_with_empty
 
 # Hash buckets used to rank distinct values in parallel before a final top-k.
@@ -33,17 +33,15 @@ def column_summary(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
     One pass over ``df``. Used to decide which columns are degenerate or sparse.
     """
     columns = list(columns or df.columns)
-    aggs = [F.count(F.lit(1)).alias("__rows")]
+    aggs = ["count(1) AS __rows"]
     for c in columns:
-        col = F.col(c)
-        present = ~is_missing(col, is_float(df, c))
-        v = F.when(present, col)
+        v = f"CASE WHEN NOT {missing_sql(df, c)} THEN {quoted(c)} END"
         aggs += [
-            F.count(v).alias(f"{c}__non_null"),
-            F.min(v).cast("string").alias(f"{c}__min"),
-            F.max(v).cast("string").alias(f"{c}__max"),
+            f"count({v}) AS {quoted(c + '__non_null')}",
+            f"CAST(min({v}) AS STRING) AS {quoted(c + '__min')}",
+            f"CAST(max({v}) AS STRING) AS {quoted(c + '__max')}",
         ]
-    row = df.agg(*aggs)
+    row = df.selectExpr(*aggs)
     long = one_row_to_long(row, columns, ["non_null", "min", "max"])
     return long.crossJoin(row.select(F.col("__rows").alias("rows")))
 
@@ -67,10 +65,8 @@ def degenerate_columns(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
 def missing_percentages(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Per column: missing count (NULL or NaN) and 100 * missing / rows, in one pass."""
     columns = list(columns or df.columns)
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for c in columns:
-        aggs.append(F.count_if(is_missing(F.col(c), is_float(df, c))).alias(f"{c}__missing"))
-    row = df.agg(*aggs)
+    aggs = ["count(1) AS __rows"] + [f"count_if({missing_sql(df, c)}) AS {quoted(c + '__missing')}" for c in columns]
+    row = df.selectExpr(*aggs)
     long = one_row_to_long(row, columns, ["missing"]).crossJoin(row.select(F.col("__rows").alias("rows")))
     pct = F.when(F.col("rows") > 0, F.col("missing") * 100.0 / F.col("rows"))
     return long.select("column_name", "missing", pct.alias("missing_pct"))
@@ -87,15 +83,10 @@ def numeric_profile(df: DataFrame, columns: Sequence[str], accuracy: int = 100_0
     columns = list(columns)
     aggs = []
     for c in columns:
-        v = F.col(c).cast("double")
-        aggs += [
-            F.count(v).alias(f"{c}__count"),
-            F.avg(v).alias(f"{c}__mean"),
-            F.stddev_samp(v).alias(f"{c}__std"),
-            F.min(v).alias(f"{c}__min"),
-            F.max(v).alias(f"{c}__max"),
-        ]
-    moments = one_row_to_long(df.agg(*aggs), columns, ["count", "mean", "std", "min", "max"])
+        v = f"CAST({quoted(c)} AS DOUBLE)"
+        aggs += [f"{fn}({v}) AS {quoted(c + '__' + name)}" for fn, name in
+                 [("count", "count"), ("avg", "mean"), ("stddev_samp", "std"), ("min", "min"), ("max", "max")]]
+    moments = one_row_to_long(df.selectExpr(*aggs), columns, ["count", "mean", "std", "min", "max"])
     long = stack_columns(df, [], columns, "column_name", "value", "double")
     q = exact_quantiles_with_empty(long, _names_df(df, columns), "column_name", "value", [0.25, 0.5, 0.75], accuracy)
     out = moments.join(q.select("column_name", F.col("q0").alias("q25"), F.col("q1").alias("q50"), F.col("q2").alias("q75")), "column_name")

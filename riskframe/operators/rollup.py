@@ -27,7 +27,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.functions.columns import stack_columns
+from riskframe.functions.columns import sql_string, stack_columns
 
 STATS = ("min", "max", "mean", "sum", "var", "size", "nunique")
 
@@ -84,8 +84,7 @@ def share_exprs(levels: Mapping[str, Sequence[tuple[str, str]]], prefix: str) ->
     out = []
     for column, pairs in levels.items():
         for value, name in pairs:
-            lit = "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-            out.append(F.expr(f"avg(CAST({_q(column)} <=> {lit} AS DOUBLE)) AS {_q(f'{prefix}{name}_MEAN')}"))
+            out.append(F.expr(f"avg(CAST({_q(column)} <=> {sql_string(value)} AS DOUBLE)) AS {_q(f'{prefix}{name}_MEAN')}"))
     return out
 
 
