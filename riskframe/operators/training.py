@@ -178,7 +178,7 @@ def out_of_fold_scores(
     features: Sequence[str],
     folds: int,
     params: Mapping[str, object] | None = None,
-    parallelism: int = 7,
+    parallelism: int = 4,
     seed: int = 42,
     missing_flags: bool = True,
 ) -> tuple[DataFrame, list[tuple[str, float, int]]]:
@@ -194,6 +194,7 @@ def out_of_fold_scores(
     params = dict(params or {"maxIter": 30, "maxDepth": 4, "stepSize": 0.1, "featureSubsetStrategy": "all"})
     null_flags = [f"{c}__missing" for c in features] if missing_flags else []
     cached = data.select(key, "label", "fold", *features).cache()
+    cached.count()  # materialise once before the fold fits read it concurrently
 
     def one_fold(f: int):
         train = cached.filter(F.col("fold") != f)
