@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import numeric_columns, text_columns
-from riskframe.operators import correlation, encoding, metrics, preparation, profiling, training
+from riskframe.operators import correlation, encoding, explain, metrics, preparation, profiling, training
 from riskframe.plans.features import SERVED_FEATURES, feature_matrix_frame, serving_frame
 from riskframe.plans.tracking import final_metrics
 from riskframe.session import job_dir
@@ -269,27 +269,47 @@ def linear_explanation_columns(model: training.ScoringModel, base_means: dict[st
 def explanation_projection(model: training.ScoringModel, training_rows: DataFrame):
     """A function (rows, keep) -> scores, decision and additive explanation of each row.
 
-    The training means of the scaled inputs are fitted once (one small
-    aggregation); the returned projection is shuffle-free and works on
-    streaming frames too.
+    Logistic models: exact Shapley values in log-odds, weight times the scaled
+    input's distance from its training mean (a projection). Boosted trees
+    (log-odds) and forests (probability): path-dependent TreeSHAP over the
+    model's trees, broadcast to the tasks. In both cases base_value plus the
+    sum of shap_values equals model_output for every row, and the projection
+    runs on streaming frames too.
     """
-    if model.classifier != "logistic_regression":
-        raise ValueError("additive explanations are computed for logistic models")
-    z_train = model.pipeline.stages[0].transform(training_rows)
-    means_row = z_train.agg(*[F.avg(f"{f}__z").alias(f) for f in model.features]).first()
-    means = {f: float(means_row[f]) for f in model.features}
-    base, contribs = linear_explanation_columns(model, means)
-
-    def project(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        scored = model.transform(rows)
-        logit = vector_to_array(F.col("rawPrediction"))[1]
-        return scored.select(
+    spark = training_rows.sparkSession
+    z_cols = [F.col(f"{f}__z") for f in model.features]
+    if model.classifier == "logistic_regression":
+        z_train = model.pipeline.stages[0].transform(training_rows)
+        means_row = z_train.agg(*[F.avg(f"{f}__z").alias(f) for f in model.features]).first()
+        means = {f: float(means_row[f]) for f in model.features}
+        base, contribs = linear_explanation_columns(model, means)
+
+        def project(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+            scored = model.transform(rows)
+            logit = vector_to_array(F.col("rawPrediction"))[1]
+            return scored.select(
+                *keep, "prob_0", "prob_1", "predicted_class", F.col("prediction_label").alias("prediction"),
+                F.lit(base).alias("base_value"), F.array(*contribs).alias("shap_values"),
+                F.array(*z_cols).alias("input_data"), logit.alias("log_odds"), logit.alias("model_output"),
+            )
+
+        return project
+
+    clf = model.pipeline.stages[-1]
+    trees, kind = explain.read_trees(spark, clf, os.path.join(job_dir(spark, "explained_model"), "classifier"))
+    weights = clf.treeWeights if kind == "boosted" else [1.0] * len(trees)
+    scale = explain.ensemble_scale(kind, weights, len(trees))
+    raw = vector_to_array(F.col("rawPrediction"))
+    output = 2 * raw[1] if kind == "boosted" else F.col("prob_1")
+
+    def project_trees(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        scored = model.transform(rows).select(
             *keep, "prob_0", "prob_1", "predicted_class", F.col("prediction_label").alias("prediction"),
-            F.lit(base).alias("base_value"), F.array(*contribs).alias("shap_values"),
-            F.array(*[F.col(f"{f}__z") for f in model.features]).alias("input_data"), logit.alias("log_odds"),
+            F.array(*z_cols).alias("input_data"), output.alias("model_output"),
         )
+        return explain.explain_with_trees(scored, "input_data", trees, scale, len(model.features))
 
-    return project
+    return project_trees
 
 
 def explain_frame(model: training.ScoringModel, rows: DataFrame, training_rows: DataFrame) -> DataFrame:
@@ -297,16 +317,16 @@ def explain_frame(model: training.ScoringModel, rows: DataFrame, training_rows:
     return explanation_projection(model, training_rows)(rows, [KEY])
 
 
-def explain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def explain_scores(spark: SparkSession, data_dir: str, classifier: str = "logistic_regression") -> DataFrame:
     """For each unlabelled application: base value and one additive contribution per served feature.
 
-    The contributions are exact Shapley values of the logistic model in
-    log-odds (weight times the scaled input's distance from its training
-    mean), so base_value plus their sum equals the model's log-odds output.
+    The contributions are exact Shapley values of the fitted model - in
+    log-odds for logistic and boosted-tree models, in probability for forests
+    - so base_value plus their sum equals model_output for every application.
     """
     served = serving_frame(spark, data_dir).cache()
-    model, rows = fitted_scoring_model(spark, data_dir, served=served)
-    return explain_frame(model, unlabelled_rows(spark, data_dir, served), rows)
+    model, rows = fitted_scoring_model(spark, data_dir, classifier, served=served)
+    return explanation_projection(model, rows)(unlabelled_rows(spark, data_dir, served), [KEY])
 
 
 def select_features(spark: SparkSession, data_dir: str, out_dir: str | None = None, sparse_threshold: float = 50.0,

@@ -53,3 +53,12 @@ def test_out_of_fold_scores_cover_each_applicant_once(spark, sf_dir):
     assert scored.count() == scored.select("SK_ID_CURR").distinct().count()
     bad = scored.filter(F.col("score").isNull() | (F.col("score") < 0) | (F.col("score") > 1)).count()
     assert bad == 0
+
+
+@pytest.mark.parametrize("classifier", ["boosted_trees", "random_forest"])
+def test_tree_model_explanations_add_up(spark, sf_dir, classifier):
+    out = modelling.explain_scores(spark, sf_dir, classifier).collect()
+    assert out
+    for r in out:
+        assert len(r["shap_values"]) == 50
+        assert r["base_value"] + sum(r["shap_values"]) == pytest.approx(r["model_output"], abs=1e-8)
