@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,21 +41,37 @@ def undersample(df: DataFrame, key: str, label: str, ratio: float = 1.0, salt: s
     return df.filter(F.col(label) == F.lit(minority)).unionByName(ranked)
 
 
-def nearest_neighbours(points: DataFrame, key: str, features: Sequence[str], k: int = 5, max_rings: int = 64) -> DataFrame:
+def _axis_splits(values: list[float]) -> list[float]:
+    inner = sorted({float(v) for v in values if v is not None and math.isfinite(v)})
+    return [-math.inf] + inner + [math.inf]
+
+
+def nearest_neighbours(points: DataFrame, key: str, features: Sequence[str], k: int = 5) -> DataFrame:
     """Exact k nearest other points by Euclidean distance in two dimensions, ties by key.
 
     Returns (key, neighbours) where neighbours is an array of up to k structs
     (dist, id) in order. Points are first collapsed into sites of identical
     coordinates (keeping the k+1 smallest ids of each), so repeated points do
-    not multiply the work. Sites are put on a grid sized for about k points per
-    cell; each unresolved site searches the square of cells ``r`` rings around
-    its own, and is resolved once its k-th distance is within the distance to
-    the square's edge (nothing outside can be closer). Sites that are not yet
-    resolved retry with a larger ring. Only neighbouring cells are joined, so
-    the work grows with the number of points, not with its square.
+    not multiply the work. Sites are placed on a grid whose cell edges are
+    per-axis quantiles, about sqrt(n / k) per axis, so a dense cluster is
+    spread over many cells instead of filling one. Each unresolved site
+    searches the block of cells ``r`` rings around its own and is resolved
+    once its k-th distance is within the distance to the block's edge
+    (nothing outside can be closer); the others retry with a wider ring.
+    Only neighbouring cells are joined, never all pairs.
     """
+    spark = points.sparkSession
     fx, fy = features
     pts = points.select(F.col(key).alias("id"), F.col(fx).cast("double").alias("x"), F.col(fy).cast("double").alias("y"))
+    n = pts.count()
+    if n < 2:
+        return spark.createDataFrame([], f"{key} long, neighbours array<struct<dist:double,id:long>>")
+    per_axis = max(1, int(math.sqrt(n / k)))
+    probs = [i / per_axis for i in range(1, per_axis)]
+    qx, qy = pts.approxQuantile(["x", "y"], probs, 1.0 / (4 * per_axis)) if probs else ([], [])
+    sx, sy = _axis_splits(qx), _axis_splits(qy)
+    nx, ny = len(sx) - 1, len(sy) - 1
+
     # The k+1 smallest ids of each site, in two bounded steps: per (site, salt)
     # first, so that a site holding a large share of the rows is split over
     # many tasks and no list grows beyond SALTS * (k + 1) ids.
@@ -62,44 +79,39 @@ def nearest_neighbours(points: DataFrame, key: str, features: Sequence[str], k:
     first = salted.withColumn("_r", F.row_number().over(Window.partitionBy("x", "y", "_s").orderBy("id")))
     first = first.filter(F.col("_r") <= k + 1)
     sites = first.groupBy("x", "y").agg(F.slice(F.array_sort(F.collect_list("id")), 1, k + 1).alias("ids"))
-    stats = pts.agg(F.count(F.lit(1)).alias("n"), F.min("x"), F.max("x"), F.min("y"), F.max("y")).first()
-    n = stats[0]
-    if n is None or n < 2:
-        return points.sparkSession.createDataFrame([], f"{key} long, neighbours array<struct<dist:double,id:long>>")
-    area = max((stats[2] - stats[1]) * (stats[4] - stats[3]), 1e-12)
-    cell = max(math.sqrt(area * k / n), 1e-9)
-    sites = sites.withColumn("cx", F.floor(F.col("x") / F.lit(cell)).cast("long")).withColumn("cy", F.floor(F.col("y") / F.lit(cell)).cast("long"))
-    sites = sites.cache()
+    sites = Bucketizer(splits=sx, inputCol="x", outputCol="_cx").transform(sites)
+    sites = Bucketizer(splits=sy, inputCol="y", outputCol="_cy").transform(sites)
+    sites = sites.select("x", "y", "ids", F.col("_cx").cast("long").alias("cx"), F.col("_cy").cast("long").alias("cy")).cache()
     need = min(k + 1, n)
+    ex = F.array(*[F.lit(v) for v in sx])
+    ey = F.array(*[F.lit(v) for v in sy])
 
     resolved = None
     pending = sites.select("x", "y", "cx", "cy")
-    span = int(max(stats[2] - stats[1], stats[4] - stats[3]) / cell) + 2
     r = 1
     while True:
-        full = r >= span or r >= max_rings
+        full = r >= max(nx, ny)
         offs = F.sequence(F.lit(-r), F.lit(r))
-        q = pending.select(
-            F.col("x").alias("qx"), F.col("y").alias("qy"), "cx", "cy",
-            F.explode(offs).alias("dx"),
-        ).select("*", F.explode(offs).alias("dy"))
+        q = pending.select(F.col("x").alias("qx"), F.col("y").alias("qy"), "cx", "cy", F.explode(offs).alias("dx"))
+        q = q.select("*", F.explode(offs).alias("dy"))
         q = q.select("qx", "qy", "cx", "cy", (F.col("cx") + F.col("dx")).alias("tx"), (F.col("cy") + F.col("dy")).alias("ty"))
-        cand = q.join(
-            sites.select(F.col("cx").alias("tx"), F.col("cy").alias("ty"), "x", "y", "ids"), ["tx", "ty"]
-        )
+        q = q.filter((F.col("tx") >= 0) & (F.col("tx") < nx) & (F.col("ty") >= 0) & (F.col("ty") < ny))
+        cand = q.join(sites.select(F.col("cx").alias("tx"), F.col("cy").alias("ty"), "x", "y", "ids"), ["tx", "ty"])
         dist = F.sqrt((F.col("x") - F.col("qx")) ** 2 + (F.col("y") - F.col("qy")) ** 2)
         cand = cand.select("qx", "qy", "cx", "cy", F.explode("ids").alias("id"), dist.alias("dist"))
         w = Window.partitionBy("qx", "qy").orderBy("dist", "id")
         top = cand.withColumn("rn", F.row_number().over(w)).filter(F.col("rn") <= need)
         agg = top.groupBy("qx", "qy", "cx", "cy").agg(
-            F.array_sort(F.collect_list(F.struct("dist", "id"))).alias("nb"), F.max("dist").alias("kth"), F.count(F.lit(1)).alias("found")
-        )
-        edge = F.least(
-            F.col("qx") - (F.col("cx") - r) * F.lit(cell),
-            (F.col("cx") + r + 1) * F.lit(cell) - F.col("qx"),
-            F.col("qy") - (F.col("cy") - r) * F.lit(cell),
-            (F.col("cy") + r + 1) * F.lit(cell) - F.col("qy"),
+            F.array_sort(F.collect_list(F.struct("dist", "id"))).alias("nb"), F.max("dist").alias("kth"),
+            F.count(F.lit(1)).alias("found"),
         )
+        # Distance from the site to the nearest edge of the searched block of
+        # cells; an open side (the block reaches the outermost cell) is infinite.
+        lo_x = F.element_at(ex, F.greatest(F.col("cx") - r, F.lit(0)).cast("int") + 1)
+        hi_x = F.element_at(ex, F.least(F.col("cx") + r + 1, F.lit(nx)).cast("int") + 1)
+        lo_y = F.element_at(ey, F.greatest(F.col("cy") - r, F.lit(0)).cast("int") + 1)
+        hi_y = F.element_at(ey, F.least(F.col("cy") + r + 1, F.lit(ny)).cast("int") + 1)
+        edge = F.least(F.col("qx") - lo_x, hi_x - F.col("qx"), F.col("qy") - lo_y, hi_y - F.col("qy"))
         done_cond = F.lit(True) if full else ((F.col("found") >= need) & (F.col("kth") <= edge))
         agg = agg.withColumn("_done", done_cond).cache()
         done = agg.filter("_done").select(F.col("qx").alias("x"), F.col("qy").alias("y"), "nb")

@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators import metrics, preparation, sampling
+from riskframe.session import shared_dir
 
 FEATURES_COL = "features"
 WEIGHT_COL = "class_weight"
@@ -191,6 +192,7 @@ def out_of_fold_scores(
     rows (key, label, fold, score) and importances (feature, importance, fold).
     """
     features = list(features)
+    shared_dir(data.sparkSession)  # iterative tree fits checkpoint their state to the shared folder
     params = dict(params or {"maxIter": 30, "maxDepth": 4, "stepSize": 0.1, "featureSubsetStrategy": "all"})
     null_flags = [f"{c}__missing" for c in features] if missing_flags else []
     cached = data.select(key, "label", "fold", *features).cache()
@@ -282,6 +284,7 @@ def cross_validated_search(
     concurrently. Returns per-candidate results and the refitted best model.
     """
     cands = param_candidates(grid, search_type, n_iter, seed)
+    shared_dir(train.sparkSession)
     folded = preparation.assign_folds(train, key, cv_folds, salt=f"cv:{seed}:").cache()
 
     preps = {}

@@ -132,3 +132,16 @@ def test_histogram_matches_numpy(spark):
     out = sorted(profiling.equal_width_histogram(df, "age", 25).collect(), key=lambda r: r["bin"])
     counts, _ = np.histogram(x, bins=25)
     assert [r["rows"] for r in out] == counts.tolist()
+
+
+def test_nearest_neighbours_in_a_dense_cluster(spark):
+    rng = np.random.default_rng(23)
+    spread = rng.random((150, 2))
+    cluster = 0.5 + rng.random((150, 2)) * 1e-3  # half the points, distinct, in a tiny square
+    pts = np.round(np.vstack([spread, cluster]), 7)
+    df = spark.createDataFrame([(i, float(x), float(y)) for i, (x, y) in enumerate(pts)], "id long, a double, b double")
+    got = {r["id"]: [n["id"] for n in r["neighbours"]] for r in sampling.nearest_neighbours(df, "id", ["a", "b"], 5).collect()}
+    for i in range(len(pts)):
+        d = np.sqrt(((pts - pts[i]) ** 2).sum(axis=1))
+        order = sorted((d[j], j) for j in range(len(pts)) if j != i)
+        assert got[i] == [j for _, j in order[:5]], i
