@@ -180,3 +180,38 @@ def exact_auc(df: DataFrame, score: str, label: str, group_cols: Sequence[str] =
 def decimal_threshold(t: float) -> Column:
     """A threshold as an exact decimal literal, for exact comparison with decimal scores."""
     return F.lit(Decimal(str(t))).cast("decimal(20,6)")
+
+
+# Share given to an empty bin so that the stability index stays finite.
+EMPTY_BIN_SHARE = 1e-4
+
+
+def population_stability_index(long_df: DataFrame, group: str, population: str, value: str, bins: int = 10) -> DataFrame:
+    """PSI per group between population 'expected' and population 'actual'.
+
+    Bin edges are the expected population's approximate quantiles (one pass,
+    ``bins - 1`` edges per group, broadcast); NULL values form their own bin.
+    PSI = sum over bins of (a - e) * ln(a / e) with e and a the two
+    populations' shares, an empty bin counting as EMPTY_BIN_SHARE.
+    """
+    probs = [i / bins for i in range(1, bins)]
+    expected = long_df.filter(F.col(population) == "expected")
+    edges = expected.groupBy(group).agg(F.percentile_approx(value, probs, 10_000).alias("_edges"))
+    binned = long_df.join(F.broadcast(edges), group, "left")
+    no_edges = F.array().cast("array<double>")
+    bucket = F.when(F.col(value).isNull(), F.lit(-1)).otherwise(
+        F.size(F.filter(F.coalesce(F.col("_edges"), no_edges), lambda e: e < F.col(value)))
+    )
+    counts = binned.groupBy(group, bucket.alias("_bin")).agg(
+        F.count_if(F.col(population) == "expected").alias("_e"), F.count_if(F.col(population) == "actual").alias("_a")
+    )
+    totals = counts.groupBy(group).agg(F.sum("_e").alias("expected_rows"), F.sum("_a").alias("actual_rows"))
+    shares = counts.join(totals, group).select(
+        group, "expected_rows", "actual_rows",
+        F.greatest(F.col("_e") / F.col("expected_rows"), F.lit(EMPTY_BIN_SHARE)).alias("_es"),
+        F.greatest(F.col("_a") / F.col("actual_rows"), F.lit(EMPTY_BIN_SHARE)).alias("_as"),
+    )
+    term = (F.col("_as") - F.col("_es")) * F.log(F.col("_as") / F.col("_es"))
+    return shares.groupBy(group).agg(
+        F.sum(term).alias("psi"), F.first("expected_rows").alias("expected_rows"), F.first("actual_rows").alias("actual_rows")
+    )

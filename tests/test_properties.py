@@ -145,3 +145,15 @@ def test_nearest_neighbours_in_a_dense_cluster(spark):
         d = np.sqrt(((pts - pts[i]) ** 2).sum(axis=1))
         order = sorted((d[j], j) for j in range(len(pts)) if j != i)
         assert got[i] == [j for _, j in order[:5]], i
+
+
+def test_population_stability_index(spark):
+    expected = [("f", "expected", float(v)) for v in range(1000)]
+    same = [("f", "actual", float(v)) for v in range(1000)]
+    shifted = [("g", "expected", float(v)) for v in range(1000)] + [("g", "actual", float(v)) for v in range(100)]
+    df = spark.createDataFrame(expected + same + shifted, "feature string, population string, value double")
+    out = {r["feature"]: r["psi"] for r in metrics.population_stability_index(df, "feature", "population", "value").collect()}
+    assert out["f"] == pytest.approx(0.0, abs=1e-12)
+    floor = metrics.EMPTY_BIN_SHARE
+    want = (1 - 0.1) * math.log(1 / 0.1) + 9 * (floor - 0.1) * math.log(floor / 0.1)
+    assert out["g"] == pytest.approx(want, rel=1e-9)
