@@ -270,3 +270,35 @@ CATEGORY_SHARES_SQL = " UNION ALL ".join(
     for t, cols in _SHARE_COLUMNS.items()
     for c in cols
 )
+
+
+def _stat_sql(col: str, stat: str) -> str:
+    if stat == "nunique":
+        return f"count(DISTINCT {col})"
+    col = f"CAST({col} AS DOUBLE)"
+    if stat == "sum":
+        return f"CASE WHEN isnan(coalesce(sum({col}), 0)) THEN NULL ELSE coalesce(sum({col}), 0) END"
+    fn = {"min": "min", "max": "max", "mean": "avg", "var": "var_samp"}[stat]
+    return f"CASE WHEN isnan({fn}({col})) THEN NULL ELSE {fn}({col}) END"
+
+
+# Columns of the per-payment derivations and the statistics the applicant rollup takes of them.
+_INSTALMENT_STATS = [
+    ("v", "NUM_INSTALMENT_VERSION", ["nunique"]),
+    ("DPD", "DPD", ["max", "mean", "sum"]),
+    ("DBD", "DBD", ["max", "mean", "sum"]),
+    ("owed", "AMT_INSTALMENT", ["max", "mean", "sum"]),
+    ("paid_day", "DAYS_ENTRY_PAYMENT", ["max", "mean", "sum"]),
+    ("PAYMENT_PERC", "PAYMENT_PERC", ["max", "mean", "sum", "var"]),
+    ("PAYMENT_DIFF", "PAYMENT_DIFF", ["max", "mean", "sum", "var"]),
+    ("paid", "AMT_PAYMENT", ["min", "max", "mean", "sum"]),
+]
+
+INSTALLMENT_FEATURES_SQL = (
+    _PAYMENTS_SQL
+    + "SELECT SK_ID_CURR, "
+    + ", ".join(
+        f"{_stat_sql(col, stat)} AS INSTAL_{name}_{stat.upper()}" for col, name, stats in _INSTALMENT_STATS for stat in stats
+    )
+    + ", count(*) AS INSTAL_COUNT FROM p WHERE SK_ID_CURR IS NOT NULL GROUP BY SK_ID_CURR"
+)
