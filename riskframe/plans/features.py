@@ -302,3 +302,85 @@ INSTALLMENT_FEATURES_SQL = (
     )
     + ", count(*) AS INSTAL_COUNT FROM p WHERE SK_ID_CURR IS NOT NULL GROUP BY SK_ID_CURR"
 )
+
+
+def _n(col: str) -> str:
+    return f"CASE WHEN isnan({col}::DOUBLE) THEN NULL ELSE {col}::DOUBLE END"
+
+
+def _seg(stat: str, col: str, cond: str | None) -> str:
+    x = _n(col) if cond is None else f"CASE WHEN {cond} THEN {_n(col)} END"
+    if stat == "sum":
+        e = f"coalesce(sum({x}), 0)"
+        return e if cond is None else f"CASE WHEN count(*) FILTER (WHERE {cond}) > 0 THEN {e} END"
+    fn = {"min": "min", "max": "max", "mean": "avg", "var": "var_samp"}[stat]
+    return f"{fn}({x})"
+
+
+# Served features computed from each history table: (output name, statistic, column, segment condition).
+_SERVED_BUREAU = [
+    ("ACTIVE_DAYS_CREDIT_UPDATE_MEAN", "mean", "DAYS_CREDIT_UPDATE", "CREDIT_ACTIVE = 'Active'"),
+    ("CLOSED_DAYS_CREDIT_MAX", "max", "DAYS_CREDIT", "CREDIT_ACTIVE = 'Closed'"),
+    ("ACTIVE_DAYS_CREDIT_ENDDATE_MIN", "min", "DAYS_CREDIT_ENDDATE", "CREDIT_ACTIVE = 'Active'"),
+    ("BURO_DAYS_CREDIT_VAR", "var", "DAYS_CREDIT", None),
+    ("CLOSED_DAYS_CREDIT_ENDDATE_MAX", "max", "DAYS_CREDIT_ENDDATE", "CREDIT_ACTIVE = 'Closed'"),
+    ("BURO_AMT_CREDIT_MAX_OVERDUE_MEAN", "mean", "AMT_CREDIT_MAX_OVERDUE", None),
+    ("ACTIVE_DAYS_CREDIT_MAX", "max", "DAYS_CREDIT", "CREDIT_ACTIVE = 'Active'"),
+    ("CLOSED_AMT_CREDIT_SUM_MEAN", "mean", "AMT_CREDIT_SUM", "CREDIT_ACTIVE = 'Closed'"),
+    ("CLOSED_DAYS_CREDIT_UPDATE_MEAN", "mean", "DAYS_CREDIT_UPDATE", "CREDIT_ACTIVE = 'Closed'"),
+    ("ACTIVE_AMT_CREDIT_SUM_DEBT_MEAN", "mean", "AMT_CREDIT_SUM_DEBT", "CREDIT_ACTIVE = 'Active'"),
+    ("BURO_DAYS_CREDIT_MEAN", "mean", "DAYS_CREDIT", None),
+    ("CLOSED_AMT_CREDIT_SUM_SUM", "sum", "AMT_CREDIT_SUM", "CREDIT_ACTIVE = 'Closed'"),
+    ("BURO_DAYS_CREDIT_ENDDATE_MIN", "min", "DAYS_CREDIT_ENDDATE", None),
+]
+_SERVED_PREVIOUS = [
+    ("PREV_APP_CREDIT_PERC_VAR", "var", "APP_CREDIT_PERC", None),
+    ("PREV_HOUR_APPR_PROCESS_START_MEAN", "mean", "HOUR_APPR_PROCESS_START", None),
+    ("PREV_CNT_PAYMENT_MEAN", "mean", "CNT_PAYMENT", None),
+    ("PREV_APP_CREDIT_PERC_MEAN", "mean", "APP_CREDIT_PERC", None),
+    ("PREV_AMT_ANNUITY_MIN", "min", "AMT_ANNUITY", None),
+    ("PREV_AMT_ANNUITY_MEAN", "mean", "AMT_ANNUITY", None),
+    ("PREV_RATE_DOWN_PAYMENT_MEAN", "mean", "RATE_DOWN_PAYMENT", None),
+    ("APPROVED_AMT_DOWN_PAYMENT_MAX", "max", "AMT_DOWN_PAYMENT", "NAME_CONTRACT_STATUS = 'Approved'"),
+]
+_SERVED_INSTALMENT = [
+    ("INSTAL_DBD_MEAN", "mean", "DBD"), ("INSTAL_DAYS_ENTRY_PAYMENT_MAX", "max", "paid_day"),
+    ("INSTAL_AMT_PAYMENT_MIN", "min", "paid"), ("INSTAL_DBD_SUM", "sum", "DBD"), ("INSTAL_DBD_MAX", "max", "DBD"),
+    ("INSTAL_DAYS_ENTRY_PAYMENT_MEAN", "mean", "paid_day"), ("INSTAL_DAYS_ENTRY_PAYMENT_SUM", "sum", "paid_day"),
+    ("INSTAL_AMT_PAYMENT_MEAN", "mean", "paid"), ("INSTAL_DPD_MEAN", "mean", "DPD"),
+    ("INSTAL_AMT_INSTALMENT_MAX", "max", "owed"), ("INSTAL_PAYMENT_PERC_VAR", "var", "PAYMENT_PERC"),
+]
+
+SERVING_FEATURES_SQL = (
+    _PAYMENTS_SQL.rstrip()
+    + """,
+apps AS (""" + APPLICATION_DERIVED_FEATURES_SQL + """),
+raw AS (SELECT SK_ID_CURR, EXT_SOURCE_2, EXT_SOURCE_3, DAYS_REGISTRATION, DAYS_ID_PUBLISH, DAYS_LAST_PHONE_CHANGE, AMT_ANNUITY,
+               REGION_POPULATION_RELATIVE, TOTALAREA_MODE, HOUR_APPR_PROCESS_START FROM application_train
+        UNION ALL SELECT SK_ID_CURR, EXT_SOURCE_2, EXT_SOURCE_3, DAYS_REGISTRATION, DAYS_ID_PUBLISH, DAYS_LAST_PHONE_CHANGE,
+               AMT_ANNUITY, REGION_POPULATION_RELATIVE, TOTALAREA_MODE, HOUR_APPR_PROCESS_START FROM application_test),
+bur AS (SELECT SK_ID_CURR, """
+    + ", ".join(f"{_seg(s, c, cond)} AS {name}" for name, s, c, cond in _SERVED_BUREAU)
+    + """ FROM bureau WHERE SK_ID_CURR IS NOT NULL GROUP BY SK_ID_CURR),
+prv AS (SELECT SK_ID_CURR, """
+    + ", ".join(f"{_seg(s, c, cond)} AS {name}" for name, s, c, cond in _SERVED_PREVIOUS)
+    + """, avg(CASE WHEN NAME_TYPE_SUITE IS NOT DISTINCT FROM 'Unaccompanied' THEN 1.0 ELSE 0.0 END) AS PREV_NAME_TYPE_SUITE_Unaccompanied_MEAN,
+        avg(CASE WHEN NAME_YIELD_GROUP IS NOT DISTINCT FROM 'middle' THEN 1.0 ELSE 0.0 END) AS PREV_NAME_YIELD_GROUP_middle_MEAN
+      FROM (SELECT *, CASE WHEN AMT_APPLICATION IS NULL OR AMT_CREDIT IS NULL OR isnan(AMT_APPLICATION) OR isnan(AMT_CREDIT) THEN NULL
+                           WHEN AMT_CREDIT = 0 AND AMT_APPLICATION > 0 THEN 'Infinity'::DOUBLE
+                           WHEN AMT_CREDIT = 0 AND AMT_APPLICATION < 0 THEN '-Infinity'::DOUBLE
+                           WHEN AMT_CREDIT = 0 THEN NULL ELSE AMT_APPLICATION / AMT_CREDIT END AS APP_CREDIT_PERC
+            FROM previous_application) WHERE SK_ID_CURR IS NOT NULL GROUP BY SK_ID_CURR),
+pos AS (SELECT SK_ID_CURR, avg(CASE WHEN NAME_CONTRACT_STATUS IS NOT DISTINCT FROM 'Active' THEN 1.0 ELSE 0.0 END) AS POS_NAME_CONTRACT_STATUS_Active_MEAN,
+               count(*)::DOUBLE AS POS_MONTHS_BALANCE_SIZE FROM pos_cash_balance WHERE SK_ID_CURR IS NOT NULL GROUP BY SK_ID_CURR),
+ins AS (SELECT SK_ID_CURR, """
+    + ", ".join(f"{_seg(s, c, None)} AS {name}" for name, s, c in _SERVED_INSTALMENT)
+    + """ FROM p WHERE SK_ID_CURR IS NOT NULL GROUP BY SK_ID_CURR),
+j AS (SELECT * FROM apps JOIN raw USING (SK_ID_CURR) LEFT JOIN bur USING (SK_ID_CURR) LEFT JOIN prv USING (SK_ID_CURR)
+      LEFT JOIN pos USING (SK_ID_CURR) LEFT JOIN ins USING (SK_ID_CURR))
+SELECT SK_ID_CURR, """
+    + ", ".join(
+        f"CASE WHEN isnan({c}::DOUBLE) OR isinf({c}::DOUBLE) THEN NULL ELSE {c}::DOUBLE END AS {c}" for c in SERVED_FEATURES
+    )
+    + " FROM j"
+)
