@@ -219,18 +219,24 @@ def model_selection_experiment(spark: SparkSession, data_dir: str, out_dir: str
     parent_name = f"model_selection_{scoring_metric}_{sampling_method}"
     parent_id = uuid.uuid4().hex
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    runs = [(parent_id, None, "credit_scoring", parent_name, now, "FINISHED")]
+    # The parent run carries the configuration; children (one per model) carry none.
+    config = ("model_selection", scoring_metric, "grid", sampling_method, "auto", 2.0, metrics.FP_WEIGHT,
+              metrics.FN_WEIGHT, True, False)
+    runs = [(parent_id, None, "credit_scoring", parent_name, now, "FINISHED", *config)]
     logged = []
     for name in models:
         run_id = uuid.uuid4().hex
-        runs.append((run_id, parent_id, "credit_scoring", name, now, "FINISHED"))
+        runs.append((run_id, parent_id, "credit_scoring", name, now, "FINISHED", *([None] * len(config))))
         for metric, value in evaluate_model(spark, rows, name, sampling_method=sampling_method,
                                             scoring_metric=scoring_metric, cv_folds=2):
             logged.append((run_id, metric, None if value is None else float(value), 0, now))
     rows.unpersist()
     out_dir = out_dir or job_dir(spark, "model_selection_experiment")
     runs_df = spark.createDataFrame(
-        runs, "run_id string, parent_run_id string, experiment_name string, run_name string, start_time timestamp, status string"
+        runs,
+        "run_id string, parent_run_id string, experiment_name string, run_name string, start_time timestamp, status string, "
+        "run_type string, scoring_metric string, search_type string, sampling_method string, sampling_strategy string, "
+        "beta double, fp_weight double, fn_weight double, optim_threshold boolean, register boolean",
     )
     metrics_df = spark.createDataFrame(logged, "run_id string, metric string, value double, step bigint, logged_at timestamp")
     runs_df.write.mode("append").parquet(os.path.join(out_dir, "experiment_runs"))

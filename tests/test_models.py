@@ -62,3 +62,17 @@ def test_tree_model_explanations_add_up(spark, sf_dir, classifier):
     for r in out:
         assert len(r["shap_values"]) == 50
         assert r["base_value"] + sum(r["shap_values"]) == pytest.approx(r["model_output"], abs=1e-8)
+
+
+def test_experiment_logs_feed_the_comparison(spark, sf_dir, tmp_path):
+    from riskframe.plans import tracking
+
+    out = str(tmp_path / "experiment")
+    log = modelling.model_selection_experiment(spark, sf_dir, out, models=("logistic_regression",))
+    names = {r["metric"] for r in log.collect()}
+    assert {"train_custom_cost", "test_custom_cost", "test_roc_auc", "test_accuracy", "threshold_optimal"} <= names
+    runs = spark.read.parquet(out + "/experiment_runs")
+    logged = spark.read.parquet(out + "/run_metrics")
+    board = tracking.leaderboard(tracking.compare_models(runs, logged)).collect()
+    assert len(board) == 1 and board[0]["is_best"]
+    assert runs.filter("parent_run_id IS NULL").first()["scoring_metric"] == "custom_cost"
