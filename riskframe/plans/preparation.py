@@ -131,7 +131,7 @@ SELECT SK_ID_CURR, TARGET FROM r, m WHERE TARGET = minority OR pos < n_min
 IMPUTE_SQL = " UNION ALL ".join(
     f"""SELECT '{c}' AS column_name, coalesce(avg(v), 0) AS mean, coalesce(quantile_cont(v, 0.5), 0) AS median,
   coalesce((SELECT v FROM (SELECT CASE WHEN isnan({c}::DOUBLE) THEN NULL ELSE {c}::DOUBLE END AS v FROM application_train)
-            WHERE v IS NOT NULL GROUP BY v ORDER BY count(*) DESC, v LIMIT 1), 0) AS most_frequent, 0.0 AS constant
+            WHERE v IS NOT NULL GROUP BY v ORDER BY count(*) DESC, v LIMIT 1), 0) AS most_frequent, 0.0::DOUBLE AS constant
 FROM (SELECT CASE WHEN isnan({c}::DOUBLE) THEN NULL ELSE {c}::DOUBLE END AS v FROM application_train)"""
     for c in [
         "CNT_CHILDREN", "AMT_INCOME_TOTAL", "AMT_CREDIT", "AMT_ANNUITY", "AMT_GOODS_PRICE", "REGION_POPULATION_RELATIVE",
