@@ -167,12 +167,6 @@ def fit_scoring_model(
     return ScoringModel(pipeline, features, threshold, classifier, fills, scaling)
 
 
-def tree_importances(model, features: Sequence[str]) -> list[tuple[str, float]]:
-    """(feature, importance) of a tree ensemble, importances normalised to sum to 1."""
-    imp = model.featureImportances.toArray()
-    return [(f, float(v)) for f, v in zip(features, imp)]
-
-
 def out_of_fold_scores(
     data: DataFrame,
     key: str,
