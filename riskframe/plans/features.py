@@ -172,6 +172,16 @@ def feature_matrix_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return recipes.null_infinities(joined)
 
 
+def feature_matrix_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing count and percentage of every column of the applicant feature matrix.
+
+    The matrix is where feature selection drops columns with half or more
+    missing, so this is the profile that decision reads. One aggregation over
+    all columns in a single pass.
+    """
+    return profiling.missing_percentages(feature_matrix_frame(spark, data_dir))
+
+
 def build_feature_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole preparation job: build the wide feature matrix, write it as Parquet and return it as written."""
     path = os.path.join(out_dir or job_dir(spark, "build_feature_matrix"), "feature_matrix")

@@ -76,3 +76,14 @@ def test_experiment_logs_feed_the_comparison(spark, sf_dir, tmp_path):
     board = tracking.leaderboard(tracking.compare_models(runs, logged)).collect()
     assert len(board) == 1 and board[0]["is_best"]
     assert runs.filter("parent_run_id IS NULL").first()["scoring_metric"] == "custom_cost"
+
+
+def test_feature_matrix_missing_matches_the_matrix(spark, sf_dir):
+    from riskframe.plans import features
+
+    matrix = features.feature_matrix_frame(spark, sf_dir).toPandas()
+    out = {r["column_name"]: r for r in features.feature_matrix_missing(spark, sf_dir).collect()}
+    assert set(out) == set(matrix.columns)
+    for c in matrix.columns:
+        assert out[c]["missing"] == int(matrix[c].isna().sum()), c
+        assert out[c]["missing_pct"] == pytest.approx(100.0 * matrix[c].isna().sum() / len(matrix))
