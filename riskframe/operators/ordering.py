@@ -53,4 +53,4 @@ def hash_positions(
     d = d.join(F.broadcast(offsets), [*g, "_b"])
     w = Window.partitionBy(*g, "_b").orderBy("_u", key)
     d = d.withColumn(pos_col, F.col("_off") + F.row_number().over(w) - 1)
-    return d.drop("_u", "_b", "_off")
+    return d.select(*df.columns, pos_col)

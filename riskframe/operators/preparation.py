@@ -103,7 +103,13 @@ def split_train_test(df: DataFrame, key: str, test_fraction: float = 0.2, salt:
     return ranked.withColumn("split", F.when(F.col("pos") < n_test, F.lit("test")).otherwise(F.lit("train"))).drop("pos")
 
 
-def assign_folds(df: DataFrame, key: str, k: int = 7, salt: str = FOLD_SALT) -> DataFrame:
-    """Add fold (1..k): position in seeded-hash order modulo k, so fold sizes differ by at most one."""
-    ranked = hash_positions(df, key, salt)
+def assign_folds(df: DataFrame, key: str, k: int = 7, salt: str = FOLD_SALT, stratify_by: str | None = None) -> DataFrame:
+    """Add fold (1..k): position in seeded-hash order modulo k, so fold sizes differ by at most one.
+
+    With ``stratify_by`` (a label column) positions are taken within each
+    class, so every fold keeps the class ratio (each class's count per fold
+    differs by at most one).
+    """
+    groups = [stratify_by] if stratify_by else []
+    ranked = hash_positions(df, key, salt, group_cols=groups)
     return ranked.withColumn("fold", (F.col("pos") % k + 1).cast("int")).drop("pos")

@@ -29,16 +29,26 @@ def class_weights(df: DataFrame, label: str) -> DataFrame:
     return out.select(label, "rows", (F.col("_n") / (2.0 * F.col("rows"))).alias("weight"))
 
 
-def undersample(df: DataFrame, key: str, label: str, ratio: float = 1.0, salt: str = UNDER_SALT) -> DataFrame:
-    """All minority rows and the floor(n_min / ratio) majority rows first in seeded-hash order."""
+def undersample(df: DataFrame, key: str, label: str, ratio: float | dict = 1.0, salt: str = UNDER_SALT) -> DataFrame:
+    """Keep rows per class by seeded-hash order.
+
+    With a number: all minority rows and the floor(n_min / ratio) majority
+    rows first in seeded-hash order. With a dict {class: count}: that many
+    rows of each named class (all of them if fewer), other classes whole.
+    """
     counts = {r[label]: r["c"] for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("c")).collect()}
-    if len(counts) < 2:
-        return df
-    minority = min(counts, key=lambda v: (counts[v], v))
-    keep = math.floor(counts[minority] / ratio + 1e-9)
-    majority = df.filter(F.col(label) != F.lit(minority))
-    ranked = hash_positions(majority, key, salt).filter(F.col("pos") < keep).drop("pos")
-    return df.filter(F.col(label) == F.lit(minority)).unionByName(ranked)
+    if isinstance(ratio, dict):
+        keep = {c: int(n) for c, n in ratio.items()}
+    else:
+        if len(counts) < 2:
+            return df
+        minority = min(counts, key=lambda v: (counts[v], v))
+        keep = {c: math.floor(counts[minority] / ratio + 1e-9) for c in counts if c != minority}
+    limit = F.lit(None).cast("long")
+    for c, n in keep.items():
+        limit = F.when(F.col(label) == F.lit(c), F.lit(n)).otherwise(limit)
+    ranked = hash_positions(df, key, salt, group_cols=[label])
+    return ranked.filter(limit.isNull() | (F.col("pos") < limit)).drop("pos")
 
 
 def _axis_splits(values: list[float]) -> list[float]:

@@ -157,3 +157,20 @@ def test_population_stability_index(spark):
     floor = metrics.EMPTY_BIN_SHARE
     want = (1 - 0.1) * math.log(1 / 0.1) + 9 * (floor - 0.1) * math.log(floor / 0.1)
     assert out["g"] == pytest.approx(want, rel=1e-9)
+
+
+def test_stratified_folds_keep_the_class_ratio(spark):
+    df = spark.createDataFrame([(k, int(k % 10 == 0)) for k in range(700)], "k long, y int")
+    folds = preparation.assign_folds(df, "k", 7, stratify_by="y")
+    per = {(r["fold"], r["y"]): r["c"] for r in folds.groupBy("fold", "y").agg(F.count(F.lit(1)).alias("c")).collect()}
+    assert all(per[(f, 1)] == 10 and per[(f, 0)] == 90 for f in range(1, 8))
+
+
+def test_undersample_to_counts_per_class(spark):
+    df = spark.createDataFrame([(k, k % 3) for k in range(300)], "k long, y int")
+    out = sampling.undersample(df, "k", "y", {0: 10, 1: 500})
+    counts = {r["y"]: r["c"] for r in out.groupBy("y").agg(F.count(F.lit(1)).alias("c")).collect()}
+    assert counts == {0: 10, 1: 100, 2: 100}
+    kept = {r["k"] for r in out.filter("y = 0").collect()}
+    expected = sorted((k for k in range(300) if k % 3 == 0), key=lambda k: (_u("under:42:", k), k))[:10]
+    assert kept == set(expected)
