@@ -34,10 +34,13 @@ def train_test_split(spark: SparkSession, data_dir: str, test_fraction: float =
     return preparation.split_train_test(apps, KEY, test_fraction)
 
 
-def assign_folds(spark: SparkSession, data_dir: str, k: int = 7) -> DataFrame:
-    """Labelled applications assigned to ``k`` near-equal folds by a seeded hash of the key."""
+def assign_folds(spark: SparkSession, data_dir: str, k: int = 7, stratified: bool = False) -> DataFrame:
+    """Labelled applications assigned to ``k`` near-equal folds by a seeded hash of the key.
+
+    With ``stratified`` every fold keeps the default rate of the whole set.
+    """
     apps = tb.labelled_applications(spark, data_dir).select(KEY, LABEL)
-    return preparation.assign_folds(apps, KEY, k)
+    return preparation.assign_folds(apps, KEY, k, stratify_by=LABEL if stratified else None)
 
 
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
