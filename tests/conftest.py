@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import glob
 import os
-import tempfile
 
 import duckdb
 import pytest
@@ -20,10 +19,6 @@ def data_root() -> str:
 def spark():
     s = local_session(cores=8, shuffle_partitions=8, app_name="riskframe-tests")
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="riskframe-tests-")
-        s.conf.set("spark.checkpoint.dir", folder)
-        s.sparkContext.setCheckpointDir(folder)
     yield s
 
 
