@@ -18,6 +18,7 @@ import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -30,7 +31,7 @@ from riskframe.sources.tables import read_raw
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 # Words whose ids a task remembers; later new words are encoded whenever they occur.
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 1_000_000
 # Pieces of one length that are numbered by one task.
 NUMBERED_TOGETHER = 100_000
 
@@ -67,21 +68,29 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         for first in range(0, len(texts), 256):
-            split = [t.replace("\n", " ").split(" ") for t in texts[first : first + 256]]
-            new = self._encode([w for w in set().union(*split) if w not in self._known])
+            split, coded, missing = [], [], set()
+            for text in texts[first : first + 256]:
+                words = text.replace("\n", " ").split(" ")
+                codes = list(map(self._known.get, words))
+                split.append(words)
+                coded.append(codes)
+                missing.update(w for w, c in zip(words, codes) if c is None)
+            new = self._encode(list(missing))
+            for words, codes in zip(split, coded):
+                yield np.frombuffer(b"".join([new[w] if c is None else c for w, c in zip(words, codes)]), "<u4")
             if len(self._known) + len(new) <= KNOWN_WORDS:
                 self._known |= new
-                new = {}
-            for words in split:
-                if new:
-                    yield np.frombuffer(b"".join([self._known[w] if w in self._known else new[w] for w in words]), "<u4")
-                else:
-                    yield np.frombuffer(b"".join(map(self._known.__getitem__, words)), "<u4")
+
+
+@cache
+def _encoder(path: str) -> WordEncoder:
+    """One encoder for all tasks of a worker process, so that each starts with the words of the last."""
+    return WordEncoder(path)
 
 
 def _pieces(path: str, capacity: int, end_id: int, keep_ids: bool):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordEncoder(path)
+        encoder = _encoder(path)
         for batch in batches:
             rows = []
             for key, ids in zip(batch["id"], encoder.encode([t or "" for t in batch["text"]])):
