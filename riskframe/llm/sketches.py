@@ -19,8 +19,9 @@ from riskframe.sources.tables import read_raw
 # Hashes kept per text: a resemblance is off by at most 0.045 in one standard error.
 SKETCH_SIZE = 128
 SHINGLE_WORDS = 5
-# Neighbouring rows are brought together in groups of about this many rows.
+# Neighbouring rows are brought together in groups of about this many rows, or more where that would make too many groups.
 GROUP_ROWS = 1000
+MOST_GROUPS = 100_000
 
 _HASH_RANGE = 2.0**64
 
@@ -92,22 +93,22 @@ def with_next(df: DataFrame, key: str, columns: list[str], group_rows: int = GRO
     """Add ``next_<column>`` from the row with the next smaller key; the smallest key is followed by the largest.
 
     Keys are cut into ranges of about ``group_rows`` rows, each sorted on its own. The
-    first row of a range is also handed to the range before it. Only that table of one
-    small row per range is ever sorted as a whole. Rows with a NULL key have no next
+    first row of a range is also handed to the range before it. Only that table, one small
+    row for each of at most MOST_GROUPS ranges, is sorted as a whole and broadcast. Rows with a NULL key have no next
     row; among rows that repeat a key the order follows ``columns``.
     """
     keys = df.select(F.col(key).alias("_k")).where(F.col("_k").isNotNull())
     low, high, n = keys.agg(F.min("_k"), F.max("_k"), F.count(F.lit(1))).first()
     if not n:
         return df.select("*", *[F.lit(None).cast(df.schema[c].dataType).alias(f"next_{c}") for c in columns])
-    step = max(1, (high - low + 1) * group_rows // n)
+    step = max(1, (high - low + 1) * group_rows // n, -(-(high - low + 1) // MOST_GROUPS))
     area = lambda c: F.floor((c - F.lit(low)) / F.lit(step)).cast("long")
     firsts = keys.groupBy(area(F.col("_k")).alias("_area")).agg(F.max("_k").alias("_first"))
     up = Window.orderBy("_area")
     lowest = F.min("_area").over(Window.partitionBy())
     handed = firsts.select("_first", F.coalesce(F.lead("_area").over(up), lowest).alias("_area"))
     own = df.withColumn("_area", area(F.col(key))).withColumn("_guest", F.lit(False))
-    guests = df.join(handed, F.col(key) == F.col("_first")).drop("_first").withColumn("_guest", F.lit(True))
+    guests = df.join(F.broadcast(handed), F.col(key) == F.col("_first")).drop("_first").withColumn("_guest", F.lit(True))
     order = Window.partitionBy("_area").orderBy("_guest", F.col(key).desc(), *columns)
     following = [F.when(F.col(key).isNotNull(), F.lead(c).over(order)).alias(f"next_{c}") for c in columns]
     return own.unionByName(guests).select("*", *following).where(~F.col("_guest")).drop("_area", "_guest")
