@@ -11,7 +11,9 @@ shared by a large share of all texts, so not all its pairs are compared:
 
 1. every text of a band is compared with one hub, the smallest id;
 2. where texts of different groups still share a band, with another hub;
-3. where they still do, with each text of the other groups.
+3. where they still do, the texts outside the band's largest group are compared with all
+   texts of the band. This is done inside tasks that hold a bounded block of both, so
+   only links leave them, not pairs.
 
 Links found so far join groups after each step, so a large set of near copies
 costs a few comparisons per text, while no pair that shares a band and could
@@ -40,6 +42,9 @@ PERMUTATIONS = BANDS * BAND_VALUES // 2
 _MULTIPLIERS = np.random.default_rng(7).integers(0, 2**64, PERMUTATIONS, np.uint64) | np.uint64(1)
 _BAND_MIX = np.random.default_rng(8).integers(0, 2**64, (BANDS, BAND_VALUES), np.uint64) | np.uint64(1)
 _BAND_NAME = np.random.default_rng(9).integers(0, 2**64, BANDS, np.uint64)
+# Texts outside the largest group of a band, and texts of the whole band, that one task compares.
+OUTSIDE_TEXTS = 500
+BLOCK_TEXTS = 5000
 # Shingles hashed at a time, to bound memory for very long texts.
 _BLOCK = 4096
 
@@ -89,6 +94,53 @@ def _confirmed(width: int, percent: int):
     return run
 
 
+def _with_group(shared: DataFrame, labels: DataFrame) -> DataFrame:
+    """Band, id and present group of every text that shares a band."""
+    return shared.select("band", "id").join(labels, "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))
+
+
+def _blocks(held: DataFrame) -> DataFrame:
+    """Bands that hold several groups, as blocks to compare: band, block, against, id, component, outside.
+
+    In each block, the texts marked as ``outside`` the largest group meet texts of the whole
+    band. Bands with the same texts are taken once.
+    """
+    groups = held.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("id")).alias("ids"))
+    bands = groups.groupBy("band").agg(F.sum("n").alias("texts"), F.max("n").alias("most"), F.max_by("component", F.struct("n", "component")).alias("largest"),
+                                       F.bit_xor("ids").alias("ids")).where("most < texts")
+    bands = bands.groupBy("texts", "ids").agg(F.min(F.struct("band", "largest", "most")).alias("b")).select(
+        "b.band", "b.largest", F.ceil((F.col("texts") - F.col("b.most")) / OUTSIDE_TEXTS).alias("blocks"), F.ceil(F.col("texts") / BLOCK_TEXTS).alias("ranges"))
+    rows = held.join(bands, "band").withColumn("outside", F.col("component") != F.col("largest"))
+    whole = "transform(sequence(0, blocks - 1), i -> struct(i AS block, pmod(xxhash64(id), ranges) AS against, false AS outside))"
+    outside = "transform(sequence(0, ranges - 1), i -> struct(pmod(xxhash64(id, 1), blocks) AS block, i AS against, true AS outside))"
+    sent = F.when(F.col("outside"), F.concat(F.expr(whole), F.expr(outside))).otherwise(F.expr(whole))
+    return rows.select("band", "id", "component", F.explode(sent).alias("to")).select("band", "id", "component", "to.*")
+
+
+def _linked_in_block(width: int, percent: int):
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        whole, outside = rows[~rows["outside"]], rows[rows["outside"]]
+        links = []
+        if len(whole) and len(outside):
+            sets = [shingle_set(t, width) for t in whole["text"]]
+            sizes, everything = np.array(list(map(len, sets))), np.concatenate(sets)
+            starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
+            ids, group = whole["id"].to_numpy(), whole["component"].to_numpy(copy=True)
+            for one, own, text in zip(outside["id"], outside["component"], outside["text"]):
+                shingles = shingle_set(text, width)
+                at = np.minimum(np.searchsorted(shingles, everything), len(shingles) - 1)
+                both = np.add.reduceat((shingles[at] == everything).astype(np.int64), starts)
+                now = group[ids == one]
+                own = now[0] if len(now) else own
+                for i in np.flatnonzero((100 * both >= percent * (sizes + len(shingles) - both)) & (group != own)):
+                    if group[i] != own:
+                        links.append((one, ids[i]))
+                        group[group == group[i]] = own
+        return pd.DataFrame(links, columns=["a", "b"])
+
+    return run
+
+
 def components(spark: SparkSession, links: DataFrame) -> DataFrame:
     """The smallest id reachable from each linked id: (id, component).
 
@@ -132,30 +184,24 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     compared = written(spark, texts.join(shared.select("id").distinct(), "id"), "near_texts")
     a, b = compared.toDF("a", "a_text"), compared.toDF("b", "b_text")
 
-    pairs = shared.where("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
-    links = tried = None
-    for step in ("another hub", "all", None):
-        pairs = written(spark, pairs, "near_pairs")
-        if links is not None and pairs.isEmpty():
-            break
-        tried = pairs if tried is None else tried.union(pairs)
-        found = pairs.join(a, "a").join(b, "b").mapInPandas(_confirmed(width, percent), f"a {kind}, b {kind}")
-        found = written(spark, found, "near_links")
-        links = found if links is None else links.union(found)
-        labels = components(spark, links)
-        if step is None:
-            break
-        # What shares a band across groups is left to compare.
-        held = shared.select("band", "id").join(labels, "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))
-        mixed = held.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                         F.min_by(F.struct("id", "component"), F.xxhash64("id", "band")).alias("other")).where("low != high")
-        if step == "another hub":
-            across = held.join(mixed, "band").where("component != other.component").select(F.col("other.id").alias("x"), F.col("id").alias("y"))
-        else:
-            left = written(spark, held.join(mixed.select("band"), "band"), "near_left")
-            other = left.select("band", F.col("id").alias("y"), F.col("component").alias("component_y"))
-            across = left.join(other, "band").where("component < component_y").select(F.col("id").alias("x"), "y")
-        pairs = across.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
+    pairs = written(spark, shared.where("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct(), "near_pairs")
+    confirm = lambda p: written(spark, p.join(a, "a").join(b, "b").mapInPandas(_confirmed(width, percent), f"a {kind}, b {kind}"), "near_links")
+    links = confirm(pairs)
+    labels = components(spark, links)
+
+    held = _with_group(shared, labels)
+    hub = F.min_by(F.struct("id", "component"), F.xxhash64("id", "band"))
+    mixed = held.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), hub.alias("other")).where("low != high")
+    across = held.join(mixed, "band").where("component != other.component")
+    across = across.select(F.least("id", "other.id").alias("a"), F.greatest("id", "other.id").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti")
+    links = links.union(confirm(across))
+    labels = components(spark, links)
+
+    blocks = _blocks(written(spark, _with_group(shared, labels), "near_left"))
+    rest = blocks.join(compared, "id").groupBy("band", "block", "against").applyInPandas(_linked_in_block(width, percent), f"a {kind}, b {kind}")
+    rest = written(spark, rest, "near_links")
+    if not rest.isEmpty():
+        labels = components(spark, links.union(rest))
 
     named = distinct.select("set_key", "id").join(labels, "id", "left").select("set_key", F.coalesce("component", "id").alias("component"))
     rows = signed.select("id", "n_shingles", "set_key").join(named, "set_key", "left")
