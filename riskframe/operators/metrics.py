@@ -99,14 +99,18 @@ def threshold_sweep(
 ) -> DataFrame:
     """Confusion counts and metrics for score >= k / scale at every grid point, in one scan.
 
-    Each row goes to the bucket of the highest grid point it reaches (found by
-    exact decimal comparison, clipped to the grid), buckets are counted once,
+    Each row goes to the bucket of the highest grid point it reaches (the score is
+    compared as it is, never rounded, so the counts equal the decisions of a model
+    with that threshold; clipped to the grid), buckets are counted once,
     and the counts at each threshold are suffix sums over the grid. The scan is
     independent of the number of thresholds.
     """
     spark = df.sparkSession
-    scaled = F.col(score).cast("decimal(20,6)") * F.lit(scale)
-    reach = F.when(scaled < F.lit(lo), F.lit(lo - 1)).otherwise(F.least(F.floor(scaled), F.lit(hi))).cast("int")
+    value = F.when(~F.isnan(F.col(score)), F.col(score).cast("double"))
+    near = F.floor(F.greatest(F.least(value, F.lit(hi / scale)), F.lit((lo - 1) / scale)) * F.lit(scale))
+    at = lambda k: k.cast("double") / F.lit(float(scale))
+    reach = F.when(value >= at(near + 1), near + 1).when(value < at(near), near - 1).otherwise(near)
+    reach = F.greatest(F.least(reach, F.lit(hi)), F.lit(lo - 1)).cast("int")
     g = list(group_cols)
     counts = df.groupBy(*g, reach.alias("k")).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")

@@ -94,8 +94,9 @@ def numeric_profile(df: DataFrame, columns: Sequence[str], accuracy: int = 100_0
 
 
 def distinct_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Distinct non-null values and non-null count per column; text compared exactly."""
+    """Distinct non-null values and non-null count per column; text compared exactly, 0.0 and -0.0 as one value."""
     columns = list(columns or df.columns)
+    df = df.select(*[(F.col(c) + F.lit(0.0).cast(df.schema[c].dataType)).alias(c) if is_float(df, c) else F.col(c) for c in columns])
     long = stack_columns(df, [], columns, "column_name", "value", "string").filter(F.col("value").isNotNull())
     per_value = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("c"))
     counts = per_value.groupBy("column_name").agg(
@@ -110,7 +111,7 @@ def distinct_counts(df: DataFrame, columns: Sequence[str] | None = None) -> Data
 
 
 def duplicate_count(df: DataFrame, table_name: str) -> DataFrame:
-    """Rows, and rows that repeat an earlier row in every column (NULL equals NULL)."""
+    """Rows, and rows that repeat an earlier row in every column (NULL equals NULL, NaN equals NaN)."""
     groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("c"))
     return groups.agg(
         F.lit(table_name).alias("table_name"),
@@ -186,7 +187,7 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int) -> DataFrame:
     xs = xs.withColumn("b", guess.cast("int"))
     lower = F.col("lo") + F.col("b") * F.col("w")
     upper = F.col("lo") + (F.col("b") + 1) * F.col("w")
-    xs = xs.withColumn("b", F.when(F.col("x") < lower, F.col("b") - 1).when(F.col("x") >= upper, F.col("b") + 1).otherwise(F.col("b")))
+    xs = xs.withColumn("b", F.when(F.col("w") == 0, F.lit(0)).when(F.col("x") < lower, F.col("b") - 1).when(F.col("x") >= upper, F.col("b") + 1).otherwise(F.col("b")))
     xs = xs.withColumn("b", F.least(F.greatest(F.col("b"), F.lit(0)), F.lit(bins - 1)))
     counts = xs.groupBy("b").agg(F.count(F.lit(1)).alias("rows"))
     grid = spark.range(bins).select(F.col("id").cast("int").alias("bin")).crossJoin(F.broadcast(stats))

@@ -65,7 +65,7 @@ def null_infinities(spark: SparkSession, data_dir: str) -> DataFrame:
         "SK_ID_PREV",
         "raw_ratio",
         F.when(is_finite(F.col("raw_ratio")), F.col("raw_ratio")).alias("APP_CREDIT_PERC"),
-        (F.abs(F.col("raw_ratio")) == F.lit(float("inf"))).alias("was_infinite"),
+        F.coalesce(F.abs(F.col("raw_ratio")) == F.lit(float("inf")), F.lit(False)).alias("was_infinite"),
     )
 
 
@@ -80,7 +80,7 @@ WITH r AS (
   FROM previous_application)
 SELECT SK_ID_PREV, raw_ratio,
   CASE WHEN isinf(raw_ratio) THEN NULL ELSE raw_ratio END AS APP_CREDIT_PERC,
-  isinf(raw_ratio) AS was_infinite
+  coalesce(isinf(raw_ratio), false) AS was_infinite
 FROM r
 """
 
@@ -104,8 +104,8 @@ def sanitize_feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled applications with every column, key and label included."""
-    return tb.read_applications(spark, data_dir).filter(F.col(LABEL).isNotNull())
+    """Labelled applications with every column as stored, key and label included."""
+    return tb.read_raw(spark, data_dir, tb.APPLICATION_TRAIN).filter(F.col(LABEL).isNotNull())
 
 
 TRAINING_VIEW_SQL = """

@@ -139,7 +139,8 @@ def serving_features(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def feature_matrix_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full preparation plan: one wide row per application.
 
-    Applications are stacked, degenerate columns dropped, text columns encoded
+    Applications are stacked, degenerate columns dropped (but for those that other
+    features are derived from), text columns encoded
     (0/1 codes or indicators), age, employment and ratio features derived, and
     every history table rolled up and left-joined on the applicant key. The
     vocabularies and the degenerate-column decision are small fitted results
@@ -148,7 +149,7 @@ def feature_matrix_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     apps = tb.read_applications(spark, data_dir)
     degenerate = profiling.degenerate_columns(apps, exclude=[KEY, LABEL]).filter(~F.col("kept"))
-    drop = [r["column_name"] for r in degenerate.collect() if r["column_name"] not in ("DAYS_BIRTH", "DAYS_EMPLOYED")]
+    drop = [r["column_name"] for r in degenerate.collect() if r["column_name"] not in recipes.application_inputs()]
     apps = apps.drop(*drop)
     codes, levels = encoding.fit_encoding(apps, text_columns(apps))
     apps = encoding.apply_encoding(recipes.application_derived(apps), codes, levels)

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -121,6 +123,26 @@ def fitted_scoring_model(spark: SparkSession, data_dir: str, classifier: str = "
     return model, rows
 
 
+def saved_scoring_model(spark: SparkSession, data_dir: str, classifier: str = "logistic_regression", served: DataFrame | None = None,
+                        model_path: str | None = None) -> tuple[training.ScoringModel, DataFrame]:
+    """The saved model and threshold for the applications of ``data_dir``, with the labelled rows it explains scores against.
+
+    ``model_path`` defaults to a fixed folder of the shared storage for each table folder and
+    classifier. Only where no model is saved yet, one is fitted and saved there.
+    """
+    tag = hashlib.sha1(f"{data_dir.rstrip('/')} {classifier}".encode()).hexdigest()[:12]
+    path = model_path or os.path.join(job_dir(spark, "scoring_model", tag), "model")
+    try:
+        model = training.ScoringModel.load(spark, path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        model, rows = fitted_scoring_model(spark, data_dir, classifier, served=served)
+        model.save(path)
+        return training.ScoringModel.load(spark, path), rows
+    return model, served_training_rows(spark, data_dir, served).cache()
+
+
 def fit_scoring_model(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                       classifier: str = "logistic_regression", sampling_method: str = "none") -> DataFrame:
     """Fit impute, scale, optional resampling and a classifier as one saved model with features and threshold.
@@ -245,13 +267,9 @@ def model_selection_experiment(spark: SparkSession, data_dir: str, out_dir: str
 
 
 def batch_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Score every unlabelled application: both class probabilities, predicted class and Accepted/Rejected.
-
-    The served features are computed once for all applications and shared by
-    the fit, the threshold choice and the scoring.
-    """
+    """Score every unlabelled application with the saved model: both class probabilities, predicted class and Accepted/Rejected."""
     served = serving_frame(spark, data_dir).cache()
-    model, rows = fitted_scoring_model(spark, data_dir, served=served)
+    model, rows = saved_scoring_model(spark, data_dir, served=served)
     scored = model.transform(unlabelled_rows(spark, data_dir, served)).select(
         KEY, "prob_0", "prob_1", "predicted_class", F.col("prediction_label").alias("prediction"),
         F.lit(model.threshold).alias("threshold"),
@@ -331,7 +349,7 @@ def explain_scores(spark: SparkSession, data_dir: str, classifier: str = "logist
     - so base_value plus their sum equals model_output for every application.
     """
     served = serving_frame(spark, data_dir).cache()
-    model, rows = fitted_scoring_model(spark, data_dir, classifier, served=served)
+    model, rows = saved_scoring_model(spark, data_dir, classifier, served=served)
     return explanation_projection(model, rows)(unlabelled_rows(spark, data_dir, served), [KEY])
 
 

@@ -50,7 +50,7 @@ def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and fully repeated rows of every raw table."""
-    parts = [profiling.duplicate_count(tb.read_table(spark, data_dir, t), t) for t in DUPLICATE_CHECK_TABLES]
+    parts = [profiling.duplicate_count(tb.read_raw(spark, data_dir, t), t) for t in DUPLICATE_CHECK_TABLES]
     return reduce(DataFrame.unionByName, parts)
 
 

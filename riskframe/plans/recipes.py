@@ -107,6 +107,11 @@ INSTALLMENT_SPEC = [
 CREDIT_CARD_STATS = ["min", "max", "mean", "sum", "var"]
 
 
+def application_inputs() -> set[str]:
+    """The application columns that :func:`application_derived` reads."""
+    return {"DAYS_BIRTH", "DAYS_EMPLOYED", *[c for _, num, den in APPLICATION_RATIOS for c in (num, den)]}
+
+
 def application_derived(apps: DataFrame) -> DataFrame:
     """Age made positive, employment sentinel flagged and nulled, and the five ratios; other columns kept."""
     days_birth = F.abs(F.col("DAYS_BIRTH"))
