@@ -3,7 +3,7 @@
 A text is the TF-IDF vector of its letter pairs and triples, scaled to length 1. The
 training texts of each language are clustered, and a text gets the language of the
 centroid with the highest cosine. A text that is far from every centroid, compared
-with the training texts of the nearest one, is rejected.
+with the training texts of that language, is rejected.
 
 The model is fitted on at most SAMPLE texts of each language, picked by a hash of
 their keys; languages are predicted for all texts, from the whole text.
@@ -25,9 +25,10 @@ from riskframe.sources.tables import read_raw
 # Training texts per language, and clusters that they form.
 SAMPLE = 400
 CLUSTERS = 4
+SMALLEST = 0.05
 FEATURES = 1 << 14
 UNDETERMINED = "und"
-# A text is rejected below this share of the cosine that all but 1 % of the training texts of its centroid reach.
+# A text is rejected below this share of the cosine that nearly all training texts of its language reach.
 NEAR_ENOUGH = 0.3
 # Texts turned into vectors at a time.
 _ROWS = 256
@@ -75,20 +76,21 @@ def _count_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def cluster(vectors: np.ndarray, clusters: int) -> np.ndarray:
-    """Group of each unit vector by spherical k-means, started from vectors far from each other."""
-    centres = [0]
-    near = vectors @ vectors[0]
-    while len(centres) < min(clusters, len(vectors)):
-        centres.append(int(near.argmin()))
-        near = np.maximum(near, vectors @ vectors[centres[-1]])
-    means = vectors[centres]
+    """Group of each unit vector by spherical k-means.
+
+    Starts from vectors at evenly spaced distances from the mean. Groups of less than
+    SMALLEST of all vectors are outliers, whose members join the nearest other group.
+    """
+    order = np.argsort(vectors @ vectors.mean(axis=0), kind="stable")
+    means = vectors[order[[int(len(order) * (i + 0.5) / clusters) for i in range(clusters)]]]
     group = np.full(len(vectors), -1)
     for _ in range(20):
         last, group = group, (vectors @ means.T).argmax(axis=1)
         if (group == last).all():
             break
         means = _unit(np.stack([vectors[group == i].sum(axis=0) if (group == i).any() else means[i] for i in range(len(means))]))
-    return group
+    large = np.flatnonzero(np.bincount(group, minlength=clusters) >= SMALLEST * len(vectors))
+    return large[(vectors @ means[large].T).argmax(axis=1)]
 
 
 def _fit_language(idf: np.ndarray, clusters: int):
@@ -109,10 +111,15 @@ def _fit_language(idf: np.ndarray, clusters: int):
 
 
 class LanguageModel:
-    """Centroids with their languages, the weight of each feature, and the least usual cosine of each centroid."""
+    """Centroids with their languages, the cosine below which each rejects, and the weight of each feature.
+
+    ``typical`` has the cosine that all but 1 % of each centroid's own training texts reach.
+    The centroid of a language's shortest texts has the lowest, which holds for all of them.
+    """
 
     def __init__(self, languages: list[str], centroids: np.ndarray, typical: np.ndarray, idf: np.ndarray):
-        self.languages, self.centroids, self.typical, self.idf = np.array(languages, object), centroids, typical, idf
+        self.languages, self.centroids, self.idf = np.array(languages, object), centroids, idf
+        self.least = np.array([NEAR_ENOUGH * min(t for o, t in zip(languages, typical) if o == own) for own in languages])
 
     def predict(self, texts: list[str | None]) -> pd.DataFrame:
         """Language, cosine and rejection of each text."""
@@ -126,7 +133,7 @@ class LanguageModel:
                 best = cosine.argmax(axis=1)
                 score[at] = np.clip(cosine.max(axis=1), 0, 1)
                 language[at] = self.languages[best]
-                rejected[at] = score[at] < NEAR_ENOUGH * self.typical[best]
+                rejected[at] = score[at] < self.least[best]
         return pd.DataFrame({"lang_pred": language, "score": score, "rejected": rejected})
 
 
