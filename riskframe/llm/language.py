@@ -2,8 +2,7 @@
 
 A text is the TF-IDF vector of its letter pairs and triples, scaled to length 1. The
 training texts of each language are clustered, and a text gets the language of the
-centroid with the highest cosine. A text that is far from every centroid, compared
-with the training texts of that language, is rejected.
+centroid with the highest cosine. A text that is far from every centroid is rejected.
 
 The model is fitted on at most SAMPLE texts of each language, picked by a hash of
 their keys; languages are predicted for all texts, from the whole text.
@@ -28,8 +27,9 @@ CLUSTERS = 4
 SMALLEST = 0.05
 FEATURES = 1 << 14
 UNDETERMINED = "und"
-# A text is rejected below this share of the cosine that nearly all training texts of its language reach.
-NEAR_ENOUGH = 0.3
+# A text is rejected below this cosine. Even texts of one or two words of a known language
+# lie above it, while texts in an unknown script stay below.
+NEAR_ENOUGH = 0.1
 # Texts turned into vectors at a time.
 _ROWS = 256
 # Letters hashed at a time, so that a very long text needs no more memory.
@@ -102,24 +102,17 @@ def _fit_language(idf: np.ndarray, clusters: int):
         group = cluster(vectors, clusters)
         out = []
         for g in np.unique(group):
-            members = vectors[group == g]
-            centroid = _unit(members.sum(axis=0, keepdims=True))[0]
-            out.append((rows["lang"].iloc[0], centroid, float(np.quantile(members @ centroid, 0.01))))
-        return pd.DataFrame(out, columns=["lang", "centroid", "typical"])
+            out.append((rows["lang"].iloc[0], _unit(vectors[group == g].sum(axis=0, keepdims=True))[0]))
+        return pd.DataFrame(out, columns=["lang", "centroid"])
 
     return run
 
 
 class LanguageModel:
-    """Centroids with their languages, the cosine below which each rejects, and the weight of each feature.
+    """Centroids with their languages, and the weight of each feature."""
 
-    ``typical`` has the cosine that all but 1 % of each centroid's own training texts reach.
-    The centroid of a language's shortest texts has the lowest, which holds for all of them.
-    """
-
-    def __init__(self, languages: list[str], centroids: np.ndarray, typical: np.ndarray, idf: np.ndarray):
+    def __init__(self, languages: list[str], centroids: np.ndarray, idf: np.ndarray):
         self.languages, self.centroids, self.idf = np.array(languages, object), centroids, idf
-        self.least = np.array([NEAR_ENOUGH * min(t for o, t in zip(languages, typical) if o == own) for own in languages])
 
     def predict(self, texts: list[str | None]) -> pd.DataFrame:
         """Language, cosine and rejection of each text."""
@@ -133,7 +126,7 @@ class LanguageModel:
                 best = cosine.argmax(axis=1)
                 score[at] = np.clip(cosine.max(axis=1), 0, 1)
                 language[at] = self.languages[best]
-                rejected[at] = score[at] < self.least[best]
+                rejected[at] = score[at] < NEAR_ENOUGH
         return pd.DataFrame({"lang_pred": language, "score": score, "rejected": rejected})
 
 
@@ -150,10 +143,10 @@ def fit_language_model(docs: DataFrame, key: str = "doc_id", text: str = "text",
     idf = np.ones(FEATURES, np.float32)
     for r in counted.select(F.explode("feature").alias("feature")).groupBy("feature").count().collect():
         idf[r["feature"]] = np.log((1 + n) / (1 + r["count"])) + 1
-    fitted = counted.groupBy("lang").applyInPandas(_fit_language(idf, clusters), "lang string, centroid array<float>, typical double")
+    fitted = counted.groupBy("lang").applyInPandas(_fit_language(idf, clusters), "lang string, centroid array<float>")
     rows = sorted(fitted.collect(), key=lambda r: (r["lang"], r["centroid"]))
     centroids = np.array([r["centroid"] for r in rows], np.float32).reshape(len(rows), FEATURES)
-    return LanguageModel([r["lang"] for r in rows], centroids, np.array([r["typical"] for r in rows]), idf)
+    return LanguageModel([r["lang"] for r in rows], centroids, idf)
 
 
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
