@@ -104,7 +104,7 @@ def expected_value(tree: Tree) -> float:
 
 
 def read_trees(spark: SparkSession, model, path: str) -> tuple[list[Tree], str]:
-    """Save a fitted forest or boosted-tree classifier below ``path`` and read its trees back.
+    """Save a fitted forest or boosted-tree classifier to the new folder ``path`` and read its trees back.
 
     Returns the trees and the kind ('boosted' or 'forest'). Leaf values are
     the regression output for boosted trees and the class-1 share for forests.
@@ -116,7 +116,7 @@ def read_trees(spark: SparkSession, model, path: str) -> tuple[list[Tree], str]:
         kind = "forest"
     else:
         raise ValueError(f"not a tree ensemble: {name}")
-    model.write().overwrite().save(path)
+    model.save(path)
     nodes = spark.read.parquet(os.path.join(path, "data")).select("treeID", "nodeData.*").collect()
     by_tree: dict[int, list] = {}
     for r in nodes:

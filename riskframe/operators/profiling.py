@@ -65,9 +65,8 @@ def degenerate_columns(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
 def missing_percentages(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Per column: missing count (NULL or NaN) and 100 * missing / rows, in one pass."""
     columns = list(columns or df.columns)
-    aggs = ["count(1) AS __rows"] + [f"count_if({missing_sql(df, c)}) AS {quoted(c + '__missing')}" for c in columns]
-    row = df.selectExpr(*aggs)
-    long = one_row_to_long(row, columns, ["missing"]).crossJoin(row.select(F.col("__rows").alias("rows")))
+    aggs = [a for c in columns for a in (f"count_if({missing_sql(df, c)}) AS {quoted(c + '__missing')}", f"count(1) AS {quoted(c + '__rows')}")]
+    long = one_row_to_long(df.selectExpr(*aggs), columns, ["missing", "rows"])
     pct = F.when(F.col("rows") > 0, F.col("missing") * 100.0 / F.col("rows"))
     return long.select("column_name", "missing", pct.alias("missing_pct"))
 

@@ -19,10 +19,13 @@ import itertools
 import json
 import os
 import random
+import time
+import uuid
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -85,21 +88,33 @@ class ScoringModel:
         return out.withColumn("prediction_label", F.when(cls == 1, F.lit("Rejected")).otherwise(F.lit("Accepted")))
 
     def save(self, path: str) -> None:
-        self.pipeline.write().overwrite().save(os.path.join(path, "pipeline"))
+        """Save the model below ``path``; an earlier one there stays, but ``load`` takes the latest."""
+        folder = f"pipeline-{uuid.uuid4().hex[:12]}"
+        self.pipeline.save(os.path.join(path, folder))
         meta = {
+            "pipeline": folder,
             "features": self.features, "threshold": self.threshold, "classifier": self.classifier,
             "fills": self.fills, "scaling": {k: list(v) for k, v in self.scaling.items()},
         }
         spark = SparkSession.getActiveSession()
-        spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").json(
+        spark.createDataFrame([(json.dumps(meta), time.time_ns())], "meta string, saved_at long").coalesce(1).write.mode("append").json(
             os.path.join(path, "meta")
         )
 
     @staticmethod
     def load(spark, path: str) -> "ScoringModel":
-        meta = json.loads(spark.read.json(os.path.join(path, "meta")).first()["meta"])
+        """The model last saved below ``path``; FileNotFoundError if none was saved there completely."""
+        try:
+            saved = spark.read.schema("meta string, saved_at long").json(os.path.join(path, "meta")).orderBy(F.col("saved_at").desc()).first()
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            saved = None
+        if saved is None:
+            raise FileNotFoundError(path)
+        meta = json.loads(saved["meta"])
         return ScoringModel(
-            PipelineModel.load(os.path.join(path, "pipeline")), meta["features"], meta["threshold"], meta["classifier"],
+            PipelineModel.load(os.path.join(path, meta["pipeline"])), meta["features"], meta["threshold"], meta["classifier"],
             meta["fills"], {k: tuple(v) for k, v in meta["scaling"].items()},
         )
 

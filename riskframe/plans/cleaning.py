@@ -180,8 +180,8 @@ def load_applications(spark: SparkSession, data_dir: str, out_dir: str | None =
     test = spark.read.schema(test_schema).parquet(tb.table_path(data_dir, tb.APPLICATION_TEST))
     accepted, quarantined = stack_with_quarantine(nan_to_null(train), nan_to_null(test))
     out_dir = out_dir or job_dir(spark, "load_applications")
-    accepted.write.mode("overwrite").parquet(os.path.join(out_dir, "applications"))
-    quarantined.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+    accepted.write.parquet(os.path.join(out_dir, "applications"))
+    quarantined.write.parquet(os.path.join(out_dir, "quarantine"))
     return spark.read.parquet(os.path.join(out_dir, "applications"))
 
 

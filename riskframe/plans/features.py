@@ -132,7 +132,7 @@ def serving_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 def serving_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the served feature table keyed by applicant and return it as written."""
     path = os.path.join(out_dir or job_dir(spark, "serving_features"), "serving_features")
-    serving_frame(spark, data_dir).write.mode("overwrite").parquet(path)
+    serving_frame(spark, data_dir).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -186,7 +186,7 @@ def feature_matrix_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_feature_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole preparation job: build the wide feature matrix, write it as Parquet and return it as written."""
     path = os.path.join(out_dir or job_dir(spark, "build_feature_matrix"), "feature_matrix")
-    feature_matrix_frame(spark, data_dir).write.mode("overwrite").parquet(path)
+    feature_matrix_frame(spark, data_dir).write.parquet(path)
     return spark.read.parquet(path)
 
 

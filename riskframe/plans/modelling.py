@@ -8,7 +8,6 @@ import os
 import uuid
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -65,15 +64,15 @@ def oof_boosting(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     scored, imps = _fold_scores(spark, data, feats)
     out_dir = out_dir or job_dir(spark, "oof_boosting")
     path = os.path.join(out_dir, "scores")
-    scored.write.mode("overwrite").parquet(path)
+    scored.write.parquet(path)
     result = spark.read.parquet(path)
-    spark.createDataFrame(imps, "feature string, importance double, fold int").write.mode("overwrite").parquet(
+    spark.createDataFrame(imps, "feature string, importance double, fold int").write.parquet(
         os.path.join(out_dir, "importances")
     )
     both = result.withColumn("group", F.col("fold")).unionByName(result.withColumn("group", F.lit(0)))
-    metrics.exact_auc(both, "score", "label", ["group"]).withColumnRenamed("group", "fold").write.mode(
-        "overwrite"
-    ).parquet(os.path.join(out_dir, "auc"))
+    metrics.exact_auc(both, "score", "label", ["group"]).withColumnRenamed("group", "fold").write.parquet(
+        os.path.join(out_dir, "auc")
+    )
     return result.select(KEY, F.col("label").alias(LABEL), "fold", "score")
 
 
@@ -134,9 +133,7 @@ def saved_scoring_model(spark: SparkSession, data_dir: str, classifier: str = "l
     path = model_path or os.path.join(job_dir(spark, "scoring_model", tag), "model")
     try:
         model = training.ScoringModel.load(spark, path)
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
+    except FileNotFoundError:
         model, rows = fitted_scoring_model(spark, data_dir, classifier, served=served)
         model.save(path)
         return training.ScoringModel.load(spark, path), rows
@@ -165,16 +162,22 @@ def fit_scoring_model(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def tune(spark: SparkSession, data_dir: str, classifier: str = "logistic_regression", search_type: str = "grid",
-         scoring_metric: str = "custom_cost", cv_folds: int = 3) -> DataFrame:
-    """Cross-validated search of the classifier's grid on business cost; the best candidate is refitted."""
+         scoring_metric: str = "custom_cost", cv_folds: int = 3, out_dir: str | None = None) -> DataFrame:
+    """Cross-validated search of the classifier's grid on business cost.
+
+    The best candidate is refitted on all rows and saved below ``out_dir``; its row names
+    the folder in ``model_path``, from which scoring jobs can load it.
+    """
     rows = served_training_rows(spark, data_dir).cache()
-    results, _ = training.cross_validated_search(
+    results, best = training.cross_validated_search(
         rows, KEY, SERVED_FEATURES, classifier, GRIDS[classifier], search_type, scoring_metric, cv_folds=cv_folds
     )
     rows.unpersist()
+    path = os.path.join(out_dir or job_dir(spark, "tune"), "model")
+    best.save(path)
     return spark.createDataFrame(
-        [(classifier, r["candidate"], r["params"], scoring_metric, r["mean_score"], r["is_best"]) for r in results],
-        "classifier string, candidate int, params string, scoring_metric string, mean_score double, is_best boolean",
+        [(classifier, r["candidate"], r["params"], scoring_metric, r["mean_score"], r["is_best"], path if r["is_best"] else None) for r in results],
+        "classifier string, candidate int, params string, scoring_metric string, mean_score double, is_best boolean, model_path string",
     )
 
 
@@ -275,7 +278,7 @@ def batch_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None
         F.lit(model.threshold).alias("threshold"),
     )
     path = os.path.join(out_dir or job_dir(spark, "batch_scoring"), "scores")
-    scored.write.mode("overwrite").parquet(path)
+    scored.write.parquet(path)
     rows.unpersist()
     served.unpersist()
     return spark.read.parquet(path)
@@ -364,7 +367,7 @@ def select_features(spark: SparkSession, data_dir: str, out_dir: str | None = No
     rank and the step that removed it (NULL when selected).
     """
     path = os.path.join(out_dir or job_dir(spark, "select_features"), "feature_matrix")
-    feature_matrix_frame(spark, data_dir).write.mode("overwrite").parquet(path)
+    feature_matrix_frame(spark, data_dir).write.parquet(path)
     matrix = spark.read.parquet(path).filter(F.col(LABEL).isNotNull())
     sparse = profiling.sparse_columns(matrix, sparse_threshold)
     dense = [r["column_name"] for r in sparse.filter("kept").collect() if r["column_name"] not in (KEY, LABEL)]

@@ -186,20 +186,19 @@ SELECT row_num, "Row", "Description" FROM column_descriptions WHERE "Table" = 'b
 def orphan_child_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of each history table whose parent key is NULL or absent from the parent table.
 
-    Each check is a left anti-join against the parent's distinct keys: the
-    parent side is a key set (shuffled once, or broadcast by AQE when small),
-    and the child rows stream through without being collected anywhere.
+    Child rows are counted per key before they meet the parent's keys, so a key
+    that holds a large share of a table costs one row, and one read gives both totals.
     """
     parts = []
     for child, key, parents in REFERENCES:
-        rows = tb.read_raw(spark, data_dir, child).select(key)
+        per_key = tb.read_raw(spark, data_dir, child).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
         parent_keys = reduce(
             DataFrame.unionByName, [tb.read_raw(spark, data_dir, p).select(key) for p in parents]
-        ).filter(F.col(key).isNotNull()).distinct()
-        orphans = rows.join(parent_keys, key, "left_anti")
-        total = rows.agg(F.count(F.lit(1)).alias("rows"))
-        bad = orphans.agg(F.count(F.lit(1)).alias("orphan_rows"))
-        parts.append(total.crossJoin(bad).select(F.lit(child).alias("table_name"), F.lit(key).alias("key_column"), "rows", "orphan_rows"))
+        ).filter(F.col(key).isNotNull()).distinct().withColumn("known", F.lit(True))
+        total = lambda n: F.coalesce(F.sum(n), F.lit(0)).cast("bigint")
+        parts.append(per_key.join(parent_keys, key, "left").agg(
+            F.lit(child).alias("table_name"), F.lit(key).alias("key_column"), total("n").alias("rows"),
+            total(F.when(F.col("known").isNull(), F.col("n"))).alias("orphan_rows")))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -87,3 +87,29 @@ def test_feature_matrix_missing_matches_the_matrix(spark, sf_dir):
     for c in matrix.columns:
         assert out[c]["missing"] == int(matrix[c].isna().sum()), c
         assert out[c]["missing_pct"] == pytest.approx(100.0 * matrix[c].isna().sum() / len(matrix))
+
+
+def test_tuned_model_can_be_loaded_and_saved_again(spark, sf_dir, tmp_path):
+    results = modelling.tune(spark, sf_dir, cv_folds=2, out_dir=str(tmp_path / "tuned")).collect()
+    (best,) = [r for r in results if r["is_best"]]
+    assert all(r["model_path"] is None for r in results if not r["is_best"])
+    model = training.ScoringModel.load(spark, best["model_path"])
+    assert model.classifier == "logistic_regression"
+    model.threshold = 0.125
+    model.save(best["model_path"])
+    assert training.ScoringModel.load(spark, best["model_path"]).threshold == 0.125
+    with pytest.raises(FileNotFoundError):
+        training.ScoringModel.load(spark, str(tmp_path / "nothing"))
+
+
+def test_models_with_similar_names_are_all_compared(spark):
+    from riskframe.plans import tracking
+
+    runs = spark.createDataFrame(
+        [("p", None, "model_selection", 1), ("a", "p", "Random Forest", 2), ("b", "p", "random forest", 3), ("c", "p", "random forest", 4)],
+        "run_id string, parent_run_id string, run_name string, start_time long")
+    logged = spark.createDataFrame(
+        [(r, "test_accuracy", v, 0, 0) for r, v in (("a", 0.5), ("b", 0.6), ("c", 0.7))],
+        "run_id string, metric string, value double, step long, logged_at long")
+    out = tracking.compare_models(runs, logged).collect()
+    assert sorted((r["model"], r["test_accuracy"]) for r in out) == [("Random Forest", 0.5), ("random forest", 0.7)]
