@@ -9,13 +9,14 @@ shared storage before the next one reads it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskframe.llm import exact_dedup, language, mixing, near_dedup, packing
 from riskframe.session import written
 
 
 def _without(docs: DataFrame, judged: DataFrame) -> DataFrame:
-    """The documents but those that are judged not to be kept."""
+    """The documents but those that are judged not to be kept; one without an id cannot be named and stays."""
     return docs.join(judged.where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
@@ -26,8 +27,13 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of identical texts."""
-    return _without(docs, exact_dedup.duplicate_groups(docs))
+    """Keep one document of each group of identical texts, also where whole rows are repeated."""
+    kept = _without(docs, exact_dedup.duplicate_groups(docs))
+    repeated = docs.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("_id"))
+    if repeated.isEmpty():
+        return kept
+    again = F.col("doc_id").eqNullSafe(F.col("_id"))
+    return kept.join(repeated, again, "left_anti").unionByName(kept.join(repeated, again, "left_semi").dropDuplicates(["text"]))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
