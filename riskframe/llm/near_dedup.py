@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from riskframe.llm.words import shingle_set
+from riskframe.llm.words import in_parts, shingle_set
 from riskframe.session import written
 from riskframe.sources.tables import read_raw
 
@@ -68,7 +68,7 @@ def band_keys(signature: np.ndarray) -> np.ndarray:
 
 def _signatures(width: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_parts(batches):
             sets = [shingle_set(t, width) for t in batch["text"]]
             yield pd.DataFrame({
                 "id": batch["id"],

@@ -2,12 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pandas as pd
 from xxhash import xxh3_64_intdigest
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
+# Rows whose words or tokens a task holds at a time.
+PART_ROWS = 256
+
+
+def in_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of ``batches`` in frames of at most PART_ROWS rows."""
+    for batch in batches:
+        for first in range(0, len(batch), PART_ROWS):
+            yield batch.iloc[first : first + PART_ROWS]
+
+
 def split_words(text: str | None, lower: bool = False) -> list[bytes]:
     """The runs of characters other than ASCII white space, in UTF-8; ``lower`` turns A-Z into a-z."""
     if not text:
