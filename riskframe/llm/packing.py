@@ -25,13 +25,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskframe.llm.words import in_parts
 from riskframe.session import written
 from riskframe.sources.tables import read_raw
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 # Words whose ids a task remembers; later new words are encoded whenever they occur.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 200_000
 # Pieces of one length that are numbered by one task.
 NUMBERED_TOGETHER = 100_000
 
@@ -76,10 +77,10 @@ class WordEncoder:
                 coded.append(codes)
                 missing.update(w for w, c in zip(words, codes) if c is None)
             new = self._encode(list(missing))
-            for words, codes in zip(split, coded):
-                yield np.frombuffer(b"".join([new[w] if c is None else c for w, c in zip(words, codes)]), "<u4")
             if len(self._known) + len(new) <= KNOWN_WORDS:
                 self._known |= new
+            for words, codes in zip(split, coded):
+                yield np.frombuffer(b"".join([new[w] if c is None else c for w, c in zip(words, codes)]), "<u4")
 
 
 @cache
@@ -91,7 +92,7 @@ def _encoder(path: str) -> WordEncoder:
 def _pieces(path: str, capacity: int, end_id: int, keep_ids: bool):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(path)
-        for batch in batches:
+        for batch in in_parts(batches):
             rows = []
             for key, ids in zip(batch["id"], encoder.encode([t or "" for t in batch["text"]])):
                 ids = np.append(ids, np.uint32(end_id)).astype("<u4")
