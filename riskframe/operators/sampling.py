@@ -7,15 +7,24 @@ any cluster and after any executor loss.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.feature import Bucketizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import uniform_hash
 from riskframe.operators.ordering import hash_positions
+from riskframe.session import written
 
+# Points compared with each other in the search over many dimensions, sorted orders that
+# it goes through, and points that one of its tasks handles.
+RUN_POINTS = 512
+ORDERINGS = 8
+POINTS_PER_TASK = 20_000
 UNDER_SALT = "under:42:"
 # Sub-groups a site of identical points is split into before its ids are listed.
 SALTS = 64
@@ -136,6 +145,118 @@ def nearest_neighbours(points: DataFrame, key: str, features: Sequence[str], k:
     return per_point.select(F.col("id").alias(key), F.slice(nb, 1, k).alias("neighbours"))
 
 
+def _placed(orderings: int, dimensions: int, bits: int, seed: int):
+    """Emit every point once per ordering, with its cell (sides of random hyperplanes) and place along a line."""
+    rng = np.random.default_rng(seed)
+    planes = rng.normal(size=(orderings, dimensions, bits))
+    lines = rng.normal(size=(orderings, dimensions))
+    powers = 2 ** np.arange(bits, dtype=np.int64)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                at = np.stack(batch["at"].to_list())
+                for i in range(orderings):
+                    yield batch.assign(ordering=i, cell=(at @ planes[i] > 0) @ powers, place=at @ lines[i])
+
+    return run
+
+
+def _nearest_in_runs(k: int):
+    """Compare points that follow each other in one ordering, RUN_POINTS or fewer at a time."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for _, points in batch.groupby("ordering", sort=False):
+                ids, at = points["id"].to_numpy(), np.stack(points["at"].to_list())
+                for part in np.array_split(np.arange(len(ids)), -(-len(ids) // RUN_POINTS)):
+                    x, near = at[part], min(k, len(part) - 1)
+                    if near < 1:
+                        continue
+                    squares = (x * x).sum(axis=1)
+                    apart = squares[:, None] + squares[None, :] - 2 * x @ x.T
+                    np.fill_diagonal(apart, np.inf)
+                    nearest = np.argpartition(apart, near - 1, axis=1)[:, :near]
+                    dist = np.sqrt(((x[nearest] - x[:, None, :]) ** 2).sum(axis=2))
+                    yield pd.DataFrame({"id": np.repeat(ids[part], near), "other": ids[part][nearest].ravel(), "dist": dist.ravel()})
+
+    return run
+
+
+def near_neighbours(points: DataFrame, key: str, vector: str, k: int = 5, seed: int = 42) -> DataFrame:
+    """Up to k near other points by Euclidean distance, in any number of dimensions.
+
+    An exact search compares nearly all points once there are many dimensions. Here
+    the points are sorted ORDERINGS times, by the side of random hyperplanes on which
+    they lie and then along a random line, and each is compared with those around it.
+    So a dense cluster or many equal points cost no more than others. Up to
+    RUN_POINTS points the result is exact; beyond, some neighbours are only near
+    ones. ``vector`` is an array around zero, such as standardised features. Returns
+    (key, neighbours) like ``nearest_neighbours``.
+    """
+    pts = points.select(F.col(key).alias("id"), F.col(vector).alias("at"))
+    kind = pts.schema["id"].dataType.simpleString()
+    n, first = pts.count(), pts.first()
+    dimensions = len(first["at"]) if first else 1
+    bits = min(30, max(1, math.ceil(math.log2(max(1, n) / RUN_POINTS))))
+    placed = pts.mapInPandas(_placed(ORDERINGS, dimensions, bits, seed), f"id {kind}, at array<double>, ordering int, cell long, place double")
+    order = ["ordering", "cell", "place", "id"]
+    parts = -(-max(1, n) * ORDERINGS // POINTS_PER_TASK)
+    runs = placed.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    found = runs.mapInPandas(_nearest_in_runs(k), f"id {kind}, other {kind}, dist double")
+    near = F.array_sort(F.collect_set(F.struct("dist", F.col("other").alias("id"))))
+    return found.groupBy(F.col("id").alias(key)).agg(F.slice(near, 1, k).alias("neighbours"))
+
+
+def synthetic_rows(counts: dict, minority: int, strategy: float | dict) -> int:
+    """Rows to add to the minority class.
+
+    A number is the wanted ratio of the minority to all other rows; a dict {class: count}
+    names the wanted number of rows. Never negative.
+    """
+    n1 = counts.get(minority, 0)
+    if isinstance(strategy, dict):
+        return max(int(strategy.get(minority, n1)) - n1, 0)
+    return max(math.floor(strategy * sum(c for v, c in counts.items() if v != minority) + 1e-9) - n1, 0)
+
+
+def _draws(bases: DataFrame, key: str, m: int, n: int, salt: str) -> DataFrame:
+    """``m`` draws of a base row, one of its neighbours and a gap: (id, key, _nb, u).
+
+    Draw j uses the base at position j mod n, so every one of the n bases gets
+    floor(m / n) draws and the first m mod n bases one more. Draws come from a
+    partitioned range joined to their base, so the work spreads over all tasks
+    however few minority rows there are.
+    """
+    draws = bases.sparkSession.range(m).withColumn("_pos", F.col("id") % F.lit(n)).join(bases, "_pos")
+    tag = F.col("id").cast("string")
+    pick = F.floor(uniform_hash(f"{salt}nb:", tag) * F.size("neighbours")).cast("int")
+    return draws.select("id", key, F.element_at("neighbours", pick + 1)["id"].alias("_nb"), uniform_hash(f"{salt}gap:", tag).alias("u"))
+
+
+def smote_vectors(df: DataFrame, key: str, label: str, vector: str = "features", minority: int = 1, strategy: float | dict = 1.0,
+                  k: int = 5, seed: int = 42) -> DataFrame:
+    """Synthetic minority rows in any number of dimensions: (base_id, neighbour_id, u, ``vector`` as an array).
+
+    ``vector`` is a column of MLlib vectors without missing values, standardised; ``strategy``
+    is read by ``synthetic_rows``. Neighbours come from ``near_neighbours``, all else is as in ``smote``.
+    """
+    spark = df.sparkSession
+    counts = {r[label]: r["count"] for r in df.groupBy(label).count().collect()}
+    m = synthetic_rows(counts, minority, strategy)
+    if m == 0 or counts.get(minority, 0) < 2:
+        kind = df.schema[key].dataType.simpleString()
+        return spark.createDataFrame([], f"base_id {kind}, neighbour_id {kind}, u double, {vector} array<double>")
+    points = written(spark, df.where(F.col(label) == F.lit(minority)).select(key, vector_to_array(vector).alias("at")), "smote_points")
+    near = written(spark, near_neighbours(points, key, "at", k, seed), "smote_neighbours")
+    n, salt = near.count(), f"smote:{seed}:"
+    bases = hash_positions(near, key, salt, rows=n, pos_col="_pos")
+    partner = points.select(F.col(key).alias("_nb"), F.col("at").alias("_to"))
+    drawn = _draws(bases, key, m, n, salt).join(points, key).join(partner, "_nb")
+    between = F.zip_with("at", "_to", lambda a, b: a + F.col("u") * (b - a))
+    return drawn.select(F.col(key).alias("base_id"), F.col("_nb").alias("neighbour_id"), "u", between.alias(vector))
+
+
 def smote(
     df: DataFrame,
     key: str,
@@ -144,37 +265,28 @@ def smote(
     minority: int = 1,
     k: int = 5,
     seed: int = 42,
+    strategy: float | dict = 1.0,
 ) -> DataFrame:
-    """Synthetic minority rows base + u * (neighbour - base), enough to match the majority count.
+    """Synthetic minority rows base + u * (neighbour - base) on two features, by default enough to match the majority count.
 
-    Exactly max(n_majority - n_minority, 0) rows are produced. Each minority
-    row in seeded-hash order receives floor(m / n1) rows, and the first
-    m mod n1 one more; the neighbour (among the k nearest) and u come from
-    seeded hashes of the draw number, so the output is repeatable for a seed.
+    Exactly ``synthetic_rows`` rows are produced. Each minority row in
+    seeded-hash order receives floor(m / n1) rows, and the first m mod n1 one
+    more; the neighbour (among the k nearest) and u come from seeded hashes of
+    the draw number, so the output is repeatable for a seed.
     """
     salt = f"smote:{seed}:"
     rows = df.filter(F.col(label).isNotNull() & F.col(features[0]).isNotNull() & F.col(features[1]).isNotNull())
     counts = {r[label]: r["c"] for r in rows.groupBy(label).agg(F.count(F.lit(1)).alias("c")).collect()}
     n1 = counts.get(minority, 0)
-    n0 = sum(c for v, c in counts.items() if v != minority)
-    m = max(n0 - n1, 0)
+    m = synthetic_rows(counts, minority, strategy)
     schema = f"base_id long, neighbour_id long, u double, {features[0]} double, {features[1]} double"
     if m == 0 or n1 < 2:
         return df.sparkSession.createDataFrame([], schema)
     mins = rows.filter(F.col(label) == F.lit(minority)).select(key, *features)
     nbrs = nearest_neighbours(mins, key, features, k)
     bases = hash_positions(mins, key, salt).join(nbrs, key).select(F.col("pos").alias("_pos"), key, "neighbours")
-    # Draw j uses the minority row at position j mod n1, so every row gets
-    # floor(m / n1) draws and the first m mod n1 rows one more. Draws come
-    # from a partitioned range joined to their base, so the work spreads over
-    # all tasks however few minority rows there are.
-    draws = df.sparkSession.range(m).withColumn("_pos", F.col("id") % F.lit(n1))
-    draws = draws.join(bases, "_pos")
-    tag = F.col("id").cast("string")
-    pick = F.floor(uniform_hash(f"{salt}nb:", tag) * F.size("neighbours")).cast("int")
-    draws = draws.withColumn("_nb", F.element_at("neighbours", pick + 1)["id"]).withColumn("u", uniform_hash(f"{salt}gap:", tag))
     partner = mins.select(F.col(key).alias("_nb"), *[F.col(f).alias(f"_n_{f}") for f in features])
     base_vals = mins.select(key, *features)
-    out = draws.select("id", key, "_nb", "u").join(base_vals, key).join(partner, "_nb")
+    out = _draws(bases, key, m, n1, salt).join(base_vals, key).join(partner, "_nb")
     vals = [(F.col(f) + F.col("u") * (F.col(f"_n_{f}") - F.col(f))).alias(f) for f in features]
     return out.select(F.col(key).alias("base_id"), F.col("_nb").alias("neighbour_id"), "u", *vals)

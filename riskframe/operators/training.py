@@ -29,7 +29,7 @@ from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -119,22 +119,23 @@ class ScoringModel:
         )
 
 
-def resample(train: DataFrame, key: str, method: str, features: Sequence[str], ratio: float = 1.0, seed: int = 42) -> DataFrame:
-    """Training rows after the sampling method; 'class_weight' adds balancing weights instead."""
+def resample(vectors: DataFrame, key: str, method: str, strategy: float | dict = 1.0, seed: int = 42) -> DataFrame:
+    """Preprocessed training rows after the sampling method; 'class_weight' adds balancing weights instead.
+
+    ``strategy`` is the wanted ratio of the minority to the majority, or a number of rows per class.
+    """
     if method not in SAMPLING_METHODS:
         raise ValueError(f"unknown sampling method {method!r}; expected one of {SAMPLING_METHODS}")
     if method == "undersample":
-        return sampling.undersample(train, key, "label", ratio)
+        return sampling.undersample(vectors, key, "label", strategy)
     if method == "smote":
-        if len(features) != 2:
-            raise ValueError("SMOTE here interpolates on exactly two features")
-        synth = sampling.smote(train, key, "label", features, minority=1, seed=seed)
-        synth = synth.select(F.col("base_id").alias(key), F.lit(1).alias("label"), *features)
-        return train.select(key, "label", *features).unionByName(synth)
+        synth = sampling.smote_vectors(vectors, key, "label", FEATURES_COL, strategy=strategy, seed=seed)
+        synth = synth.select(F.lit(1).alias("label"), array_to_vector(FEATURES_COL).alias(FEATURES_COL))
+        return vectors.select("label", FEATURES_COL).unionByName(synth)
     if method == "class_weight":
-        w = sampling.class_weights(train, "label").select("label", F.col("weight").alias(WEIGHT_COL))
-        return train.join(F.broadcast(w), "label")
-    return train
+        w = sampling.class_weights(vectors, "label").select("label", F.col("weight").alias(WEIGHT_COL))
+        return vectors.join(F.broadcast(w), "label")
+    return vectors
 
 
 def fit_fill_values_fast(train: DataFrame, features: Sequence[str], strategy: str) -> dict[str, float]:
@@ -166,6 +167,7 @@ def fit_scoring_model(
     threshold: float = 0.5,
     seed: int = 42,
     prep=None,
+    sampling_strategy: float | dict = 1.0,
 ) -> ScoringModel:
     """Fit fill values and scaling on ``train`` (columns key, label, features), resample, fit the classifier.
 
@@ -174,10 +176,8 @@ def fit_scoring_model(
     """
     features = list(features)
     prep_model, fills, scaling = prep or fit_preprocessing(train, features, fill_strategy)
-    resampled = resample(train, key, sampling_method, features, seed=seed)
     est = make_classifier(classifier, params, weighted=sampling_method == "class_weight", seed=seed)
-    vectors = prep_model.transform(resampled)
-    clf = est.fit(vectors)
+    clf = est.fit(resample(prep_model.transform(train), key, sampling_method, sampling_strategy, seed))
     pipeline = PipelineModel(stages=list(prep_model.stages) + [clf])
     return ScoringModel(pipeline, features, threshold, classifier, fills, scaling)
 
@@ -285,6 +285,7 @@ def cross_validated_search(
     sampling_method: str = "none",
     seed: int = 42,
     parallelism: int = 6,
+    sampling_strategy: float | dict = 1.0,
 ) -> tuple[list[dict], ScoringModel]:
     """Score every candidate by cross-validation on seeded-hash folds, then refit the best on all rows.
 
@@ -304,7 +305,8 @@ def cross_validated_search(
     def run(job):
         i, params, f = job
         fold_train, prep = preps[f]
-        model = fit_scoring_model(fold_train, key, features, classifier, params, sampling_method, seed=seed, prep=prep)
+        model = fit_scoring_model(fold_train, key, features, classifier, params, sampling_method, seed=seed, prep=prep,
+                                  sampling_strategy=sampling_strategy)
         pred = model.transform(folded.filter(F.col("fold") == f))
         v = score_predictions(pred, scoring_metric, beta=beta).first()["value"]
         return i, f, v
@@ -323,6 +325,7 @@ def cross_validated_search(
     best = min(ok, key=lambda r: (sign * r["mean_score"], r["candidate"])) if ok else results[0]
     for r in results:
         r["is_best"] = r["candidate"] == best["candidate"]
-    final = fit_scoring_model(train, key, features, classifier, json.loads(best["params"]), sampling_method, seed=seed)
+    final = fit_scoring_model(train, key, features, classifier, json.loads(best["params"]), sampling_method, seed=seed,
+                              sampling_strategy=sampling_strategy)
     folded.unpersist()
     return results, final

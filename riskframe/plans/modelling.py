@@ -113,11 +113,12 @@ def cost_optimal_threshold(model: training.ScoringModel, rows: DataFrame) -> flo
 
 
 def fitted_scoring_model(spark: SparkSession, data_dir: str, classifier: str = "logistic_regression",
-                         sampling_method: str = "none", served: DataFrame | None = None
+                         sampling_method: str = "none", served: DataFrame | None = None, sampling_strategy: float | dict = 1.0
                          ) -> tuple[training.ScoringModel, DataFrame]:
     """Fit the served model on all labelled rows and tune its threshold on their scores."""
     rows = served_training_rows(spark, data_dir, served).cache()
-    model = training.fit_scoring_model(rows, KEY, SERVED_FEATURES, classifier, sampling_method=sampling_method)
+    model = training.fit_scoring_model(rows, KEY, SERVED_FEATURES, classifier, sampling_method=sampling_method,
+                                       sampling_strategy=sampling_strategy)
     model.threshold = cost_optimal_threshold(model, rows)
     return model, rows
 
@@ -141,13 +142,14 @@ def saved_scoring_model(spark: SparkSession, data_dir: str, classifier: str = "l
 
 
 def fit_scoring_model(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                      classifier: str = "logistic_regression", sampling_method: str = "none") -> DataFrame:
+                      classifier: str = "logistic_regression", sampling_method: str = "none",
+                      sampling_strategy: float | dict = 1.0) -> DataFrame:
     """Fit impute, scale, optional resampling and a classifier as one saved model with features and threshold.
 
     Returns one summary row: where the model is saved, its classifier,
     threshold, feature count, training rows and training AUC.
     """
-    model, rows = fitted_scoring_model(spark, data_dir, classifier, sampling_method)
+    model, rows = fitted_scoring_model(spark, data_dir, classifier, sampling_method, sampling_strategy=sampling_strategy)
     path = os.path.join(out_dir or job_dir(spark, "fit_scoring_model"), "model")
     model.save(path)
     reloaded = training.ScoringModel.load(spark, path)
@@ -186,13 +188,13 @@ REPORTED = ["accuracy", "precision", "recall", "specificity", "f1", "fbeta", "cu
 
 def evaluate_model(spark: SparkSession, rows: DataFrame, classifier: str, optim_threshold: bool = True,
                    scoring_metric: str = "custom_cost", beta: float = 2.0, sampling_method: str = "none",
-                   cv_folds: int = 3) -> list[tuple[str, float]]:
+                   cv_folds: int = 3, sampling_strategy: float | dict = 1.0) -> list[tuple[str, float]]:
     """Tune on the training split, optionally pick the cost-optimal threshold on training scores, report test metrics."""
     train = rows.filter(F.col("split") == "train").drop("split").cache()
     test = rows.filter(F.col("split") == "test").drop("split")
     _, model = training.cross_validated_search(
         train, KEY, SERVED_FEATURES, classifier, GRIDS[classifier], "grid", scoring_metric, beta,
-        cv_folds=cv_folds, sampling_method=sampling_method,
+        cv_folds=cv_folds, sampling_method=sampling_method, sampling_strategy=sampling_strategy,
     )
     model.threshold = cost_optimal_threshold(model, train) if optim_threshold else 0.5
     predicted = (F.col("prob_1") >= F.lit(model.threshold)) if optim_threshold else (F.col("prob_1") > F.lit(0.5))
@@ -233,7 +235,8 @@ def train_and_evaluate(spark: SparkSession, data_dir: str, classifier: str = "lo
 
 def model_selection_experiment(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                models: Sequence[str] = ("logistic_regression", "random_forest", "boosted_trees"),
-                               sampling_method: str = "none", scoring_metric: str = "custom_cost") -> DataFrame:
+                               sampling_method: str = "none", scoring_metric: str = "custom_cost",
+                               sampling_strategy: float | dict = 1.0) -> DataFrame:
     """Tune every model under one run configuration, evaluate on the held-out split and log metrics.
 
     The run is appended to tracking tables (experiment_runs, run_metrics)
@@ -245,7 +248,8 @@ def model_selection_experiment(spark: SparkSession, data_dir: str, out_dir: str
     parent_id = uuid.uuid4().hex
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     # The parent run carries the configuration; children (one per model) carry none.
-    config = ("model_selection", scoring_metric, "grid", sampling_method, "auto", 2.0, metrics.FP_WEIGHT,
+    config = ("model_selection", scoring_metric, "grid", sampling_method,
+              "auto" if sampling_strategy == 1.0 else str(sampling_strategy), 2.0, metrics.FP_WEIGHT,
               metrics.FN_WEIGHT, True, False)
     runs = [(parent_id, None, "credit_scoring", parent_name, now, "FINISHED", *config)]
     logged = []
@@ -253,7 +257,7 @@ def model_selection_experiment(spark: SparkSession, data_dir: str, out_dir: str
         run_id = uuid.uuid4().hex
         runs.append((run_id, parent_id, "credit_scoring", name, now, "FINISHED", *([None] * len(config))))
         for metric, value in evaluate_model(spark, rows, name, sampling_method=sampling_method,
-                                            scoring_metric=scoring_metric, cv_folds=2):
+                                            scoring_metric=scoring_metric, cv_folds=2, sampling_strategy=sampling_strategy):
             logged.append((run_id, metric, None if value is None else float(value), 0, now))
     rows.unpersist()
     out_dir = out_dir or job_dir(spark, "model_selection_experiment")

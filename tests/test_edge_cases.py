@@ -97,6 +97,15 @@ def test_pairwise_complete_correlation(spark):
     assert wide[("x", "y")] == pytest.approx(1.0) and wide[("y", "c")] is None
 
 
+def test_correlation_of_rows_far_from_the_mean(spark):
+    # y is known only for 50 rows that lie close together, far from the mean of x.
+    rows = [(float(i), None, 7.0) for i in range(1000)] + [(1e9 + i / 100, 2.0 * i, 7.0) for i in range(50)]
+    df = spark.createDataFrame(rows, "x double, y double, c double")
+    wide = {(r["feature_a"], r["feature_b"]): (r["corr"], r["n"]) for r in correlation.pair_correlations_wide(df, ["x", "y", "c"]).collect()}
+    assert wide[("x", "y")] == (pytest.approx(1.0, abs=1e-6), 50)
+    assert wide[("x", "c")] == (None, 1050) and wide[("y", "c")] == (None, 50)
+
+
 def test_pruning_is_not_greedy(spark):
     imp = spark.createDataFrame([("A", 3.0), ("B", 2.0), ("C", 1.0)], "feature string, importance double")
     pairs = spark.createDataFrame([("A", "B"), ("B", "C")], "feature_a string, feature_b string")

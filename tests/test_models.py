@@ -44,6 +44,16 @@ def test_planted_signal_is_learned(spark, served_model):
     assert auc > 0.7
 
 
+def test_synthetic_rows_help_the_served_model(spark, served_model):
+    _, rows = served_model
+    model = training.fit_scoring_model(rows, "SK_ID_CURR", modelling.SERVED_FEATURES, sampling_method="smote", sampling_strategy=0.5)
+    scored = model.transform(rows)
+    assert metrics.exact_auc(scored, "prob_1", "label").first()["auc"] > 0.7
+    # With half as many defaulters as others in training, scores are centred far above the real default rate.
+    mean, rate = scored.agg(F.avg("prob_1"), F.avg("label")).first()
+    assert mean > 1.5 * rate
+
+
 def test_out_of_fold_scores_cover_each_applicant_once(spark, sf_dir):
     scored = modelling.oof_boosting(spark, sf_dir)
     folds = preparation.assign_folds(spark, sf_dir).select("SK_ID_CURR", F.col("fold").alias("expected"))

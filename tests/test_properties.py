@@ -7,6 +7,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from riskframe.operators import metrics, ordering, preparation, profiling, quantiles, sampling
@@ -113,6 +114,37 @@ def test_smote_rows_lie_on_segments(spark):
     assert sorted(map(tuple, again)) == sorted(map(tuple, synth))
 
 
+def _vectors(spark, at, labels):
+    return spark.createDataFrame([(i, int(y), Vectors.dense(v)) for i, (v, y) in enumerate(zip(at, labels))], ["k", "y", "features"])
+
+
+@pytest.mark.parametrize("strategy, expected", [(1.0, 180), (0.5, 60), ({1: 100}, 40), (0.1, 0)])
+def test_smote_in_many_dimensions(spark, strategy, expected):
+    at = np.random.default_rng(23).normal(size=(300, 7))
+    df = _vectors(spark, at, np.arange(300) % 5 == 0)
+    synth = sampling.smote_vectors(df, "k", "y", strategy=strategy).collect()
+    assert len(synth) == expected
+    minority = np.arange(0, 300, 5)
+    for s in synth:
+        base, other = at[s["base_id"]], at[s["neighbour_id"]]
+        nearer = (np.linalg.norm(at[minority] - base, axis=1) < np.linalg.norm(other - base) - 1e-9).sum()
+        assert 1 <= nearer <= 5 and np.allclose(s["features"], base + s["u"] * (other - base))
+
+
+def test_near_neighbours_of_many_points(spark):
+    rng = np.random.default_rng(29)
+    at = rng.normal(size=(3000, 3))
+    at[:1000] = at[0]  # a third of all points are equal
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(at)], "k long, at array<double>")
+    got = {r["k"]: r["neighbours"] for r in sampling.near_neighbours(df, "k", "at").collect()}
+    assert len(got) == 3000 and all(len({n["id"] for n in v} - {k}) == 5 for k, v in got.items())
+    found = []
+    for i in range(1000, 3000, 20):
+        nearest = np.sort(np.linalg.norm(at - at[i], axis=1))[5]
+        found.append(np.mean([n["dist"] <= nearest + 1e-9 for n in got[i]]))
+    assert np.mean(found) > 0.9
+
+
 def test_density_matches_numpy(spark):
     rng = np.random.default_rng(17)
     x = np.round(rng.normal(40, 10, 400), 1)
