@@ -27,6 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.llm.rows import numbered
 from riskframe.llm.words import rolling_hashes, split_words, word_hashes
 from riskframe.sources.tables import read_raw
 
@@ -225,7 +226,7 @@ def _kept(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             gone = np.cumsum(removed)[:-1] > 0
             kept = [w for w, g in zip(words, gone.tolist()) if not g] if hits is not None else words
             rows.append((len(words), int(gone.sum()), b" ".join(kept).decode("utf-8", "surrogatepass")))
-        yield pd.DataFrame({"id": batch["id"]} | dict(zip(["n_words", "n_removed", "kept_text"], map(list, zip(*rows)))))
+        yield pd.DataFrame({"key": batch["key"]} | dict(zip(["n_words", "n_removed", "kept_text"], map(list, zip(*rows)))))
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", parts: int | None = None,
@@ -238,19 +239,22 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", par
     Returns ``key`` (an integer), ``n_words``, ``n_removed`` and ``kept_text``, with the
     kept words joined by one space.
 
-    A NULL text counts as empty. Rows with a NULL key are left as they are. Keys must be
-    unique. ``parts`` is the number of hash ranges; by default it follows the input's
+    A NULL text counts as empty. Rows with a NULL key are left as they are. Rows that
+    repeat a key are texts of their own, one after the other, so the first of several equal
+    rows keeps its passages. ``parts`` is the number of hash ranges; by default it follows the input's
     partitions, so that a range holds a bounded number of hashes at any size.
     ``chunk_words`` bounds what a task holds at a time, beyond one text.
     """
-    texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    texts = numbered(docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")), "key", "id")
+    texts = texts.select("key", F.when(F.col("key").isNotNull(), F.col("id")).alias("id"), "text")
     parts = parts or 4 * texts.rdd.getNumPartitions()
     told = texts.where("id IS NOT NULL")
     hits = _asked(told, _probes, _look_up, parts, chunk_words)
-    with_hits = texts.join(hits, texts["id"] == hits["found_id"], "left").select("id", "text", "hits")
+    # The key is not needed here, but with the same columns both joins share one shuffle of the texts.
+    with_hits = texts.join(hits, texts["id"] == hits["found_id"], "left").select("key", "id", "text", "hits")
     repeats = _asked(with_hits, _windows, _not_first, parts, chunk_words)
-    marked = texts.join(repeats, texts["id"] == repeats["found_id"], "left").select("id", "text", "hits")
-    return marked.mapInPandas(_kept, "id long, n_words long, n_removed long, kept_text string").withColumnRenamed("id", key)
+    marked = texts.join(repeats, texts["id"] == repeats["found_id"], "left").select("key", "id", "text", "hits")
+    return marked.mapInPandas(_kept, "key long, n_words long, n_removed long, kept_text string").withColumnRenamed("key", key)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,6 +110,13 @@ def test_repeated_passages_equal_a_scan_in_order(docs, texts, empty):
     assert substring_dedup.remove_repeats(empty).count() == 0
 
 
+def test_first_of_repeated_rows_keeps_its_passages(spark):
+    a, b = " ".join(f"a{i}" for i in range(60)), " ".join(f"b{i}" for i in range(25))
+    rows = spark.createDataFrame([(7, a), (7, a), (7, b), (3, b), (None, a), (9, "short"), (9, "short")], "doc_id long, text string").repartition(3)
+    kept = [tuple(r) for r in substring_dedup.remove_repeats(rows).collect()]
+    assert Counter(kept) == Counter([(7, 60, 0, a), (7, 60, 60, ""), (7, 25, 25, ""), (3, 25, 0, b), (None, 60, 0, a), (9, 1, 0, "short"), (9, 1, 0, "short")])
+
+
 def test_fingerprints(spark, docs, texts, empty):
     following = sketches.with_next(docs.select("doc_id", "text"), "doc_id", ["text"], group_rows=7)
     order = sorted(texts, reverse=True)
