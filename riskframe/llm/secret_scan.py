@@ -9,8 +9,10 @@ Candidates are found by pattern, in whole texts:
 
 The values are hashed and counted over the whole corpus by distinct repository
 and owner. A value that many owners share is an example copied from a manual; a
-value that only one owner has looks live. The first three kinds are always
-reported; a bare token is reported only when it looks live.
+value that only one owner has looks live. A document copied by other owners does
+not make its secrets examples, so all copies of a text count for one owner. The
+first three kinds are always reported; a bare token is reported only when it looks
+live.
 
 Values are compared by hash and never leave the scan in clear.
 """
@@ -52,38 +54,47 @@ def _matches(text: Column, kind: int) -> Column:
 
 
 def candidate_spans(docs: DataFrame, key: str, text: str, repository: str, owner: str) -> DataFrame:
-    """One row per candidate: key, repository, owner, kind, start and end (code points, end exclusive), value hash.
+    """One row per candidate: key, repository, owner, text hash, kind, start and end (code points, end exclusive), value hash.
 
     Matches of one kind never overlap. Their places follow from the lengths between them,
     summed within the document.
     """
-    keep = [F.col(key).alias("key"), F.col(repository).alias("repository"), F.col(owner).alias("owner")]
+    keep = [F.col(key).alias("key"), F.col(repository).alias("repository"), F.col(owner).alias("owner"), F.sha2(F.col(text), 256).alias("text")]
     found = None
     for kind in range(len(KINDS)):
         one = F.coalesce(_matches(F.col(text), kind), F.array())
         found = one if found is None else F.concat(found, one)
     # A row number keeps the matches of rows that repeat a key apart.
     rows = docs.select(*keep, found.alias("found")).where(F.size("found") > 0).withColumn("row", F.monotonically_increasing_id())
-    rows = rows.select("key", "repository", "owner", "row", F.explode("found").alias("f")).select(
-        "key", "repository", "owner", "row", "f.nth", "f.match.*")
+    rows = rows.select("key", "repository", "owner", "text", "row", F.explode("found").alias("f")).select(
+        "key", "repository", "owner", "text", "row", "f.nth", "f.match.*")
     so_far = Window.partitionBy("row", "kind").orderBy("nth").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     end = F.sum(F.col("gap") + F.col("length")).over(so_far)
     rows = rows.withColumn("end", end).withColumn("start", F.col("end") - F.col("length"))
     least = F.element_at(F.array(*[F.lit(k[3]) for k in KINDS]), F.col("kind") + 1)
     mixed = F.col("value").rlike("[a-z]") & F.col("value").rlike("[A-Z]") & F.col("value").rlike("[0-9]")
     rows = rows.where((F.length("value") >= least) & ((F.col("kind") < len(BASE_KINDS)) | mixed))
-    return rows.select("key", "row", "repository", "owner", "kind", "start", "end", F.sha2("value", 256).alias("value"))
+    return rows.select("key", "row", "repository", "owner", "text", "kind", "start", "end", F.sha2("value", 256).alias("value"))
 
 
 def ownership(spans: DataFrame) -> DataFrame:
     """Number of distinct repositories and owners of every value.
 
+    All copies of a text count for one of the owners that hold it: the one with the most
+    texts that contain the value. So a value has one owner exactly if somebody holds all
+    texts that contain it.
+
     Each value is first reduced to one row per repository, so one that fills a third of
     the corpus is counted in parts. A NULL owner or repository is one of its own.
     """
     pairs = spans.groupBy("value", "owner", "repository").agg(F.lit(1).alias("_one"))
-    owners = pairs.groupBy("value", "owner").agg(F.count(F.lit(1)).alias("_repositories"))
-    return owners.groupBy("value").agg(F.sum("_repositories").alias("repositories"), F.count(F.lit(1)).alias("owners"))
+    repositories = pairs.groupBy("value").agg(F.count(F.lit(1)).alias("repositories"))
+    held = spans.groupBy("value", "owner", "text").agg(F.lit(1).alias("_one"))
+    sizes = held.groupBy(F.col("value").alias("_value"), F.col("owner").alias("_owner")).agg(F.count(F.lit(1)).alias("_texts"))
+    sized = held.join(sizes, (F.col("value") == F.col("_value")) & F.col("owner").eqNullSafe(F.col("_owner")))
+    credited = sized.groupBy("value", "text").agg(F.max(F.struct("_texts", "owner")).alias("_most"))
+    owners = credited.groupBy("value", "_most.owner").agg(F.lit(1).alias("_one")).groupBy("value").agg(F.count(F.lit(1)).alias("owners"))
+    return repositories.join(owners, "value")
 
 
 def scan(docs: DataFrame, key: str = "doc_id", text: str = "text", repository: str = "doc_id", owner: str = "source",

@@ -154,6 +154,16 @@ def test_secrets(spark, empty):
     assert secret_scan.scan(empty).count() == 0
 
 
+def test_copied_documents_do_not_make_secrets_examples(spark):
+    # Made-up credentials; none was ever valid.
+    live, example = "Zx9" * 8, "Qy7" * 8
+    rows = [(1, f"use {live} here", "b"), (2, f"use {live} here", "a"), (3, f"now {live}", "b"), (4, f"password={live}", "b"),
+            (5, f"see {example}", "a"), (6, f"try {example}", "b"), (7, f"token={example}", None)]
+    found = secret_scan.scan(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {(r["key"], r["kind"], r["repositories"], r["owners"], r["live"]) for r in found} == {
+        (1, "bare", 4, 1, True), (2, "bare", 4, 1, True), (3, "bare", 4, 1, True), (4, "assign", 4, 1, True), (7, "assign", 3, 3, False)}
+
+
 def test_mix_meets_targets(spark, docs, empty):
     sizes = spark.createDataFrame([("b", 100), ("a", 10), ("c", 1000), (None, 50), ("d", 0)], "source string, source_size long")
     got = {r["source"]: r["target"] for r in mixing.source_targets(sizes, "source").collect()}
