@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskframe.llm.rows import numbered
 from riskframe.session import written
 from riskframe.sources.tables import read_raw
 
@@ -117,21 +118,27 @@ def scan(docs: DataFrame, key: str = "doc_id", text: str = "text", repository: s
     return judged.select("key", F.col("kind").alias("kind_no"), names.alias("kind"), "start", "end", "value", "repositories", "owners", "live")
 
 
-def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Secrets of every document: counts per kind, places, and how many look live or like copied examples.
+def secrets_by_document(docs: DataFrame) -> DataFrame:
+    """Secrets of every row of ``docs``: counts per kind, places, and how many look live or like copied examples.
 
-    A document's source is its owner, and each document is a repository of that owner.
+    A document's source is its owner, and each document is a repository of that owner. Rows
+    that repeat a doc_id, or have none, are documents of their own.
     """
-    docs = read_raw(spark, data_dir, "documents")
-    spans = scan(docs)
+    docs = numbered(docs.select("doc_id", "text", "source"), "doc_id", "row")
+    spans = scan(docs, key="row", repository="row")
     place = F.concat_ws(":", "kind", "start", "end")
     listed = lambda wanted: F.transform(F.array_sort(F.collect_list(F.when(wanted, F.struct("start", "kind_no", place.alias("place"))))), lambda s: s["place"])
     base = F.col("kind_no") < len(BASE_KINDS)
     counts = [F.count_if(F.col("kind") == k).alias(f"n_{k}") for k in BASE_KINDS]
     per_doc = spans.groupBy("key").agg(*counts, listed(base).alias("base"), listed(F.lit(True)).alias("all"),
                                        F.count_if("live").alias("n_live"), F.count_if(~F.col("live")).alias("n_copied"))
-    joined = docs.select("doc_id").join(per_doc, F.col("doc_id") == F.col("key"), "left")
+    joined = docs.select("doc_id", "row").join(per_doc, F.col("row") == F.col("key"), "left")
     number = lambda c: F.coalesce(c, F.lit(0)).cast("long").alias(c)
     text = lambda c: F.coalesce(F.array_join(c, ","), F.lit(""))
     return joined.select("doc_id", *[number(f"n_{k}") for k in BASE_KINDS], F.sha2(text("base"), 256).alias("base_sha256"),
                          text("all").alias("spans"), number("n_live"), number("n_copied"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets of every document of the documents table."""
+    return secrets_by_document(read_raw(spark, data_dir, "documents"))

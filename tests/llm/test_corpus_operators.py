@@ -164,6 +164,14 @@ def test_copied_documents_do_not_make_secrets_examples(spark):
         (1, "bare", 4, 1, True), (2, "bare", 4, 1, True), (3, "bare", 4, 1, True), (4, "assign", 4, 1, True), (7, "assign", 3, 3, False)}
 
 
+def test_secrets_of_rows_without_an_id_of_their_own(spark):
+    # Made-up credentials; none was ever valid.
+    rows = [(None, "password=abcdef1", "a"), (None, "none", "a"), (7, "token=abcdef2 token=abcdef3", "a"), (7, "secret: abcdef4", "b"), (8, None, "b")]
+    found = secret_scan.secrets_by_document(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert Counter((r["doc_id"], r["n_assign"], r["spans"]) for r in found) == Counter(
+        [(None, 1, "assign:0:16"), (None, 0, ""), (7, 2, "assign:0:13,assign:14:27"), (7, 1, "assign:0:15"), (8, 0, "")])
+
+
 def test_mix_meets_targets(spark, docs, empty):
     sizes = spark.createDataFrame([("b", 100), ("a", 10), ("c", 1000), (None, 50), ("d", 0)], "source string, source_size long")
     got = {r["source"]: r["target"] for r in mixing.source_targets(sizes, "source").collect()}
