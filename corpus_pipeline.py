@@ -8,16 +8,19 @@ shared storage before the next one reads it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskframe.llm import exact_dedup, language, mixing, near_dedup, packing
+from riskframe.llm.rows import numbered
 from riskframe.session import written
 
 
-def _without(docs: DataFrame, judged: DataFrame) -> DataFrame:
-    """The documents but those that are judged not to be kept; one without an id cannot be named and stays."""
-    return docs.join(judged.where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+def _without_copies(docs: DataFrame, judge: Callable[[DataFrame, str], DataFrame], nulls_last: bool = False) -> DataFrame:
+    """The rows that ``judge`` keeps; it is given the rows and the column that tells them apart."""
+    rows = numbered(docs, "doc_id", "_row", nulls_last)
+    return rows.join(judge(rows, "_row").where("NOT kept").select("_row"), "_row", "left_anti").select(*docs.columns)
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,18 +30,13 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of identical texts, also where whole rows are repeated."""
-    kept = _without(docs, exact_dedup.duplicate_groups(docs))
-    repeated = docs.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("_id"))
-    if repeated.isEmpty():
-        return kept
-    again = F.col("doc_id").eqNullSafe(F.col("_id"))
-    return kept.join(repeated, again, "left_anti").unionByName(kept.join(repeated, again, "left_semi").dropDuplicates(["text"]))
+    """Keep one document of each group of identical texts: the one with the largest id."""
+    return _without_copies(docs, exact_dedup.duplicate_groups)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of texts that share four fifths of their five-word shingles."""
-    return _without(docs, near_dedup.near_duplicates(docs, width=5, percent=80))
+    """Keep one document of each group of texts that share four fifths of their five-word shingles: the one with the smallest id."""
+    return _without_copies(docs, lambda rows, key: near_dedup.near_duplicates(rows, key, width=5, percent=80), nulls_last=True)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -49,5 +49,18 @@ def test_stages_drop_copies_and_keep_clean_documents(spark, documents):
     assert sorted((r["doc_id"] is None, r["doc_id"]) for r in placed) == ids["mix"]
 
 
+def test_only_the_copy_itself_is_dropped(spark):
+    rng = random.Random(4)
+    a, b, c, d = ([rng.choice("abcdefgh") + rng.choice("aeiou") + str(rng.randrange(50)) for _ in range(100)] for _ in range(4))
+    edited = lambda words: " ".join([*words[:-1], "changed"])
+    a, b, c_edited, c, d_edited, d = " ".join(a), " ".join(b), edited(c), " ".join(c), edited(d), " ".join(d)
+    table = lambda rows: spark.createDataFrame(rows, "doc_id long, text string")
+    left = lambda stage, rows: sorted(map(tuple, stage(spark, table(rows), "").collect()), key=str)
+    exact = left(corpus_pipeline.drop_exact_copies, [(7, a), (7, b), (9, a), (None, c), (3, c)])
+    assert exact == sorted([(7, b), (9, a), (3, c)], key=str)
+    near = left(corpus_pipeline.drop_near_copies, [(7, c_edited), (7, b), (5, c), (None, d_edited), (8, d)])
+    assert near == sorted([(7, b), (5, c), (8, d)], key=str)
+
+
 def test_empty_table(spark):
     assert all(df.isEmpty() for df in after_each_stage(spark, spark.createDataFrame([], SCHEMA)).values())
