@@ -60,11 +60,26 @@ def split_response(block: bytes) -> tuple[int | None, list[list[str]], bytes]:
     return int(status[1]) if status else None, headers, payload
 
 
+def unpacked(data: bytes) -> bytes:
+    """A compressed payload with all its members; bytes after the last member are left out."""
+    parts = []
+    while data:
+        member = zlib.decompressobj(47)
+        try:
+            parts.append(member.decompress(data))
+        except zlib.error:
+            if not parts:
+                raise
+            break
+        data = member.unused_data
+    return b"".join(parts)
+
+
 def decoded(headers: dict[str, str], payload: bytes) -> str:
     """The payload as text: unpacked if it is compressed, in the declared character set, or else UTF-8."""
     if headers.get("content-encoding", "").lower() in ("gzip", "x-gzip", "deflate"):
         try:
-            payload = zlib.decompressobj(47).decompress(payload)
+            payload = unpacked(payload)
         except zlib.error:
             pass  # crawlers often store the unpacked payload under the original header
     named = _CHARSET.search(headers.get("content-type", "").encode()) or _CHARSET.search(payload[:2048])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import os
 import random
@@ -258,3 +259,10 @@ def test_web_records(spark, tmp_path):
     head, body = part.read_bytes().split(b"\r\n\r\n", 1)
     length = int(re.search(rb"Content-Length: (\d+)", head)[1])
     assert head.startswith(b"WARC/1.1\r\n") and body[length:] == b"\r\n\r\n" and hashlib.sha1(body[:length]).digest()
+
+
+def test_all_members_of_a_compressed_page_are_read():
+    members = gzip.compress(b"one ") + gzip.compress(b"two ") + gzip.compress(b"three")
+    for payload in (members, members + bytes(8)):
+        assert warc.decoded({"content-encoding": "gzip"}, payload) == "one two three"
+    assert warc.decoded({"content-encoding": "gzip"}, b"not packed") == "not packed"
