@@ -83,7 +83,7 @@ def count_sections(docs: DataFrame, key: str = "doc_id", text: str = "text", tok
     points), ``n_tokens``. A NULL or empty text is one empty section without tokens.
     ``tokenizer_dir`` holds the rank file and defaults to the variable TOKENIZER_DIR.
     """
-    lines = F.split(F.coalesce(F.col(text), F.lit("")), "(?<=\n)(?!$)", -1)
+    lines = F.split(F.coalesce(F.col(text), F.lit("")), r"(?<=\n)(?!\z)", -1)
     return _counted(docs.select(F.col(key).alias("id"), F.transform(lines, lambda _: F.lit("line")).alias("names"), lines.alias("parts")),
                     key, tokenizer_dir, rule)
 

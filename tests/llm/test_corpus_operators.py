@@ -242,6 +242,13 @@ def test_tokens_of_sections_add_up(spark, docs, texts):
     assert token_counts.attribute(ends, sections, "most").tolist() == [1, 1, 0, 1]
 
 
+def test_a_blank_last_line_is_a_section(spark):
+    rows = [(1, "a\n\n"), (2, "a\n"), (3, "\n\n\n"), (4, "a\r\n\r\n"), (5, "")]
+    counted = token_counts.count_sections(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    ends = {i: sorted(r["end"] for r in counted if r["doc_id"] == i) for i, _ in rows}
+    assert ends == {1: [2, 3], 2: [2], 3: [1, 2, 3], 4: [3, 5], 5: [0]}
+
+
 def test_web_records(spark, tmp_path):
     page = "<html><head><title>A &amp; B</title><script>var x='<p>no</p>'</script></head><body><p>café<br>two  words<a href='/l?a=1&amp;b=2'>go</a><!-- no"
     http = lambda kind, body: f"HTTP/1.1 200 OK\r\nContent-Type: {kind}\r\nX-Two: a\r\nX-Two: b\r\n\r\n".encode() + body
