@@ -12,5 +12,8 @@ Each module holds one operator with a general interface and one job over the
 * ``packing``: documents packed into training sequences;
 * ``language``: nearest-centroid language identification;
 * ``mixing``: repetition of documents so that sources meet target weights;
-* ``token_counts``: tokens attributed to the sections of a document.
+* ``token_counts``: tokens attributed to the sections of a document;
+* ``manifest``: a Merkle tree over all rows, with proofs that a row belongs to it;
+* ``lexical_search``: the documents that share the most telling terms with a query;
+* ``repetition``: quality rules on what a text repeats within itself.
 """

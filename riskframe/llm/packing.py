@@ -31,14 +31,18 @@ from riskframe.sources.tables import read_raw
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
-# Words whose ids a task remembers; later new words are encoded whenever they occur.
-KNOWN_WORDS = 200_000
+# Words whose ids a task remembers: those it met last.
+KNOWN_WORDS = 400_000
 # Pieces of one length that are numbered by one task.
 NUMBERED_TOGETHER = 100_000
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that drops white space, remembering the ids of words it has seen.
+    """Encodes texts with a tokenizer that drops white space, remembering the ids of the words it met last.
+
+    Words are kept in two halves. When the newer half is full, it becomes the older one and
+    what was there is forgotten; a word of the older half that occurs again moves to the newer.
+    Common words therefore stay, however many rare ones come by.
 
     The result equals ``Tokenizer.encode(text, add_special_tokens=False)``: no token of
     such a tokenizer depends on what lies beyond the next blank.
@@ -50,7 +54,8 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._special = special
         self._special_id = self._tokenizer.token_to_id(special)
-        self._known: dict[str, bytes] = {"": b""}
+        self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def _encode(self, words: list[str]) -> dict[str, bytes]:
         # One call for all words, kept apart by the special token; a word that holds it goes alone.
@@ -65,7 +70,8 @@ class WordEncoder:
         return found
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        # This call leaves out the character spans, which take as long as the ids.
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         for first in range(0, len(texts), 256):
@@ -76,9 +82,11 @@ class WordEncoder:
                 split.append(words)
                 coded.append(codes)
                 missing.update(w for w, c in zip(words, codes) if c is None)
-            new = self._encode(list(missing))
-            if len(self._known) + len(new) <= KNOWN_WORDS:
-                self._known |= new
+            new = {w: self._older[w] for w in missing if w in self._older}
+            new |= self._encode([w for w in missing if w not in new])
+            self._known |= new
+            if len(self._known) > KNOWN_WORDS // 2:
+                self._known, self._older = {}, self._known
             for words, codes in zip(split, coded):
                 yield np.frombuffer(b"".join([new[w] if c is None else c for w, c in zip(words, codes)]), "<u4")
 
