@@ -26,6 +26,8 @@ INSTALLMENTS_PAYMENTS = "installments_payments"
 CREDIT_CARD_BALANCE = "credit_card_balance"
 COLUMN_DESCRIPTIONS = "column_descriptions"
 SCORING_REQUESTS = "scoring_requests"
+TRAINING_SCORES = "training_scores"
+SCORED_REQUESTS = "scored_requests"
 EXPERIMENT_RUNS = "experiment_runs"
 RUN_METRICS = "run_metrics"
 
