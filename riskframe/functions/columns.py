@@ -119,13 +119,16 @@ def dedupe_names(names: Sequence[str], taken: Iterable[str] = ()) -> list[str]:
     cannot live in one table. ``taken`` holds names already in use.
     """
     used = {t.lower() for t in taken}
+    # The first suffix that may be free for each name; names stay in use, so it never goes back.
+    free: dict[str, int] = {}
     out = []
     for name in names:
         candidate = name
-        k = 2
+        k = free.get(name.lower(), 2)
         while candidate.lower() in used:
             candidate = f"{name}_{k}"
             k += 1
+        free[name.lower()] = max(2, k - 1)
         used.add(candidate.lower())
         out.append(candidate)
     return out

@@ -103,10 +103,12 @@ def threshold_sweep(
     compared as it is, never rounded, so the counts equal the decisions of a model
     with that threshold; clipped to the grid), buckets are counted once,
     and the counts at each threshold are suffix sums over the grid. The scan is
-    independent of the number of thresholds.
+    independent of the number of thresholds. Rows without a score (NULL or NaN) get no
+    decision and are left out.
     """
     spark = df.sparkSession
-    value = F.when(~F.isnan(F.col(score)), F.col(score).cast("double"))
+    value = F.col(score).cast("double")
+    df = df.where(value.isNotNull() & ~F.isnan(value))
     near = F.floor(F.greatest(F.least(value, F.lit(hi / scale)), F.lit((lo - 1) / scale)) * F.lit(scale))
     at = lambda k: k.cast("double") / F.lit(float(scale))
     reach = F.when(value >= at(near + 1), near + 1).when(value < at(near), near - 1).otherwise(near)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskframe.functions.columns import is_finite, is_sentinel, nan_to_null, null_sentinel, ratio, text_columns
+from riskframe.functions.columns import is_finite, is_sentinel, nan_to_null, null_sentinel, numeric_columns, ratio, text_columns
 from riskframe.operators import encoding, profiling
 from riskframe.plans.recipes import PREVIOUS_DAY_COLUMNS
 from riskframe.session import job_dir
@@ -103,6 +103,19 @@ def sanitize_feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoding.safe_feature_names(encoding.fit_one_hot(apps, text_columns(apps)), apps.columns)
 
 
+def numeric_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every application as numbers under safe feature names, with the encodings fitted on the labelled file.
+
+    One row per application and feature that has a value, so a category of any rarity is
+    kept without a column of its own.
+    """
+    fitted = tb.read_table(spark, data_dir, tb.APPLICATION_TRAIN)
+    text = text_columns(fitted)
+    names = encoding.safe_feature_names(encoding.fit_one_hot(fitted, text), fitted.columns)
+    apps = tb.read_applications(spark, data_dir)
+    return encoding.long_matrix(apps, KEY, numeric_columns(apps, [KEY, LABEL]), encoding.fit_label_codes(fitted, text), names)
+
+
 def training_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled applications with every column as stored, key and label included."""
     return tb.read_raw(spark, data_dir, tb.APPLICATION_TRAIN).filter(F.col(LABEL).isNotNull())

@@ -15,7 +15,7 @@ from riskframe.streaming.requests import with_request_checks
 def test_sweep_counts_equal_the_decisions_at_each_threshold(spark):
     scores = [0.2899999, 0.29, 0.2900001, 0.57, 0.5699999999, 0.99, 0.1, 0.0999999, 1.0, 0.0, None]
     df = spark.createDataFrame([(s, i % 2) for i, s in enumerate(scores)], "score double, label int")
-    for r in metrics.threshold_sweep(df.where("score IS NOT NULL"), "score", "label").collect():
+    for r in metrics.threshold_sweep(df.unionByName(spark.createDataFrame([(float("nan"), 1)], df.schema)), "score", "label").collect():
         reached = [i % 2 for i, s in enumerate(scores) if s is not None and s >= r["threshold"]]
         assert (r["tp"], r["fp"]) == (sum(reached), len(reached) - sum(reached)), r
 
@@ -51,7 +51,6 @@ def test_matrix_survives_a_constant_ratio_input(spark, sf_dir, monkeypatch):
     for column in recipes.application_inputs() - {"DAYS_BIRTH", "DAYS_EMPLOYED"}:
         monkeypatch.setattr(features.tb, "read_applications", lambda s, d, c=column: read(s, d).withColumn(c, F.lit(2.0)))
         assert column in features.feature_matrix_frame(spark, sf_dir).columns
-        break
 
 
 def test_work_folder_stays_the_same(spark):
