@@ -24,6 +24,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
@@ -33,8 +34,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.functions.columns import quoted
 from riskframe.operators import metrics, preparation, sampling
-from riskframe.session import shared_dir
+from riskframe.session import shared_dir, written
 
 FEATURES_COL = "features"
 WEIGHT_COL = "class_weight"
@@ -119,7 +121,7 @@ class ScoringModel:
         )
 
 
-def resample(vectors: DataFrame, key: str, method: str, strategy: float | dict = 1.0, seed: int = 42) -> DataFrame:
+def resample(vectors: DataFrame, key: str, method: str, strategy: float | dict = 1.0, seed: int = 42, minority: int = 1) -> DataFrame:
     """Preprocessed training rows after the sampling method; 'class_weight' adds balancing weights instead.
 
     ``strategy`` is the wanted ratio of the minority to the majority, or a number of rows per class.
@@ -129,8 +131,8 @@ def resample(vectors: DataFrame, key: str, method: str, strategy: float | dict =
     if method == "undersample":
         return sampling.undersample(vectors, key, "label", strategy)
     if method == "smote":
-        synth = sampling.smote_vectors(vectors, key, "label", FEATURES_COL, strategy=strategy, seed=seed)
-        synth = synth.select(F.lit(1).alias("label"), array_to_vector(FEATURES_COL).alias(FEATURES_COL))
+        synth = sampling.smote_vectors(vectors, key, "label", FEATURES_COL, minority, strategy, seed=seed)
+        synth = synth.select(F.lit(minority).alias("label"), array_to_vector(FEATURES_COL).alias(FEATURES_COL))
         return vectors.select("label", FEATURES_COL).unionByName(synth)
     if method == "class_weight":
         w = sampling.class_weights(vectors, "label").select("label", F.col("weight").alias(WEIGHT_COL))
@@ -182,61 +184,79 @@ def fit_scoring_model(
     return ScoringModel(pipeline, features, threshold, classifier, fills, scaling)
 
 
+@dataclass(frozen=True)
+class FoldTable:
+    """Rows dealt to folds 1..n with all features in one array, written once for any number of fits.
+
+    ``fills`` has, for each fold held out, the median of every feature over the other folds.
+    """
+
+    rows: DataFrame
+    key: str
+    features: list[str]
+    fills: dict[int, list[float]]
+
+    def fitted_on_others(self, fold: int, features: Sequence[str], missing_flags: bool) -> DataFrame:
+        """All rows as vectors of ``features``, missing values filled from the folds other than ``fold``, with flags for them if wanted."""
+        places = [self.features.index(c) for c in features]
+        chosen = "values" if places == list(range(len(self.features))) else f"transform(array({', '.join(map(str, places))}), i -> values[i])"
+        fills = ", ".join(f"{self.fills[fold][i]!r}D" for i in places)
+        vector = f"zip_with({chosen}, array({fills}), (v, fill) -> coalesce(v, fill))"
+        if missing_flags:
+            vector = f"concat({vector}, transform({chosen}, v -> CAST(v IS NULL AS DOUBLE)))"
+        return self.rows.select(self.key, "label", "fold", array_to_vector(F.expr(vector)).alias(FEATURES_COL))
+
+
+def fold_table(data: DataFrame, key: str, features: Sequence[str]) -> FoldTable:
+    """Write the rows of ``data`` (key, label, fold and the features) for cross-validated fits.
+
+    Every row counts towards the medians of all folds but its own, in one aggregation.
+    """
+    features = list(features)
+    values = F.expr(f"array({', '.join(f'CAST({quoted(c)} AS DOUBLE)' for c in features)})")
+    rows = written(data.sparkSession, data.select(key, "label", "fold", values.alias("values")), "fold_rows")
+    folds = [r["fold"] for r in rows.select("fold").distinct().collect()]
+    medians = F.expr(f"array({', '.join(f'percentile_approx(values[{i}], 0.5, 10000)' for i in range(len(features)))})")
+    held_out = F.explode(F.array_except(F.array(*map(F.lit, folds)), F.array("fold")))
+    found = rows.select("values", held_out.alias("held_out")).groupBy("held_out").agg(medians.alias("medians")).collect()
+    return FoldTable(rows, key, features, {r["held_out"]: [0.0 if m is None else float(m) for m in r["medians"]] for r in found})
+
+
+# Boosted trees for scores, and the number of folds that are fitted at the same time.
+BOOSTING_PARAMS = {"maxIter": 30, "maxDepth": 4, "stepSize": 0.1, "featureSubsetStrategy": "all"}
+FITS_AT_ONCE = 7
+
+
 def out_of_fold_scores(
-    data: DataFrame,
-    key: str,
-    features: Sequence[str],
-    folds: int,
+    table: FoldTable,
+    features: Sequence[str] | None = None,
     params: Mapping[str, object] | None = None,
-    parallelism: int = 4,
     seed: int = 42,
     missing_flags: bool = True,
 ) -> tuple[DataFrame, list[tuple[str, float, int]]]:
     """Boosted-tree scores for every row from the model trained on the other folds.
 
-    ``data`` has key, label, fold (1..folds) and the features. Missing values
-    are filled with the training folds' approximate medians and flagged by
-    indicator columns, since the trees need complete vectors. The fold models
-    are independent Spark jobs and are fitted concurrently. Returns the scored
-    rows (key, label, fold, score) and importances (feature, importance, fold).
+    Missing values are filled with the training folds' approximate medians and flagged by
+    indicators, since the trees need complete vectors. ``features`` may name some of the
+    table's features. The fold models are independent Spark jobs and are fitted concurrently.
+    Returns the scored rows (key, label, fold, score) and importances (feature, importance, fold).
     """
-    features = list(features)
-    shared_dir(data.sparkSession)  # iterative tree fits checkpoint their state to the shared folder
-    params = dict(params or {"maxIter": 30, "maxDepth": 4, "stepSize": 0.1, "featureSubsetStrategy": "all"})
-    null_flags = [f"{c}__missing" for c in features] if missing_flags else []
-    cached = data.select(key, "label", "fold", *features).cache()
-    cached.count()  # materialise once before the fold fits read it concurrently
-
-    def one_fold(f: int):
-        train = cached.filter(F.col("fold") != f)
-        test = cached.filter(F.col("fold") == f)
-        med = train.agg(*[F.percentile_approx(F.col(c).cast("double"), 0.5, 10_000).alias(c) for c in features]).first()
-        fills = {c: float(med[c]) if med[c] is not None else 0.0 for c in features}
-
-        def prep(df: DataFrame) -> DataFrame:
-            cols = [F.coalesce(F.col(c).cast("double"), F.lit(fills[c])).alias(c) for c in features]
-            flags = [F.col(c).isNull().cast("double").alias(n) for c, n in zip(features, null_flags)]
-            return df.select(key, "label", "fold", *cols, *flags)
-
-        assembler = VectorAssembler(inputCols=features + null_flags, outputCol=FEATURES_COL)
-        est = GBTClassifier(featuresCol=FEATURES_COL, labelCol="label", seed=seed, **params)
-        model = Pipeline(stages=[assembler, est]).fit(prep(train))
-        scored = model.transform(prep(test)).select(
-            key, "label", "fold", vector_to_array("probability")[1].alias("score")
-        )
-        imps = model.stages[-1].featureImportances.toArray()
-        per_feature = {c: 0.0 for c in features}
-        for name, v in zip(features + null_flags, imps):
-            per_feature[name.removesuffix("__missing")] += float(v)
-        return scored, [(c, per_feature[c], f) for c in features]
+    features = list(features or table.features)
+    shared_dir(table.rows.sparkSession)  # iterative tree fits checkpoint their state to the shared folder
 
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        results = list(pool.map(one_fold, range(1, folds + 1)))
-    scored = results[0][0]
-    for s, _ in results[1:]:
-        scored = scored.unionByName(s)
-    importances = [row for _, imp in results for row in imp]
-    return scored, importances
+    def one_fold(fold: int):
+        rows = table.fitted_on_others(fold, features, missing_flags)
+        est = GBTClassifier(featuresCol=FEATURES_COL, labelCol="label", seed=seed, **(params or BOOSTING_PARAMS))
+        model = est.fit(rows.where(F.col("fold") != fold))
+        scored = model.transform(rows.where(F.col("fold") == fold)).select(
+            table.key, "label", "fold", vector_to_array("probability")[1].alias("score"))
+        # With flags, a feature has two places in the vector, one after all values.
+        gained = model.featureImportances.toArray().reshape(-1, len(features)).sum(axis=0)
+        return scored, [(c, float(v), fold) for c, v in zip(features, gained)]
+
+    with ThreadPoolExecutor(max_workers=FITS_AT_ONCE) as pool:
+        results = list(pool.map(one_fold, sorted(table.fills)))
+    return reduce(DataFrame.unionByName, [scored for scored, _ in results]), [row for _, rows in results for row in rows]
 
 
 def param_candidates(grid: Mapping[str, Sequence[object]], search_type: str, n_iter: int = 10, seed: int = 42) -> list[dict]:
@@ -299,7 +319,7 @@ def cross_validated_search(
 
     preps = {}
     for f in range(1, cv_folds + 1):
-        fold_train = folded.filter(F.col("fold") != f).cache()
+        fold_train = folded.filter(F.col("fold") != f)
         preps[f] = (fold_train, fit_preprocessing(fold_train, features))
 
     def run(job):
@@ -314,8 +334,6 @@ def cross_validated_search(
     jobs = [(i, p, f) for i, p in enumerate(cands) for f in range(1, cv_folds + 1)]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         scores = list(pool.map(run, jobs))
-    for fold_train, _ in preps.values():
-        fold_train.unpersist()
     results = []
     for i, p in enumerate(cands):
         vals = [v for j, _, v in scores if j == i and v is not None]
@@ -329,3 +347,43 @@ def cross_validated_search(
                               sampling_strategy=sampling_strategy)
     folded.unpersist()
     return results, final
+
+
+def search_classifiers(
+    train: DataFrame,
+    key: str,
+    features: Sequence[str],
+    grids: Mapping[str, Mapping[str, Sequence[object]]],
+    cv_folds: int = 3,
+    fp_weight: float = metrics.FP_WEIGHT,
+    fn_weight: float = metrics.FN_WEIGHT,
+    seed: int = 42,
+) -> tuple[list[dict], ScoringModel]:
+    """Find the classifier and parameters with the lowest cross-validated business cost, and refit them on all rows.
+
+    ``grids`` has the parameters to try for each kind of classifier. A candidate scores every
+    row by a model that was fitted without it, and is judged by the cost at the threshold
+    that suits those scores best: at a fixed threshold, models of a rare class would all look
+    alike. The costs of all candidates come from one sweep. Returns the candidates with
+    their cost, best first, and the refitted model; on equal cost the one listed first wins.
+    """
+    candidates = [(name, params) for name, grid in grids.items() for params in param_candidates(grid, "grid")]
+    shared_dir(train.sparkSession)
+    folded = preparation.assign_folds(train, key, cv_folds, salt=f"cv:{seed}:").cache()
+    fitted_on = {f: folded.where(F.col("fold") != f) for f in range(1, cv_folds + 1)}
+    preps = {f: fit_preprocessing(rows, features) for f, rows in fitted_on.items()}
+
+    def held_out_scores(job: tuple[int, int]) -> DataFrame:
+        i, fold = job
+        name, params = candidates[i]
+        model = fit_scoring_model(fitted_on[fold], key, features, name, params, seed=seed, prep=preps[fold])
+        return model.transform(folded.where(F.col("fold") == fold)).select(F.lit(i).alias("candidate"), "label", "prob_1")
+
+    with ThreadPoolExecutor(max_workers=FITS_AT_ONCE) as pool:
+        scores = reduce(DataFrame.unionByName, pool.map(held_out_scores, itertools.product(range(len(candidates)), fitted_on)))
+    sweep = metrics.threshold_sweep(written(train.sparkSession, scores, "candidate_scores"), "prob_1", "label", ["candidate"],
+                                    fp_weight=fp_weight, fn_weight=fn_weight)
+    costs = sorted((r["cost"], r["candidate"]) for r in sweep.groupBy("candidate").agg(F.min("custom_cost").alias("cost")).collect())
+    folded.unpersist()
+    ranked = [{"classifier": candidates[i][0], "params": candidates[i][1], "cost": cost} for cost, i in costs]
+    return ranked, fit_scoring_model(train, key, features, ranked[0]["classifier"], ranked[0]["params"], seed=seed)

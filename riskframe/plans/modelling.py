@@ -7,6 +7,8 @@ import hashlib
 import os
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
@@ -17,7 +19,7 @@ from riskframe.functions.columns import numeric_columns, text_columns
 from riskframe.operators import correlation, encoding, explain, metrics, preparation, profiling, training
 from riskframe.plans.features import SERVED_FEATURES, feature_matrix_frame, serving_frame
 from riskframe.plans.tracking import final_metrics
-from riskframe.session import job_dir
+from riskframe.session import job_dir, written
 from riskframe.sources import tables as tb
 
 KEY = tb.ENTITY_KEY
@@ -46,12 +48,11 @@ def encoded_applications(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 RANKING_PARAMS = {"maxIter": 15, "maxDepth": 3, "stepSize": 0.2, "featureSubsetStrategy": "all"}
 
 
-def _fold_scores(spark: SparkSession, data: DataFrame, feats: Sequence[str], folds: int = FOLDS,
-                 params: dict | None = None, missing_flags: bool = True):
+def folded_rows(data: DataFrame, feats: Sequence[str], folds: int = FOLDS) -> training.FoldTable:
+    """The labelled rows of ``data`` dealt to folds, for any number of cross-validated fits."""
     labelled = data.withColumnRenamed(LABEL, "label")
     assigned = preparation.assign_folds(labelled.select(KEY, "label"), KEY, folds).select(KEY, "fold")
-    with_folds = labelled.join(assigned, KEY)
-    return training.out_of_fold_scores(with_folds, KEY, feats, folds, params, missing_flags=missing_flags)
+    return training.fold_table(labelled.join(assigned, KEY), KEY, feats)
 
 
 def oof_boosting(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -61,7 +62,7 @@ def oof_boosting(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     (fold 0) below ``out_dir``; returns (SK_ID_CURR, TARGET, fold, score).
     """
     data, feats = encoded_applications(spark, data_dir)
-    scored, imps = _fold_scores(spark, data, feats)
+    scored, imps = training.out_of_fold_scores(folded_rows(data, feats))
     out_dir = out_dir or job_dir(spark, "oof_boosting")
     path = os.path.join(out_dir, "scores")
     scored.write.parquet(path)
@@ -88,7 +89,7 @@ def average_importances(imps: DataFrame, display: int = 40, selection: int = 100
 def top_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted-tree importance averaged over seven folds; top 40 marked for display, top 100 for selection."""
     data, feats = encoded_applications(spark, data_dir)
-    _, imps = _fold_scores(spark, data, feats)
+    _, imps = training.out_of_fold_scores(folded_rows(data, feats))
     return average_importances(spark.createDataFrame(imps, "feature string, importance double, fold int"))
 
 
@@ -233,6 +234,73 @@ def train_and_evaluate(spark: SparkSession, data_dir: str, classifier: str = "lo
                                  "model string, metric string, value double")
 
 
+# Kinds of classifier that compete for deciding on applications, with the parameters to try.
+COMPETING = {name: GRIDS[name] for name in ("logistic_regression", "random_forest")}
+
+
+def tuned_model_decisions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Decisions on the held-out applications by the best of several tuned classifiers.
+
+    The search, the final fit and the choice of the cost-optimal threshold see the training
+    rows only. The best model is saved with its features and threshold, and loaded again
+    to decide, as a service would do.
+    """
+    rows = _split_rows(spark, data_dir)
+    train = rows.where("split = 'train'").drop("split")
+    _, best = training.search_classifiers(train, KEY, SERVED_FEATURES, COMPETING)
+    best.threshold = cost_optimal_threshold(best, train)
+    out_dir = out_dir or job_dir(spark, "tuned_model_decisions")
+    best.save(os.path.join(out_dir, "model"))
+    model = training.ScoringModel.load(spark, os.path.join(out_dir, "model"))
+    decided = model.transform(rows.where("split = 'test'")).select(
+        KEY, F.col("label").cast("int").alias(LABEL), F.col("prob_0").alias("class_0"), F.col("prob_1").alias("class_1"),
+        F.lit(model.threshold).alias("threshold"), "predicted_class", F.col("prediction_label").alias("prediction"))
+    decisions = written(spark, decided, "tuned_model_decisions")
+    rows.unpersist()
+    return decisions
+
+
+# Treatments of class imbalance to compare: sampling method and the wanted ratio of the rarer class to the other.
+TREATMENTS = [("none", "auto"), ("class_weight", "auto"), ("undersample", "auto"), ("undersample", "0.5"), ("smote", "auto"), ("smote", "0.5")]
+
+
+def sampling_comparison(spark: SparkSession, data_dir: str, classifier: str = "logistic_regression",
+                        treatments: Sequence[tuple[str, str]] = tuple(TREATMENTS)) -> DataFrame:
+    """The default model fitted under each treatment of class imbalance, compared on the held-out applications.
+
+    Missing values are filled and features scaled once, with constants of the training rows;
+    every treatment starts from that table. 'auto' is the ratio 1. The cost is that of the
+    decisions at a probability of one half.
+    """
+    unknown = sorted({method for method, _ in treatments} - set(training.SAMPLING_METHODS))
+    if unknown:
+        raise ValueError(f"unknown sampling methods {unknown}; expected some of {training.SAMPLING_METHODS}")
+    rows = _split_rows(spark, data_dir)
+    prepare, _, _ = training.fit_preprocessing(rows.where("split = 'train'"), SERVED_FEATURES)
+    prepared = written(spark, prepare.transform(rows).select(KEY, "label", "split", training.FEATURES_COL), "prepared_rows")
+    rows.unpersist()
+    train, test = (prepared.where(F.col("split") == part).drop("split") for part in ("train", "test"))
+    sizes = {r["label"]: r["count"] for r in train.groupBy("label").count().collect()}
+    rarer = min((1, 0), key=lambda label: sizes.get(label, 0))
+
+    def fitted(treatment: tuple[str, str]) -> DataFrame:
+        method, strategy = treatment
+        sample = training.resample(train, KEY, method, 1.0 if strategy == "auto" else float(strategy), minority=rarer)
+        sample = written(spark, sample, "resampled_rows")
+        model = training.make_classifier(classifier, weighted=method == "class_weight").fit(sample)
+        used = sample.agg(F.count_if(F.col("label") == 0).alias("fit_negatives"), F.count_if(F.col("label") == 1).alias("fit_positives")).first()
+        return model.transform(test).select(
+            F.lit(method).alias("sampling_method"), F.lit(strategy).alias("sampling_strategy"),
+            *[F.lit(n).cast("long").alias(c) for c, n in used.asDict().items()], "label", vector_to_array("probability")[1].alias("score"))
+
+    with ThreadPoolExecutor(max_workers=len(treatments)) as pool:
+        scored = written(spark, reduce(DataFrame.unionByName, pool.map(fitted, treatments)), "treatment_scores")
+    group = ["sampling_method", "sampling_strategy", "fit_negatives", "fit_positives"]
+    costs = metrics.business_cost(metrics.confusion_counts(scored, "label", F.col("score") >= 0.5, group))
+    return costs.join(metrics.exact_auc(scored, "score", "label", group), group).select(
+        *group, F.col("n").alias("test_rows"), F.col("auc").alias("test_auc"), F.col("custom_cost").alias("test_cost"))
+
+
 def model_selection_experiment(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                models: Sequence[str] = ("logistic_regression", "random_forest", "boosted_trees"),
                                sampling_method: str = "none", scoring_metric: str = "custom_cost",
@@ -373,16 +441,21 @@ def select_features(spark: SparkSession, data_dir: str, out_dir: str | None = No
     path = os.path.join(out_dir or job_dir(spark, "select_features"), "feature_matrix")
     feature_matrix_frame(spark, data_dir).write.parquet(path)
     matrix = spark.read.parquet(path).filter(F.col(LABEL).isNotNull())
-    sparse = profiling.sparse_columns(matrix, sparse_threshold)
+    # Written, as Spark would otherwise carry every filter on it into hundreds of column expressions.
+    sparse = written(spark, profiling.sparse_columns(matrix, sparse_threshold), "sparse_columns")
     dense = [r["column_name"] for r in sparse.filter("kept").collect() if r["column_name"] not in (KEY, LABEL)]
-    dense = [c for c in dense if c in numeric_columns(matrix)]
-    _, imps1 = _fold_scores(spark, matrix, dense, params=RANKING_PARAMS, missing_flags=False)
+    numbers = set(numeric_columns(matrix))
+    dense = [c for c in dense if c in numbers]
+    # Both rankings read one table of assembled rows.
+    folded = folded_rows(matrix, dense)
+    _, imps1 = training.out_of_fold_scores(folded, params=RANKING_PARAMS, missing_flags=False)
     ranked1 = average_importances(spark.createDataFrame(imps1, "feature string, importance double, fold int"), 40, keep_top)
     top = [r["feature"] for r in ranked1.filter("selected").orderBy("rank").collect()]
-    pairs = correlation.pair_correlations_wide(matrix, top).filter(F.abs(F.col("corr")) > cutoff).select("feature_a", "feature_b")
+    correlated = written(spark, correlation.pair_correlations_wide(matrix, top), "candidate_correlations")
+    pairs = correlated.filter(F.abs(F.col("corr")) > cutoff).select("feature_a", "feature_b")
     pruned = correlation.prune_by_importance(ranked1.filter("selected").select("feature", "importance"), pairs)
     survivors = [r["feature"] for r in pruned.filter("kept").collect()]
-    _, imps2 = _fold_scores(spark, matrix, survivors, params=RANKING_PARAMS, missing_flags=False)
+    _, imps2 = training.out_of_fold_scores(folded, survivors, RANKING_PARAMS, missing_flags=False)
     ranked2 = average_importances(spark.createDataFrame(imps2, "feature string, importance double, fold int"), 40, len(survivors))
     all_feats = spark.createDataFrame([(c,) for c in dense], "feature string")
     sparse_out = sparse.filter(~F.col("kept")).select(F.col("column_name").alias("feature"), F.lit("sparse").alias("reason"))
