@@ -132,21 +132,25 @@ class LanguageModel:
 
 def fit_language_model(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", sample: int = SAMPLE,
                        clusters: int = CLUSTERS) -> LanguageModel:
-    """Fit centroids on up to ``sample`` texts of each language; rows without a language are not used."""
+    """Fit centroids on up to ``sample`` texts of each language; rows without a language or key are not used.
+
+    Rows that share a key are told apart by their language.
+    """
     spark = docs.sparkSession
     known = docs.select(F.col(key).alias("key"), F.col(lang).alias("lang")).where("key IS NOT NULL AND lang IS NOT NULL")
     draw = Window.partitionBy("lang").orderBy(F.xxhash64("key"), "key")
     picked = known.withColumn("nth", F.row_number().over(draw)).where(F.col("nth") <= sample).select("key", "lang")
-    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(picked), "key").select("lang", "text")
+    rows = docs.select(F.col(key).alias("key"), F.col(lang).alias("lang"), F.col(text).alias("text"))
+    texts = rows.join(F.broadcast(picked), ["key", "lang"], "left_semi").select("lang", "text")
     counted = written(spark, texts.mapInPandas(_count_rows, "lang string, feature array<int>, times array<float>"), "language_sample")
     n = counted.count()
     idf = np.ones(FEATURES, np.float32)
     for r in counted.select(F.explode("feature").alias("feature")).groupBy("feature").count().collect():
         idf[r["feature"]] = np.log((1 + n) / (1 + r["count"])) + 1
     fitted = counted.groupBy("lang").applyInPandas(_fit_language(idf, clusters), "lang string, centroid array<float>")
-    rows = sorted(fitted.collect(), key=lambda r: (r["lang"], r["centroid"]))
-    centroids = np.array([r["centroid"] for r in rows], np.float32).reshape(len(rows), FEATURES)
-    return LanguageModel([r["lang"] for r in rows], centroids, idf)
+    found = sorted(fitted.collect(), key=lambda r: (r["lang"], r["centroid"]))
+    centroids = np.array([r["centroid"] for r in found], np.float32).reshape(len(found), FEATURES)
+    return LanguageModel([r["lang"] for r in found], centroids, idf)
 
 
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
