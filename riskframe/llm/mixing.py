@@ -103,13 +103,14 @@ def with_copies(docs: DataFrame, rates: DataFrame, key: str, size: str, source:
 def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
     """The mixed corpus: the rows of ``docs``, each as often as its source's rate asks for.
 
-    All columns are kept. Texts stay where they are read; only sizes are gathered. An
-    empty table gives an empty result.
+    All columns are kept, whatever their names. Texts stay where they are read; only sizes are
+    gathered. NULL, empty and blank texts have no size and are left out. Rows that repeat a
+    key are drawn alike, each as often as the others. An empty table gives an empty result.
     """
-    sizes = docs.select(F.col(key), word_count(F.col(text)).alias("_size"), F.col(source))
-    rates = source_rates(written(docs.sparkSession, sizes, "mix_sizes"), key, "_size", source)
-    planned = with_copies(docs.withColumn("_size", word_count(F.col(text))), rates, key, "_size", source)
-    return planned.where("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("id"), F.col(source).alias("origin"), word_count(F.col(text)).alias("size"))
+    rates = source_rates(written(docs.sparkSession, rows.drop("row"), "mix_sizes"), "id", "size", "origin")
+    planned = with_copies(rows, rates, "id", "size", "origin").where("copies > 0")
+    return planned.select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("row.*")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
