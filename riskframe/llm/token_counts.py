@@ -10,6 +10,7 @@ of its bytes (``most``; the earlier one on a tie).
 from __future__ import annotations
 
 import os
+import re
 from base64 import b64decode
 from collections.abc import Iterator
 from functools import cache
@@ -25,6 +26,8 @@ VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # How the vocabulary's makers split a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RULES = ("first", "most")
+# White space as the pattern understands it, in runs so long that matching them against the pattern fails.
+LONG_BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 
 @cache
@@ -40,6 +43,20 @@ def _encoding(path: str):
     return tiktoken.Encoding("sections", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}), lengths
 
 
+def encode(encoding, text: str) -> list[int]:
+    """The tokens of a whole text, also if it has very long runs of white space.
+
+    The pattern makes such a run one piece, but for its last character if something
+    follows, which may join that. The run is therefore cut out there and encoded as it is.
+    """
+    ids, done = [], 0
+    for blanks in LONG_BLANKS.finditer(text):
+        end = blanks.end() - (blanks.end() < len(text))
+        ids += encoding.encode_ordinary(text[done : blanks.start()]) + encoding._encode_single_piece(text[blanks.start() : end])
+        done = end
+    return ids + encoding.encode_ordinary(text[done:])
+
+
 def attribute(token_ends: np.ndarray, section_ends: np.ndarray, rule: str) -> np.ndarray:
     """Tokens per section, both given by where they end; sections follow each other without gaps."""
     starts = np.concatenate([[0], token_ends[:-1]])
@@ -61,7 +78,7 @@ def _count(path: str, rule: str):
             for key, names, parts in zip(batch["id"], batch["names"], batch["parts"]):
                 parts = [p or "" for p in parts]
                 sizes = [len(p.encode()) for p in parts]
-                ids = np.array(encoding.encode_ordinary("".join(parts)), np.int64)
+                ids = np.array(encode(encoding, "".join(parts)), np.int64)
                 tokens = attribute(np.cumsum(lengths[ids]), np.cumsum(sizes), rule) if len(ids) else np.zeros(len(parts), int)
                 ends = np.cumsum([len(p) for p in parts])
                 rows += zip([key] * len(parts), range(len(parts)), names, ends - [len(p) for p in parts], ends, tokens)
@@ -80,7 +97,9 @@ def count_sections(docs: DataFrame, key: str = "doc_id", text: str = "text", tok
     """Tokens of each line of a text; a line includes its line break.
 
     Returns ``key``, ``section`` (from 0), ``name`` ("line"), ``start`` and ``end`` (code
-    points), ``n_tokens``. A NULL or empty text is one empty section without tokens.
+    points), ``n_tokens``. A NULL or empty text is one empty section without tokens. Rows that
+    repeat a key are counted each on their own; an empty table gives an empty result. A text
+    is encoded whole by one task, however long it is.
     ``tokenizer_dir`` holds the rank file and defaults to the variable TOKENIZER_DIR.
     """
     lines = F.split(F.coalesce(F.col(text), F.lit("")), r"(?<=\n)(?!\z)", -1)

@@ -273,3 +273,33 @@ def test_all_members_of_a_compressed_page_are_read():
     for payload in (members, members + bytes(8)):
         assert warc.decoded({"content-encoding": "gzip"}, payload) == "one two three"
     assert warc.decoded({"content-encoding": "gzip"}, b"not packed") == "not packed"
+
+
+def test_very_long_blank_runs_are_counted(spark, monkeypatch):
+    encoding, _ = token_counts._encoding(os.path.join(os.environ["TOKENIZER_DIR"], token_counts.VOCABULARY))
+    texts = [a + blank * 40 + b for a in ("", "é", "x.") for b in ("", "a", "7", "!", "\u3042") for blank in (" ", "\n", "\t \u2003", " \r\n")]
+    monkeypatch.setattr(token_counts, "LONG_BLANKS", re.compile(token_counts.LONG_BLANKS.pattern.replace("10000", "20")))
+    assert all(token_counts.encode(encoding, t) == encoding.encode_ordinary(t) for t in [*texts, " ".join(texts)])
+    rows = spark.createDataFrame([(1, "a" + " " * 1_200_000 + "b"), (1, "\u00a0" * 1_100_000)], "doc_id long, text string")
+    counted = token_counts.count_sections(rows).collect()
+    assert sorted(r["end"] for r in counted) == [1_100_000, 1_200_002] and all(r["n_tokens"] > 1000 for r in counted)
+    assert token_counts.count_sections(rows.where("false")).count() == 0
+
+
+def test_mix_keeps_columns_of_any_name(spark):
+    rows = [(i, "one two three", "ab"[i % 2], "t", 1, 2, 3, 4, "i") for i in range(40)]
+    names = "doc_id long, text string, source string, target string, source_size int, copies int, _size int, size int, id string"
+    docs = spark.createDataFrame(rows, names)
+    plain = mixing.mix(docs.select("doc_id", "text", "source"))
+    mixed = mixing.mix(docs)
+    assert mixed.columns == docs.columns and {tuple(r)[3:] for r in mixed.collect()} == {rows[0][3:]}
+    assert sorted(r["doc_id"] for r in mixed.collect()) == sorted(r["doc_id"] for r in plain.collect())
+
+
+def test_languages_of_rows_that_share_ids(spark):
+    # Made-up texts in two invented languages; every id stands for one text of each.
+    rng = random.Random(8)
+    text = lambda syllables: " ".join("".join(rng.choices(syllables, k=3)) for _ in range(60))
+    rows = [(i, text(s), lang) for i in range(40) for lang, s in (("xx", ["sha", "the", "ing", "ow"]), ("yy", ["ello", "ata", "zzi", "che"]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert language.identify(docs, language.fit_language_model(docs)).where("lang = lang_pred").count() == len(rows)
