@@ -4,9 +4,9 @@ The trees of a fitted MLlib forest or boosted-tree model are read from the
 model's saved node table (split feature, threshold, children, leaf value and
 the training weight reaching each node). The node arrays are small - sized by
 the model, not the data - and are broadcast to the tasks, where each Arrow
-batch of rows is explained with the path-dependent TreeSHAP algorithm of
+batch of rows is explained at once. The values are the path-dependent ones of
 Lundberg, Erion and Lee (2018), "Consistent Individualized Feature Attribution
-for Tree Ensembles". For every row, base value plus the sum of the feature
+for Tree Ensembles"; each tree is walked once per batch. For every row, base value plus the sum of the feature
 values equals the model output: the class-1 log-odds for boosted trees and
 the class-1 probability for forests.
 """
@@ -35,65 +35,59 @@ class Tree:
     cover: np.ndarray
 
 
-def _extend(path, pz, po, pi):
-    n = len(path)
-    path = [list(e) for e in path] + [[pi, pz, po, 1.0 if n == 0 else 0.0]]
-    for i in range(n - 1, -1, -1):
-        path[i + 1][3] += po * path[i][3] * (i + 1) / (n + 1)
-        path[i][3] = pz * path[i][3] * (n - i) / (n + 1)
-    return path
-
-
-def _unwind(path, i):
-    n = len(path) - 1
-    last = path[n][3]
-    z, o = path[i][1], path[i][2]
-    path = [list(e) for e in path]
-    for j in range(n - 1, -1, -1):
-        if o != 0:
-            t = path[j][3]
-            path[j][3] = last * (n + 1) / ((j + 1) * o)
-            last = t - path[j][3] * z * (n - j) / (n + 1)
-        else:
-            path[j][3] = path[j][3] * (n + 1) / (z * (n - j))
-    for j in range(i, n):
-        path[j][0], path[j][1], path[j][2] = path[j + 1][0], path[j + 1][1], path[j + 1][2]
-    return path[:n]
-
-
-def _goes_left(tree: Tree, node: int, x: np.ndarray) -> bool:
-    cats = tree.categories[node]
-    v = x[tree.feature[node]]
-    if cats is not None:
-        return v in cats
-    return v <= tree.threshold[node]
-
-
-def tree_shap(tree: Tree, x: np.ndarray, n_features: int) -> np.ndarray:
-    """Shapley values of one tree's output for one row (path-dependent expectations)."""
-    phi = np.zeros(n_features)
-
-    def recurse(j, path, pz, po, pi):
-        path = _extend(path, pz, po, pi)
-        if tree.left[j] < 0:
-            for i in range(1, len(path)):
-                w = sum(e[3] for e in _unwind(path, i))
-                phi[path[i][0]] += w * (path[i][2] - path[i][1]) * tree.value[j]
-            return
-        d = tree.feature[j]
-        if _goes_left(tree, j, x):
-            hot, cold = tree.left[j], tree.right[j]
-        else:
-            hot, cold = tree.right[j], tree.left[j]
-        iz = io = 1.0
-        k = next((k for k in range(1, len(path)) if path[k][0] == d), None)
-        if k is not None:
-            iz, io = path[k][1], path[k][2]
-            path = _unwind(path, k)
-        recurse(hot, path, iz * tree.cover[hot] / tree.cover[j], io, d)
-        recurse(cold, path, iz * tree.cover[cold] / tree.cover[j], 0.0, d)
-
-    recurse(0, [], 1.0, 1.0, -1)
+def _leaf_paths(tree: Tree) -> list[tuple[float, dict[int, tuple[float, list[tuple[int, bool]]]]]]:
+    """For every leaf its value and, per feature on the way to it, the share of training weight
+    that follows this way and the splits that lead there (node, whether to the left)."""
+    paths, waiting = [], [(0, {})]
+    while waiting:
+        node, met = waiting.pop()
+        if tree.left[node] < 0:
+            paths.append((float(tree.value[node]), met))
+            continue
+        feature = int(tree.feature[node])
+        share, splits = met.get(feature, (1.0, []))
+        for child, to_left in ((tree.left[node], True), (tree.right[node], False)):
+            follows = share * float(tree.cover[child] / tree.cover[node])
+            waiting.append((child, met | {feature: (follows, [*splits, (node, to_left)])}))
+    return paths
+
+
+def _sides(tree: Tree, rows: np.ndarray) -> dict[int, np.ndarray]:
+    """For every split, which of the rows go to the left; a missing value goes to the right."""
+    return {
+        node: rows[:, tree.feature[node]] <= tree.threshold[node] if tree.categories[node] is None
+        else np.isin(rows[:, tree.feature[node]], list(tree.categories[node]))
+        for node in np.flatnonzero(tree.left >= 0)
+    }
+
+
+def tree_shap(tree: Tree, rows: np.ndarray, n_features: int) -> np.ndarray:
+    """Shapley values of one tree's output for a batch of rows (path-dependent expectations).
+
+    A leaf adds its value times a product with one factor per feature on its path: whether
+    the row follows the path if the feature is known, the share of training weight that does
+    if not. The Shapley weights of all sets of known features are the integral over t in
+    (0, 1) of such a product with every factor mixed in proportion t. It is a polynomial in
+    t, so a few Gauss-Legendre points give it exactly, for all rows at once.
+    """
+    phi = np.zeros((len(rows), n_features))
+    left = _sides(tree, rows)
+    for value, met in _leaf_paths(tree):
+        if not met:
+            continue
+        points, weights = np.polynomial.legendre.leggauss(len(met) // 2 + 1)
+        t = (points + 1) / 2
+        known = [np.logical_and.reduce([left[node] == to_left for node, to_left in splits]).astype(float) for _, splits in met.values()]
+        shares = [share for share, _ in met.values()]
+        mixed = [np.outer(o, t) + z * (1 - t) for o, z in zip(known, shares)]
+        # The product of all other factors, from those before and those after each feature.
+        before = [np.ones((len(rows), len(t)))]
+        for factor in mixed[:-1]:
+            before.append(before[-1] * factor)
+        after = np.ones((len(rows), len(t)))
+        for i, feature in reversed(list(enumerate(met))):
+            phi[:, feature] += value * (known[i] - shares[i]) * ((before[i] * after) @ (weights / 2))
+            after = after * mixed[i]
     return phi
 
 
@@ -174,16 +168,14 @@ def explain_with_trees(df: DataFrame, input_col: str, trees: list[Tree], scale:
     def explain(batches):
         model_trees, factors, width = shared.value
         for pdf in batches:
-            values = []
-            for x in pdf[input_col]:
-                row = np.asarray(x, dtype=float)
-                phi = np.zeros(width)
+            phi = np.zeros((len(pdf), width))
+            if len(pdf):
+                rows = np.stack(pdf[input_col].to_list()).astype(float)
                 for f, t in zip(factors, model_trees):
-                    phi += f * tree_shap(t, row, width)
-                values.append(phi.tolist())
+                    phi += f * tree_shap(t, rows, width)
             out = pdf.copy()
             out["base_value"] = base
-            out["shap_values"] = pd.Series(values, index=pdf.index, dtype=object)
+            out["shap_values"] = pd.Series(list(phi), index=pdf.index, dtype=object)
             yield out
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)

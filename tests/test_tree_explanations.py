@@ -60,13 +60,37 @@ TREES = [
 def test_tree_shap_equals_brute_force(nodes):
     tree = _tree(nodes)
     rng = np.random.default_rng(1)
-    for _ in range(20):
-        x = rng.normal(size=3)
-        got = explain.tree_shap(tree, x, 3)
+    rows = rng.normal(size=(20, 3))
+    for x, got in zip(rows, explain.tree_shap(tree, rows, 3)):
         assert np.allclose(got, _brute_shapley(tree, x, 3), atol=1e-12)
         assert got.sum() + explain.expected_value(tree) == pytest.approx(_value(tree, x, {0, 1, 2}))
 
 
+def test_tree_shap_with_categories_and_missing_values():
+    tree = _tree(TREES[0])
+    tree.categories[0] = {0.0, 2.0}
+    rows = np.array([[0.0, 0.1, 0.0], [1.0, 0.1, 0.0], [2.0, np.nan, 0.0], [np.nan, 0.9, 0.0]])
+    outputs = [1.0, 3.0, -2.0, 3.0]
+    assert np.allclose(explain.tree_shap(tree, rows, 3).sum(axis=1) + explain.expected_value(tree), outputs)
+    assert explain.tree_shap(tree, rows[:0], 3).shape == (0, 3)
+
+
+def test_deep_trees_add_up():
+    """A chain of 12 features, one split each: more than a few points of integration are needed."""
+    depth = 12
+    chain = []
+    for i in range(depth):
+        chain.append((2 * i + 1, 2 * i + 2, i, 0.0, 0, 2.0 * (depth - i) + 1))
+        chain.append((-1, -1, 0, 0, float(i * i), 2.0))
+    chain.append((-1, -1, 0, 0, -5.0, 1.0))
+    tree = _tree(chain)
+    rows = np.random.default_rng(3).normal(size=(50, depth))
+    got = explain.tree_shap(tree, rows, depth)
+    for x, phi in zip(rows, got):
+        assert phi.sum() + explain.expected_value(tree) == pytest.approx(_value(tree, x, set(range(depth))))
+    assert np.allclose(got[0], _brute_shapley(tree, rows[0], depth))
+
+
 @pytest.mark.parametrize("kind", ["boosted", "forest"])
 def test_ensemble_explanations_add_up(spark, kind):
     rng = np.random.default_rng(2)
