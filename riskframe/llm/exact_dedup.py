@@ -1,15 +1,14 @@
 """Exact duplicates through an extendible-hash index on shared files.
 
-Texts are grouped by a 64-bit hash and by their bytes, so two texts with one
-hash stay apart. The groups form the entries of an index: a directory over the
-leading bits of the hash points at buckets, and a bucket that holds too many
-entries is split on its next bit, doubling the directory where it has to. Each
-bucket is one contiguous range of hashes, written by the task that owns it;
-entries that share a hash are chained in it. Documents then look up their entry.
-
-Copies are combined before the shuffle. The few groups that hold a large share
-of all documents are looked up through a broadcast, the others through a join,
-so no task receives the whole of a large group.
+A directory over the leading bits of a 64-bit text hash points at buckets. A bucket
+with too many hashes is split on its next bit, and the directory doubles where it has
+no slot for that bit yet. Texts travel to the task that owns their bucket, a range of
+hashes. It compares their bytes, so equal texts become one entry, and different texts
+with one hash are chained. Every document then finds its bucket through the directory
+and its entry in the chain.
+
+Copies of common texts are combined before they travel, and their entries are looked up
+through a broadcast, so no task receives the whole of a large group.
 """
 
 from __future__ import annotations
@@ -18,17 +17,14 @@ import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from riskframe.session import written
 from riskframe.sources.tables import read_raw
 
-# Entries that a bucket may hold before it is split.
-BUCKET_ENTRIES = 100_000
-# The directory stops doubling here (65,536 slots); later buckets only grow.
-MAX_DEPTH = 16
-# A group is large if it holds this share of all documents; there can be 1,000 such groups.
-LARGE_SHARE = 0.001
+# Hashes that a bucket may hold before it is split. The directory has a few slots per bucket and is broadcast.
+BUCKET_ENTRIES = 400_000
+# A text is common if its hash has this share of all documents; there can be 100,000 such hashes.
+COMMON_SHARE = 0.00001
 
 
 def text_hash(text: Column) -> Column:
@@ -37,7 +33,7 @@ def text_hash(text: Column) -> Column:
 
 def leading_bits(key: Column, depth: int) -> Column:
     """The first ``depth`` bits of a 64-bit hash, as the slot of a directory."""
-    return F.shiftrightunsigned(key, 64 - depth).cast("int") if depth else F.lit(0)
+    return F.shiftrightunsigned(key, 64 - depth) if depth else F.lit(0).cast("long")
 
 
 def split_buckets(counts: dict[int, int], depth: int, capacity: int) -> list[tuple[int, int]]:
@@ -60,25 +56,45 @@ def split_buckets(counts: dict[int, int], depth: int, capacity: int) -> list[tup
     return slots
 
 
-def build_index(docs: DataFrame, key: str, text: str, capacity: int = BUCKET_ENTRIES) -> DataFrame:
-    """The index of distinct texts, written to shared storage with one folder per bucket.
+def build_directory(hashes: DataFrame, capacity: int) -> tuple[DataFrame, int]:
+    """The directory (slot, bucket) over distinct hashes, and its depth.
 
-    One row per distinct text: ``hash``, ``digest`` (SHA-256 in hex), ``chain`` (its
-    place among texts with the same hash), ``keep_id`` (largest key) and ``group_size``.
-    NULL texts count as empty.
+    It doubles until no slot is overfull. As hashes are spread evenly, that takes a few slots
+    for every ``capacity`` hashes. Buckets are also kept small enough to give every task several.
     """
-    spark = docs.sparkSession
-    body = F.coalesce(F.col(text), F.lit(""))
-    groups = docs.select(F.col(key).alias("_key"), text_hash(body).alias("hash"), body.alias("_body")).groupBy("hash", "_body").agg(
-        F.max("_key").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    entries = written(spark, groups.select("hash", F.sha2("_body", 256).alias("digest"), "keep_id", "group_size"), "text_groups")
-    depth = min(MAX_DEPTH, max(0, math.ceil(math.log2(max(1, entries.count()) / capacity)) + 2))
-    counts = {r[0]: r[1] for r in entries.select(leading_bits(F.col("hash"), depth).alias("slot")).groupBy("slot").count().collect()}
-    directory = spark.createDataFrame(split_buckets(counts, depth, capacity), "slot int, bucket int")
-    placed = entries.withColumn("slot", leading_bits(F.col("hash"), depth)).join(F.broadcast(directory), "slot").drop("slot")
-    chain = F.row_number().over(Window.partitionBy("bucket", "hash").orderBy("digest"))
-    owned = placed.repartition("bucket").withColumn("chain", chain)
-    return written(spark, owned, "text_index", ("bucket",))
+    spark = hashes.sparkSession
+    n = hashes.count()
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    capacity = min(capacity, max(1000, n // (4 * tasks)))
+    depth = math.ceil(math.log2(max(1, n / capacity)))
+    while True:
+        counts = {r[0]: r[1] for r in hashes.groupBy(leading_bits(F.col("hash"), depth).alias("slot")).count().collect()}
+        if max(counts.values(), default=0) <= capacity:
+            return spark.createDataFrame(split_buckets(counts, depth, capacity), "slot long, bucket long"), depth
+        depth += 1
+
+
+def in_buckets(rows: DataFrame, directory: DataFrame, depth: int) -> DataFrame:
+    """Add the ``bucket`` that the directory names for each ``hash``."""
+    return rows.withColumn("slot", leading_bits(F.col("hash"), depth)).join(F.broadcast(directory), "slot").drop("slot")
+
+
+def build_index(texts: DataFrame, common: DataFrame, directory: DataFrame, depth: int) -> DataFrame:
+    """The index of distinct texts, written to shared storage by the owners of its buckets.
+
+    ``texts`` has ``key``, ``hash`` and ``body``; ``common`` lists the hashes whose copies are combined
+    before they travel. Returns one row per hash: ``bucket``, ``hash`` and ``chain``, an array with
+    ``digest`` (SHA-256 in hex), ``keep_id`` (largest key) and ``group_size`` of each text with this hash.
+    """
+    few = F.broadcast(common)
+    combined = texts.join(few, "hash", "left_semi").groupBy("hash", "body").agg(F.max("key").alias("key"), F.count(F.lit(1)).alias("copies"))
+    single = texts.join(few, "hash", "left_anti").select("hash", "body", "key", F.lit(1).cast("long").alias("copies"))
+    owned = in_buckets(combined.unionByName(single), directory, depth).repartition("bucket")
+    # Both groupings happen within the owner's task, as its rows are already together.
+    entries = owned.groupBy("bucket", "hash", "body").agg(F.max("key").alias("keep_id"), F.sum("copies").alias("group_size"))
+    entry = F.struct(F.sha2("body", 256).alias("digest"), "keep_id", "group_size")
+    chains = entries.select("bucket", "hash", entry.alias("entry")).groupBy("bucket", "hash").agg(F.sort_array(F.collect_list("entry")).alias("chain"))
+    return written(texts.sparkSession, chains, "text_index")
 
 
 def duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", capacity: int = BUCKET_ENTRIES) -> DataFrame:
@@ -90,17 +106,21 @@ def duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", c
     group has none; rows that repeat the kept key are all marked as kept. An empty
     table gives an empty result.
     """
-    index = build_index(docs, key, text, capacity)
+    spark = docs.sparkSession
     body = F.coalesce(F.col(text), F.lit(""))
-    looked_up = written(docs.sparkSession, docs.select(F.col(key), text_hash(body).alias("hash"), F.sha2(body, 256).alias("digest")), "text_keys")
-    large_size = max(2.0, looked_up.count() * LARGE_SHARE)
-    entry = ["hash", "digest", "keep_id", "group_size"]
-    large = index.where(F.col("group_size") >= large_size).select(*entry)
-    other = index.where(F.col("group_size") < large_size).select(*entry)
-    large_keys = F.broadcast(large)
-    found = looked_up.join(large_keys, ["hash", "digest"]).unionByName(
-        looked_up.join(large_keys, ["hash", "digest"], "left_anti").join(other, ["hash", "digest"]))
-    return found.select(key, "keep_id", "group_size", F.col(key).eqNullSafe(F.col("keep_id")).alias("kept"), F.col("digest").alias("text_sha256"))
+    texts = docs.select(F.col(key).alias("key"), text_hash(body).alias("hash"), body.alias("body"))
+    wanted = written(spark, texts.select("key", "hash", F.sha2("body", 256).alias("digest")), "text_keys")
+    hashes = written(spark, wanted.groupBy("hash").agg(F.count(F.lit(1)).alias("n")), "text_hashes")
+    common = hashes.where(F.col("n") >= max(2.0, wanted.count() * COMMON_SHARE)).select("hash")
+    directory, depth = build_directory(hashes, capacity)
+    index = build_index(texts, common, directory, depth)
+    few = F.broadcast(common)
+    found = wanted.join(F.broadcast(index.join(few, "hash", "left_semi").drop("bucket")), "hash").unionByName(
+        in_buckets(wanted.join(few, "hash", "left_anti"), directory, depth).join(index, ["bucket", "hash"]).drop("bucket"))
+    entry = F.filter("chain", lambda e: e["digest"] == F.col("digest"))[0]
+    rows = found.select("key", "digest", entry.alias("entry"))
+    return rows.select(F.col("key").alias(key), "entry.keep_id", "entry.group_size", F.col("key").eqNullSafe(F.col("entry.keep_id")).alias("kept"),
+                       F.col("digest").alias("text_sha256"))
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

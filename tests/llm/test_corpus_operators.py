@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -68,6 +69,15 @@ def test_exact_groups(docs, texts, empty):
     assert exact_dedup.duplicate_groups(empty).count() == 0
 
 
+def test_texts_that_share_a_hash_stay_apart(docs, texts, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "text_hash", lambda text: F.xxhash64(F.length(text) % 7))
+    groups = defaultdict(list)
+    for i, t in texts.items():
+        groups[t or ""].append(i)
+    found = {r["doc_id"]: (r["keep_id"], r["group_size"]) for r in exact_dedup.duplicate_groups(docs, capacity=2).collect()}
+    assert found == {i: (max(groups[t or ""]), len(groups[t or ""])) for i, t in texts.items()}
+
+
 def test_overfull_buckets_split_until_they_fit():
     counts = {0: 9, 1: 1, 5: 4, 7: 3}
     slots = dict(exact_dedup.split_buckets(counts, 3, 5))
@@ -268,6 +278,30 @@ def test_web_records(spark, tmp_path):
     assert head.startswith(b"WARC/1.1\r\n") and body[length:] == b"\r\n\r\n" and hashlib.sha1(body[:length]).digest()
 
 
+def test_next_rows_where_ids_are_clustered(spark):
+    ids = [*range(300), *range(10**12, 10**12 + 300), -(10**15)]
+    rows = sketches.with_next(spark.createDataFrame([(i, str(i)) for i in ids], "doc_id long, text string"), "doc_id", ["text"], group_rows=50)
+    down = sorted(ids, reverse=True)
+    assert {r["doc_id"]: int(r["next_text"]) for r in rows.collect()} == dict(zip(down, down[1:] + down[:1]))
+
+
+def test_links_and_titles():
+    page = """<A class=x HREF = "a>b">1</a><a href=/two>2</a><abbr href=no><a name=q>3</a> href=no <a href='' id=1><a <a href=last"""
+    assert warc.page_links(page) == ["a>b", "/two", "", "last"]
+    assert warc.page_title("<title >A\n b</TITLE ><title>c</title>") == "A b"
+    assert warc.page_title("<title>open") is None and warc.page_title("</title><title") is None
+    assert warc.plain_text("a<br>b < c <i>d</i> <a") == "a\nb < c d <a"
+
+
+@pytest.mark.parametrize("part", ["<title>", "<title ", "<a ", "<a href=x ", "<a href=", "<", "<!--", "<script>", "</script ", "<p ", "href="])
+def test_pages_of_unclosed_tags_take_linear_time(part):
+    start = time.process_time()
+    page = part * 100_000
+    for text in (page, page + ">"):
+        warc.plain_text(text), warc.page_title(text), warc.page_links(text)
+    assert time.process_time() - start < 5
+
+
 def test_all_members_of_a_compressed_page_are_read():
     members = gzip.compress(b"one ") + gzip.compress(b"two ") + gzip.compress(b"three")
     for payload in (members, members + bytes(8)):
