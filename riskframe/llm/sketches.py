@@ -11,6 +11,9 @@ Everything is built-in SQL functions; a text never leaves its row.
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -92,22 +95,24 @@ def as_text(a: Column) -> Column:
 def with_next(df: DataFrame, key: str, columns: list[str], group_rows: int = GROUP_ROWS) -> DataFrame:
     """Add ``next_<column>`` from the row with the next smaller key; the smallest key is followed by the largest.
 
-    Keys are cut into ranges of about ``group_rows`` rows, each sorted on its own. The
+    Keys are cut at their quantiles into ranges of about ``group_rows`` rows, each sorted on its own. The
     first row of a range is also handed to the range before it. Only that table, one small
     row for each of at most MOST_GROUPS ranges, is sorted as a whole and broadcast. Rows with a NULL key have no next
     row; among rows that repeat a key the order follows ``columns``.
     """
     keys = df.select(F.col(key).alias("_k")).where(F.col("_k").isNotNull())
-    low, high, n = keys.agg(F.min("_k"), F.max("_k"), F.count(F.lit(1))).first()
+    n = keys.count()
     if not n:
         return df.select("*", *[F.lit(None).cast(df.schema[c].dataType).alias(f"next_{c}") for c in columns])
-    step = max(1, (high - low + 1) * group_rows // n, -(-(high - low + 1) // MOST_GROUPS))
-    area = lambda c: F.floor((c - F.lit(low)) / F.lit(step)).cast("long")
-    firsts = keys.groupBy(area(F.col("_k")).alias("_area")).agg(F.max("_k").alias("_first"))
+    groups = min(MOST_GROUPS, -(-n // group_rows))
+    cuts = keys.select(F.col("_k").cast("double")).approxQuantile("_k", [i / groups for i in range(1, groups)], 1 / (4 * groups)) if groups > 1 else []
+    splits = [-math.inf, *(sorted(set(cuts)) or [0.0]), math.inf]
+    in_areas = lambda rows, column: Bucketizer(splits=splits, inputCol=column, outputCol="_area", handleInvalid="keep").transform(rows)
+    firsts = in_areas(keys, "_k").groupBy("_area").agg(F.max("_k").alias("_first"))
     up = Window.orderBy("_area")
     lowest = F.min("_area").over(Window.partitionBy())
     handed = firsts.select("_first", F.coalesce(F.lead("_area").over(up), lowest).alias("_area"))
-    own = df.withColumn("_area", area(F.col(key))).withColumn("_guest", F.lit(False))
+    own = in_areas(df, key).withColumn("_guest", F.lit(False))
     guests = df.join(F.broadcast(handed), F.col(key) == F.col("_first")).drop("_first").withColumn("_guest", F.lit(True))
     order = Window.partitionBy("_area").orderBy("_guest", F.col(key).desc(), *columns)
     following = [F.when(F.col(key).isNotNull(), F.lead(c).over(order)).alias(f"next_{c}") for c in columns]
