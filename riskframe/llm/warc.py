@@ -30,8 +30,9 @@ _HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template)\b.*?(
 _BREAK = re.compile(r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|fieldset|figure|footer|form|h[1-6]|header|hr|li|main|nav|ol|option|"
                     r"p|pre|section|table|td|th|title|tr|ul)\b[^>]*>", re.I)
 _TAG = re.compile(r"<[/!?a-zA-Z][^>]*>")
-_TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)
-_LINK = re.compile(r"""<a\b[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_TITLE, _TITLE_END = re.compile(r"<title\b[^>]*>", re.I), re.compile(r"</title", re.I)
+_LINK_PART = re.compile(r"(<a\b)|(>)|\bhref\s*=\s*", re.I)
+_VALUE = re.compile(r""""([^"]*)"|'([^']*)'|([^\s"'>]+)""")
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w.:-]+)""", re.I)
 _LINE_END = re.compile(rb"\r?\n")
 
@@ -41,13 +42,40 @@ def digest(data: bytes) -> str:
     return "sha1:" + b32encode(sha1(data).digest()).decode()
 
 
+def _closed(page: str) -> tuple[str, str]:
+    """The page up to its last ``>``, where tags can end, and the rest. A tag that never ends is not searched for again and again."""
+    end = page.rfind(">") + 1
+    return page[:end], page[end:]
+
+
 def plain_text(page: str) -> str:
     """The visible text of an HTML page, one line per block, with white space collapsed."""
-    page = _TAG.sub("", _BREAK.sub("\n", _HIDDEN.sub(" ", page)))
+    page, rest = _closed(_HIDDEN.sub(" ", page))
+    page = _TAG.sub("", _BREAK.sub("\n", page)) + rest
     lines = (" ".join(line.split()) for line in html.unescape(page).split("\n"))
     return "\n".join(line for line in lines if line)
 
 
+def page_title(page: str) -> str | None:
+    """The text of the first title, if that is closed."""
+    start = _TITLE.search(_closed(page)[0])
+    end = start and _TITLE_END.search(page, start.end())
+    return " ".join(html.unescape(page[start.end() : end.start()]).split()) if end else None
+
+
+def page_links(page: str) -> list[str]:
+    """The addresses of all links, in order."""
+    links, at, in_link = [], 0, False
+    while part := _LINK_PART.search(page, at):
+        at = part.end()
+        if part[1] or part[2]:
+            in_link = bool(part[1])
+        elif in_link and (value := _VALUE.match(page, at)):
+            links.append(html.unescape(value[value.lastindex]).strip())
+            at, in_link = value.end(), False
+    return links
+
+
 def split_response(block: bytes) -> tuple[int | None, list[list[str]], bytes]:
     """Status, headers in order, and payload of an HTTP response; a block without a status line is all payload."""
     if not block.startswith(b"HTTP/"):
@@ -101,11 +129,9 @@ def _derive(source: str, uri: str | None, date: str | None, block: bytes | None,
         page = text = decoded(first, payload)
         if kind != "text/plain":
             text = plain_text(page)
-            title = _TITLE.search(page)
-            about["title"] = " ".join(html.unescape(title[1]).split()) if title else None
+            about["title"] = page_title(page)
             about["links"] = []
-            for link in _LINK.findall(page):
-                address = html.unescape("".join(link)).strip()
+            for address in page_links(page):
                 try:
                     about["links"].append(urljoin(uri or "", address))
                 except ValueError:
