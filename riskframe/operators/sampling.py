@@ -11,7 +11,6 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,6 +27,8 @@ POINTS_PER_TASK = 20_000
 UNDER_SALT = "under:42:"
 # Sub-groups a site of identical points is split into before its ids are listed.
 SALTS = 64
+# Pairs of points compared at a time within a task.
+PAIRS_AT_ONCE = 2_000_000
 
 
 def class_weights(df: DataFrame, label: str) -> DataFrame:
@@ -60,24 +61,72 @@ def undersample(df: DataFrame, key: str, label: str, ratio: float | dict = 1.0,
     return ranked.filter(limit.isNull() | (F.col("pos") < limit)).drop("pos")
 
 
-def _axis_splits(values: list[float]) -> list[float]:
-    inner = sorted({float(v) for v in values if v is not None and math.isfinite(v)})
-    return [-math.inf] + inner + [math.inf]
+def _ranges(first: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each i the numbers first[i], first[i] + 1, ... (counts[i] of them), in one array, and the i of each."""
+    of = np.repeat(np.arange(len(counts)), counts)
+    return np.arange(len(of)) - np.repeat(np.cumsum(counts) - counts, counts) + first[of], of
+
+
+def _wider_side(at: np.ndarray) -> int:
+    return int(np.ptp(at[:, 1]) >= np.ptp(at[:, 0])) if len(at) else 0
+
+
+def _search_areas(need: int, strips: np.ndarray, starts: np.ndarray, ends: np.ndarray):
+    """For the sites of one strip: a radius that holds ``need`` of them, and the strips within it."""
+
+    def run(sites: pd.DataFrame) -> pd.DataFrame:
+        at = sites[["x", "y"]].to_numpy()
+        side = _wider_side(at)
+        at = at[np.lexsort((at[:, 1 - side], at[:, side]))]
+        apart = np.full((len(at), 2 * (need - 1)), np.inf)
+        for step in range(1, min(need, len(at))):
+            dist = np.sqrt(((at[step:] - at[:-step]) ** 2).sum(axis=1))
+            apart[step:, 2 * step - 2] = apart[:-step, 2 * step - 1] = dist
+        # Slightly more, so that rounding loses no point on the edge.
+        radius = np.sort(apart, axis=1)[:, need - 2] * (1 + 1e-9)
+        first = np.searchsorted(ends, at[:, 0] - radius, "left")
+        strip, of = _ranges(first, np.searchsorted(starts, at[:, 0] + radius, "right") - first)
+        return pd.DataFrame({"strip": strips[strip], "x": at[of, 0], "y": at[of, 1], "radius": radius[of]})
+
+    return run
+
+
+def _nearest_in_strip(need: int):
+    """The ``need`` nearest points of one strip within the radius of each site, by distance and id."""
+
+    def run(sites: pd.DataFrame, points: pd.DataFrame) -> pd.DataFrame:
+        side = _wider_side(points[["x", "y"]].to_numpy())
+        points = points.sort_values("xy"[side])
+        at, ids = points[["x", "y"]].to_numpy(), points["id"].to_numpy()
+        centre, radius = sites[["x", "y"]].to_numpy(), sites["radius"].to_numpy()
+        low = np.searchsorted(at[:, side], centre[:, side] - radius, "left")
+        counts = np.searchsorted(at[:, side], centre[:, side] + radius, "right") - low
+        found = [pd.DataFrame({"x": [], "y": [], "dist": [], "id": ids[:0]})]
+        for part in np.split(np.arange(len(sites)), np.flatnonzero(np.diff(np.cumsum(counts) // PAIRS_AT_ONCE)) + 1):
+            other, of = _ranges(low[part], counts[part])
+            of = part[of]
+            dist = np.sqrt(((at[other] - centre[of]) ** 2).sum(axis=1))
+            near = dist <= radius[of]
+            other, of, dist = other[near], of[near], dist[near]
+            order = np.lexsort((ids[other], dist, of))
+            order = order[np.arange(len(order)) - np.searchsorted(of[order], of[order]) < need]
+            found.append(pd.DataFrame({"x": centre[of[order], 0], "y": centre[of[order], 1], "dist": dist[order], "id": ids[other[order]]}))
+        return pd.concat(found, ignore_index=True)
+
+    return run
 
 
 def nearest_neighbours(points: DataFrame, key: str, features: Sequence[str], k: int = 5) -> DataFrame:
-    """Exact k nearest other points by Euclidean distance in two dimensions, ties by key.
+    """Exact k nearest other points by Euclidean distance in two dimensions, ties by key (a whole number).
 
     Returns (key, neighbours) where neighbours is an array of up to k structs
     (dist, id) in order. Points are first collapsed into sites of identical
     coordinates (keeping the k+1 smallest ids of each), so repeated points do
-    not multiply the work. Sites are placed on a grid whose cell edges are
-    per-axis quantiles, about sqrt(n / k) per axis, so a dense cluster is
-    spread over many cells instead of filling one. Each unresolved site
-    searches the block of cells ``r`` rings around its own and is resolved
-    once its k-th distance is within the distance to the block's edge
-    (nothing outside can be closer); the others retry with a wider ring.
-    Only neighbouring cells are joined, never all pairs.
+    not multiply the work. The sites are cut into strips of equal count along the
+    first feature, about sqrt(n / k) of them, and each strip is sorted along its wider
+    side. Sites next to each other there give a radius that surely holds k others; only
+    points within it are compared, in the strips that it reaches. So the strips stay
+    balanced in dense clusters and where both features move together.
     """
     spark = points.sparkSession
     fx, fy = features
@@ -85,11 +134,7 @@ def nearest_neighbours(points: DataFrame, key: str, features: Sequence[str], k:
     n = pts.count()
     if n < 2:
         return spark.createDataFrame([], f"{key} long, neighbours array<struct<dist:double,id:long>>")
-    per_axis = max(1, int(math.sqrt(n / k)))
-    probs = [i / per_axis for i in range(1, per_axis)]
-    qx, qy = pts.approxQuantile(["x", "y"], probs, 1.0 / (4 * per_axis)) if probs else ([], [])
-    sx, sy = _axis_splits(qx), _axis_splits(qy)
-    nx, ny = len(sx) - 1, len(sy) - 1
+    need = min(k + 1, n)
 
     # The k+1 smallest ids of each site, in two bounded steps: per (site, salt)
     # first, so that a site holding a large share of the rows is split over
@@ -98,49 +143,18 @@ def nearest_neighbours(points: DataFrame, key: str, features: Sequence[str], k:
     first = salted.withColumn("_r", F.row_number().over(Window.partitionBy("x", "y", "_s").orderBy("id")))
     first = first.filter(F.col("_r") <= k + 1)
     sites = first.groupBy("x", "y").agg(F.slice(F.array_sort(F.collect_list("id")), 1, k + 1).alias("ids"))
-    sites = Bucketizer(splits=sx, inputCol="x", outputCol="_cx").transform(sites)
-    sites = Bucketizer(splits=sy, inputCol="y", outputCol="_cy").transform(sites)
-    sites = sites.select("x", "y", "ids", F.col("_cx").cast("long").alias("cx"), F.col("_cy").cast("long").alias("cy")).cache()
-    need = min(k + 1, n)
-    ex = F.array(*[F.lit(v) for v in sx])
-    ey = F.array(*[F.lit(v) for v in sy])
-
-    resolved = None
-    pending = sites.select("x", "y", "cx", "cy")
-    r = 1
-    while True:
-        full = r >= max(nx, ny)
-        offs = F.sequence(F.lit(-r), F.lit(r))
-        q = pending.select(F.col("x").alias("qx"), F.col("y").alias("qy"), "cx", "cy", F.explode(offs).alias("dx"))
-        q = q.select("*", F.explode(offs).alias("dy"))
-        q = q.select("qx", "qy", "cx", "cy", (F.col("cx") + F.col("dx")).alias("tx"), (F.col("cy") + F.col("dy")).alias("ty"))
-        q = q.filter((F.col("tx") >= 0) & (F.col("tx") < nx) & (F.col("ty") >= 0) & (F.col("ty") < ny))
-        cand = q.join(sites.select(F.col("cx").alias("tx"), F.col("cy").alias("ty"), "x", "y", "ids"), ["tx", "ty"])
-        dist = F.sqrt((F.col("x") - F.col("qx")) ** 2 + (F.col("y") - F.col("qy")) ** 2)
-        cand = cand.select("qx", "qy", "cx", "cy", F.explode("ids").alias("id"), dist.alias("dist"))
-        w = Window.partitionBy("qx", "qy").orderBy("dist", "id")
-        top = cand.withColumn("rn", F.row_number().over(w)).filter(F.col("rn") <= need)
-        agg = top.groupBy("qx", "qy", "cx", "cy").agg(
-            F.array_sort(F.collect_list(F.struct("dist", "id"))).alias("nb"), F.max("dist").alias("kth"),
-            F.count(F.lit(1)).alias("found"),
-        )
-        # Distance from the site to the nearest edge of the searched block of
-        # cells; an open side (the block reaches the outermost cell) is infinite.
-        lo_x = F.element_at(ex, F.greatest(F.col("cx") - r, F.lit(0)).cast("int") + 1)
-        hi_x = F.element_at(ex, F.least(F.col("cx") + r + 1, F.lit(nx)).cast("int") + 1)
-        lo_y = F.element_at(ey, F.greatest(F.col("cy") - r, F.lit(0)).cast("int") + 1)
-        hi_y = F.element_at(ey, F.least(F.col("cy") + r + 1, F.lit(ny)).cast("int") + 1)
-        edge = F.least(F.col("qx") - lo_x, hi_x - F.col("qx"), F.col("qy") - lo_y, hi_y - F.col("qy"))
-        done_cond = F.lit(True) if full else ((F.col("found") >= need) & (F.col("kth") <= edge))
-        agg = agg.withColumn("_done", done_cond).cache()
-        done = agg.filter("_done").select(F.col("qx").alias("x"), F.col("qy").alias("y"), "nb")
-        resolved = done if resolved is None else resolved.unionByName(done)
-        pending = agg.filter(~F.col("_done")).select(F.col("qx").alias("x"), F.col("qy").alias("y"), "cx", "cy")
-        if full or pending.limit(1).count() == 0:
-            break
-        r *= 2
-
-    per_point = pts.join(resolved, ["x", "y"])
+    strips = max(1, math.isqrt(n // (k + 1)))
+    sites = written(spark, sites.repartitionByRange(strips, "x", "y").withColumn("strip", F.spark_partition_id()), "neighbour_sites")
+
+    bounds = sites.groupBy("strip").agg(F.min("x").alias("start"), F.max("x").alias("end")).orderBy("strip").toPandas()
+    areas = sites.select("strip", "x", "y").groupBy("strip").applyInPandas(
+        _search_areas(need, *[bounds[c].to_numpy() for c in ("strip", "start", "end")]), "strip int, x double, y double, radius double")
+    members = sites.select("strip", "x", "y", F.explode("ids").alias("id"))
+    kind = pts.schema["id"].dataType.simpleString()
+    found = areas.groupBy("strip").cogroup(members.groupBy("strip")).applyInPandas(_nearest_in_strip(need), f"x double, y double, dist double, id {kind}")
+    nearest = found.groupBy("x", "y").agg(F.slice(F.array_sort(F.collect_list(F.struct("dist", "id"))), 1, need).alias("nb"))
+
+    per_point = pts.join(nearest, ["x", "y"])
     nb = F.filter(F.col("nb"), lambda s: s["id"] != F.col("id"))
     return per_point.select(F.col("id").alias(key), F.slice(nb, 1, k).alias("neighbours"))
 

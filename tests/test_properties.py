@@ -206,3 +206,15 @@ def test_undersample_to_counts_per_class(spark):
     kept = {r["k"] for r in out.filter("y = 0").collect()}
     expected = sorted((k for k in range(300) if k % 3 == 0), key=lambda k: (_u("under:42:", k), k))[:10]
     assert kept == set(expected)
+
+
+@pytest.mark.parametrize("shape", ["together", "level", "upright", "cross", "one place"])
+def test_nearest_neighbours_of_features_that_move_together(spark, shape):
+    rng = np.random.default_rng(8)
+    a, b = np.round(rng.exponential(size=(2, 900)), 3)
+    x, y = {"together": (a, a), "level": (a, 0 * a), "upright": (0 * a, a), "cross": (a * (b > 1), a * (b <= 1)), "one place": (0 * a, 0 * a)}[shape]
+    df = spark.createDataFrame([(i, float(x[i]), float(y[i])) for i in range(900)], "id long, a double, b double")
+    got = {r["id"]: [n["id"] for n in r["neighbours"]] for r in sampling.nearest_neighbours(df, "id", ["a", "b"], 5).collect()}
+    for i in range(900):
+        dist = np.sqrt((x - x[i]) ** 2 + (y - y[i]) ** 2)
+        assert got[i] == [j for j in np.lexsort((np.arange(900), dist)) if j != i][:5]
