@@ -2,7 +2,8 @@
 
 A text is the TF-IDF vector of its letter pairs and triples, scaled to length 1. The
 training texts of each language are clustered, and a text gets the language of the
-centroid with the highest cosine. A text that is far from every centroid is rejected.
+centroid with the highest cosine. A text that is far from every centroid, for its length,
+is rejected.
 
 The model is fitted on at most SAMPLE texts of each language, picked by a hash of
 their keys; languages are predicted for all texts, from the whole text.
@@ -27,9 +28,11 @@ CLUSTERS = 4
 SMALLEST = 0.05
 FEATURES = 1 << 14
 UNDETERMINED = "und"
-# A text is rejected below this cosine. Even texts of one or two words of a known language
-# lie above it, while texts in an unknown script stay below.
-NEAR_ENOUGH = 0.1
+# A short text shows little of its language: with n letter pairs and triples, a text in a known
+# language reaches a cosine of about sqrt(n / (n + HALF_SHOWN)). It is rejected below the share
+# NEAR_ENOUGH of that, where texts in other languages of the same script lie.
+HALF_SHOWN = 380
+NEAR_ENOUGH = 0.22
 # Texts turned into vectors at a time.
 _ROWS = 256
 # Letters hashed at a time, so that a very long text needs no more memory.
@@ -126,7 +129,8 @@ class LanguageModel:
                 best = cosine.argmax(axis=1)
                 score[at] = np.clip(cosine.max(axis=1), 0, 1)
                 language[at] = self.languages[best]
-                rejected[at] = score[at] < NEAR_ENOUGH
+                length = np.array([c.sum() for c in counts if c is not None])
+                rejected[at] = score[at] < NEAR_ENOUGH * np.sqrt(length / (length + HALF_SHOWN))
         return pd.DataFrame({"lang_pred": language, "score": score, "rejected": rejected})
 
 

@@ -337,3 +337,13 @@ def test_languages_of_rows_that_share_ids(spark):
     rows = [(i, text(s), lang) for i in range(40) for lang, s in (("xx", ["sha", "the", "ing", "ow"]), ("yy", ["ello", "ata", "zzi", "che"]))]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert language.identify(docs, language.fit_language_model(docs)).where("lang = lang_pred").count() == len(rows)
+
+
+def test_long_texts_in_an_unknown_language_are_rejected(spark, sf_dir):
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").where("lang IS NOT NULL AND text IS NOT NULL")
+    model = language.fit_language_model(docs.where("lang != 'de'"))
+    judged = language.identify(docs, model).where("length(text) > 400").groupBy(F.col("lang") == "de").agg(F.avg(F.col("rejected").cast("int")))
+    rejected = dict(judged.collect())
+    assert rejected[True] > 0.8 and rejected[False] == 0
+    short = model.predict(["Avec.", "the", "Как дела, что нового?"])
+    assert list(short["rejected"]) == [False, False, True]
