@@ -48,6 +48,31 @@ def test_fold_medians_leave_the_held_out_rows_out(spark):
     assert vectors[4] == [0.0, table.fills[2][0], 1.0, 1.0] and vectors[5] == [0.0, 5.0, 1.0, 0.0]
 
 
+def test_fold_medians_are_exact_in_a_long_table(spark):
+    rows = spark.range(60001).select(
+        "id", F.lit(0).alias("label"), (F.col("id") % 3 + 1).cast("int").alias("fold"), (F.col("id") * 7919 % 60001).cast("double").alias("x"),
+        F.when(F.col("id") % 2999 == 0, F.col("id").cast("double")).alias("rare"), F.greatest(F.col("id") - 40000, F.lit(0)).alias("mostly_zero"))
+    features = ["x", "rare", "mostly_zero"]
+    table, local = training.fold_table(rows, "id", features), rows.toPandas()
+    for fold, fills in table.fills.items():
+        assert fills == list(local[local["fold"] != fold][features].quantile(0.5, interpolation="lower"))
+
+
+def test_search_reads_few_partitions_however_many_a_shuffle_makes(spark):
+    rows = spark.range(900).select("id", (F.col("id") % 2).cast("int").alias("label"), F.col("id").cast("double").alias("x"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        dealt, prepared = training.prepared_folds(rows, "id", ["x"], 3, 42)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert dealt.rdd.getNumPartitions() <= 16 and sorted(prepared) == [0, 1, 2, 3]
+    local = dealt.toPandas()
+    for fold, (others, (_, fills, _)) in prepared.items():
+        kept = local[local["fold"] != fold]
+        assert others.count() == len(kept) and fills == {"x": kept["x"].quantile(0.5, interpolation="lower")}
+
+
 def test_tuned_model_decides_on_rows_it_never_saw(spark, large_dir, tmp_path):
     decided = modelling.tuned_model_decisions(spark, large_dir, str(tmp_path)).cache()
     split = preparation.train_test_split(spark, large_dir).where("split = 'test'").select("SK_ID_CURR", "TARGET")
