@@ -58,6 +58,10 @@ def test_fold_medians_are_exact_in_a_long_table(spark):
         assert fills == list(local[local["fold"] != fold][features].quantile(0.5, interpolation="lower"))
 
 
+def test_large_folds_take_turns():
+    assert [training.fits_at_once(rows, 500) for rows in (0, 5_000, 500_000, 50_000_000)] == [7, 7, 2, 1]
+
+
 def test_search_reads_few_partitions_however_many_a_shuffle_makes(spark):
     rows = spark.range(900).select("id", (F.col("id") % 2).cast("int").alias("label"), F.col("id").cast("double").alias("x"))
     before = spark.conf.get("spark.sql.shuffle.partitions")
