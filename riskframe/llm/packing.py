@@ -17,8 +17,9 @@ import os
 import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cache
+from string import punctuation
 
 import numpy as np
 import pandas as pd
@@ -33,6 +34,9 @@ SEQUENCE_TOKENS = 4096
 END_ID = 1
 # Words whose ids a task remembers: those it met last.
 KNOWN_WORDS = 400_000
+# The first character after the Latin, Greek and Cyrillic letters. In other scripts, a letter may be normalised to a letter and a mark.
+# A capital sigma is excepted too, as its small form depends on its place in the word.
+FIRST_OTHER = "\u0530"
 # Pieces of one length that are numbered by one task.
 NUMBERED_TOGETHER = 100_000
 
@@ -54,19 +58,49 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._special = special
         self._special_id = self._tokenizer.token_to_id(special)
+        # The last token of each run of letters or of signs is marked in the vocabulary.
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_run = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_run[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self._known: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
 
-    def _encode(self, words: list[str]) -> dict[str, bytes]:
-        # One call for all words, kept apart by the special token; a word that holds it goes alone.
+    def _encode(self, words: Iterable[str]) -> dict[str, bytes]:
+        """The ids of new words, put together from their letters and the signs after them.
+
+        Letters and signs never share a token and case does not count, so a word that is known
+        in another case, or with other signs after it, needs no new encoding.
+        """
+        found, stems, parts = {}, {}, []
+        for word in words:
+            letters = word.rstrip(punctuation)
+            lower = letters.lower()
+            if lower.isalpha() and max(letters) < FIRST_OTHER and "Σ" not in letters:
+                parts.append((word, lower, word[len(letters) :]))
+                stems[lower] = self._known.get(lower) or self._older.get(lower)
+            else:
+                found[word] = b""
+        found = self._encode_apart(list(found))
+        stems |= self._encode_letters([stem for stem, ids in stems.items() if ids is None])
+        signs = self._encode_apart(list({after for _, _, after in parts}))
+        return found | stems | {word: stems[stem] + signs[after] for word, stem, after in parts}
+
+    def _encode_letters(self, words: list[str]) -> dict[str, bytes]:
+        """One call for all words, each a single run of letters, which its last token ends."""
+        if not words:
+            return {}
+        ids = self._ids(" ".join(words))
+        ends = np.flatnonzero(self._ends_run[ids]) + 1
+        return self._encode_apart(words) if len(ends) != len(words) else _cut(words, ids, np.concatenate([[0], ends[:-1]]), ends)
+
+    def _encode_apart(self, words: list[str]) -> dict[str, bytes]:
+        """One call for all words, kept apart by the special token; a word that holds it goes alone."""
         plain = [w for w in words if self._special not in w]
         found = {w: self._ids(w).tobytes() for w in words if self._special in w}
         if plain:
             ids = self._ids(self._special.join(plain))
             ends = np.append(np.flatnonzero(ids == self._special_id), len(ids))
-            starts = np.concatenate([[0], ends[:-1] + 1])
-            data = ids.tobytes()
-            found |= {w: data[4 * a : 4 * b] for w, a, b in zip(plain, starts.tolist(), ends.tolist())}
+            found |= _cut(plain, ids, np.concatenate([[0], ends[:-1] + 1]), ends)
         return found
 
     def _ids(self, text: str) -> np.ndarray:
@@ -75,20 +109,20 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         for first in range(0, len(texts), 256):
-            split, coded, missing = [], [], set()
-            for text in texts[first : first + 256]:
-                words = text.replace("\n", " ").split(" ")
-                codes = list(map(self._known.get, words))
-                split.append(words)
-                coded.append(codes)
-                missing.update(w for w, c in zip(words, codes) if c is None)
-            new = {w: self._older[w] for w in missing if w in self._older}
-            new |= self._encode([w for w in missing if w not in new])
-            self._known |= new
+            split = [text.replace("\n", " ").split(" ") for text in texts[first : first + 256]]
+            missing = set().union(*split).difference(self._known)
+            again = {w: self._older[w] for w in missing if w in self._older}
+            self._known |= again | self._encode(missing.difference(again))
+            ids = self._known.__getitem__
+            for words in split:
+                yield np.frombuffer(b"".join(map(ids, words)), "<u4")
             if len(self._known) > KNOWN_WORDS // 2:
                 self._known, self._older = {}, self._known
-            for words, codes in zip(split, coded):
-                yield np.frombuffer(b"".join([new[w] if c is None else c for w, c in zip(words, codes)]), "<u4")
+
+
+def _cut(words: list[str], ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> dict[str, bytes]:
+    data = ids.tobytes()
+    return {w: data[4 * a : 4 * b] for w, a, b in zip(words, starts.tolist(), ends.tolist())}
 
 
 @cache

@@ -194,6 +194,27 @@ def test_mix_meets_targets(spark, docs, empty):
     assert mixing.mix(empty).count() == 0
 
 
+def test_words_in_another_case_or_before_other_signs_are_known(monkeypatch):
+    encoder = packing.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    list(encoder.encode(["a quarrelsome neighbour"]))
+    sent, ids = [], encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda text: sent.append(text) or ids(text))
+    again = list(encoder.encode(["A Quarrelsome NEIGHBOUR!", "neighbour, quarrelsome."]))
+    assert not any(c.isalpha() for text in sent for c in text.replace("<|endoftext|>", ""))
+    assert [len(x) for x in again] == [len(ids("A Quarrelsome NEIGHBOUR!")), len(ids("neighbour, quarrelsome."))]
+
+
+def test_words_of_any_script_are_encoded_as_the_tokenizer_does():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    letters = [chr(c) for c in [*range(33, 0x600), *range(0x900, 0xA00), *range(0x1E00, 0x2000), 0xAC00, 0x4E00, 0xFB1D, 0x1F600]]
+    texts = [f"{c} {c}. A{c} a{c}'s {c}B! Ab{c}'" for c in letters if not c.isspace()] + ["ΟΔΟΣ, οδος ΟΔΟΣ", "don't DON'T 'so' it's. <|endoftext|> x<|endoftext|>."]
+    plain = Tokenizer.from_file(path)
+    for text, ids in zip(texts, packing.WordEncoder(path).encode(texts)):
+        assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids, text
+
+
 def test_packing_keeps_every_token(docs, texts, empty):
     from tokenizers import Tokenizer
 
