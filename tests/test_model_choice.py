@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
@@ -77,6 +78,32 @@ def test_search_reads_few_partitions_however_many_a_shuffle_makes(spark):
         assert others.count() == len(kept) and fills == {"x": kept["x"].quantile(0.5, interpolation="lower")}
 
 
+def test_scales_of_all_folds_come_from_the_rows_outside_them(spark):
+    rows = [(i, i % 2, i % 3 + 1, i * 1e6 if i % 4 else None, 0.1, None, 0.7 if i % 3 else None) for i in range(60)]
+    data = spark.createDataFrame(rows, "id long, label int, fold int, x double, same double, empty double, some double")
+    features = ["x", "same", "empty", "some"]
+    fills = {fold: {"x": 5.0 * fold, "same": 0.0, "empty": 0.0, "some": 0.7} for fold in range(4)}
+    for fold, found in training.held_out_scaling(data, features, fills).items():
+        xs = [5.0 * fold if r[3] is None else r[3] for r in rows if r[2] != fold]
+        assert found["x"] == pytest.approx((statistics.fmean(xs), statistics.pstdev(xs)))
+        assert (found["same"], found["empty"], found["some"]) == ((0.1, 1.0), (0.0, 1.0), (0.7, 1.0))
+
+
+def test_models_of_a_fold_score_its_rows_in_one_pass(spark, monkeypatch):
+    rows = spark.range(600).select("id", (F.col("id") % 2).cast("int").alias("label"), (F.col("id") % 7 + F.col("id") % 2).cast("double").alias("x"))
+    folded, prepared = training.prepared_folds(rows, "id", ["x"], 2, 42)
+    plans = []
+    monkeypatch.setattr(training, "written", lambda session, frame, job: plans.append(frame) or frame)
+    candidates = [("logistic_regression", {"regParam": 0.0}), ("logistic_regression", {"regParam": 0.1}), ("random_forest", {"numTrees": 3})]
+    scores = training.held_out_predictions(folded, prepared, "id", ["x"], candidates, 3, 42)
+    assert plans[0]._jdf.queryExecution().optimizedPlan().toString().count("Relation") == 2
+    assert {tuple(r) for r in scores.groupBy("candidate").count().collect()} == {(0, 600), (1, 600), (2, 600)}
+    others, prep = prepared[2]
+    alone = training.fit_scoring_model(others, "id", ["x"], *candidates[1], prep=prep).transform(folded.where("fold = 2"))
+    of_fold = scores.where("fold = 2 AND candidate = 1")
+    assert sorted(r["prob_1"] for r in of_fold.collect()) == pytest.approx(sorted(r["prob_1"] for r in alone.collect()))
+
+
 def test_tuned_model_decides_on_rows_it_never_saw(spark, large_dir, tmp_path):
     decided = modelling.tuned_model_decisions(spark, large_dir, str(tmp_path)).cache()
     split = preparation.train_test_split(spark, large_dir).where("split = 'test'").select("SK_ID_CURR", "TARGET")
