@@ -104,6 +104,14 @@ def test_models_of_a_fold_score_its_rows_in_one_pass(spark, monkeypatch):
     assert sorted(r["prob_1"] for r in of_fold.collect()) == pytest.approx(sorted(r["prob_1"] for r in alone.collect()))
 
 
+def test_evaluation_scores_every_row_once(spark, sf_dir, monkeypatch):
+    scored, transform = [], training.ScoringModel.transform
+    monkeypatch.setattr(training.ScoringModel, "transform", lambda model, rows: scored.append(rows.count()) or transform(model, rows))
+    found = {r["metric"]: r["value"] for r in modelling.train_and_evaluate(spark, sf_dir).collect()}
+    assert scored == [preparation.train_test_split(spark, sf_dir).count()]
+    assert found["test_custom_cost"] is not None and 0.1 <= found["threshold_optimal"] <= 0.99
+
+
 def test_tuned_model_decides_on_rows_it_never_saw(spark, large_dir, tmp_path):
     decided = modelling.tuned_model_decisions(spark, large_dir, str(tmp_path)).cache()
     split = preparation.train_test_split(spark, large_dir).where("split = 'test'").select("SK_ID_CURR", "TARGET")
